@@ -1,0 +1,42 @@
+"""Broadcast only what is proven small.
+
+A side is broadcast when Catalyst's size estimate of its optimised plan is
+under the session's ``spark.sql.autoBroadcastJoinThreshold``. Estimates of
+file scans come from file sizes, so a side that grows with the data stops
+being broadcast on its own and the join falls back to a shuffle.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+_DEFAULT_THRESHOLD = 10 * 1024 * 1024
+
+
+def _threshold(df: DataFrame) -> int:
+    text = df.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold", str(_DEFAULT_THRESHOLD))
+    text = text.strip().lower()
+    units = {"b": 1, "k": 1024, "kb": 1024, "m": 1024**2, "mb": 1024**2, "g": 1024**3, "gb": 1024**3}
+    for suffix in sorted(units, key=len, reverse=True):
+        if text.endswith(suffix):
+            return int(float(text[: -len(suffix)]) * units[suffix])
+    return int(text)
+
+
+def estimated_bytes(df: DataFrame) -> int | None:
+    """Catalyst's size estimate of ``df``'s optimised plan, or None when unavailable."""
+    try:
+        stats = df._jdf.queryExecution().optimizedPlan().stats()
+        return int(str(stats.sizeInBytes()))
+    except Exception:
+        return None
+
+
+def broadcast_if_small(df: DataFrame) -> DataFrame:
+    """``broadcast(df)`` when its estimated size is under the threshold, else ``df`` as is."""
+    limit = _threshold(df)
+    size = estimated_bytes(df)
+    if limit > 0 and size is not None and size <= limit:
+        return F.broadcast(df)
+    return df
