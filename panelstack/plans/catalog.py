@@ -23,9 +23,20 @@ from panelstack.plans import derived
 DEFAULT_STATUS = "ongoing"
 DEFAULT_TAG = "Horror"
 
-TITLE_ORDER = [F.col("title").asc_nulls_last(), F.col("manga_id").asc()]
-OLDEST_FIRST = [F.col("published_at").asc_nulls_last(), F.col("chapter_id").asc()]
-NEWEST_FIRST = [F.col("published_at").desc_nulls_first(), F.col("chapter_id").asc()]
+
+def by_title() -> list:
+    """Title ascending by code point, NULL titles last, then id."""
+    return [F.col("title").asc_nulls_last(), F.col("manga_id").asc()]
+
+
+def oldest_first() -> list:
+    """Publication time ascending, NULL last, then id."""
+    return [F.col("published_at").asc_nulls_last(), F.col("chapter_id").asc()]
+
+
+def newest_first() -> list:
+    """Publication time descending, so NULL comes first, then id."""
+    return [F.col("published_at").desc_nulls_first(), F.col("chapter_id").asc()]
 
 
 def matching_manga(staged: DataFrame, status: str | None, tag: str | None, content_rating: str | None) -> DataFrame:
@@ -45,7 +56,7 @@ def list_manga(
     """One page of title summaries ordered by title (NULL titles last), then id."""
     check_page(limit, offset)
     kept = matching_manga(staged, status, tag, content_rating).select(*schemas.MANGA_SUMMARY)
-    page = paginate(kept, TITLE_ORDER, limit, offset)
+    page = paginate(kept, by_title(), limit, offset)
     return page.select("position", *schemas.MANGA_SUMMARY)
 
 
@@ -72,7 +83,7 @@ def manga_chapters(staged_chapters: DataFrame, manga_id: str, limit: int = 20, o
     """One page of a title's chapters, oldest first, unavailable ones included."""
     check_page(limit, offset)
     kept = staged_chapters.filter(F.col("manga_id") == F.lit(manga_id)).select(*schemas.CHAPTER_VIEW)
-    return paginate(kept, OLDEST_FIRST, limit, offset).select("position", *schemas.CHAPTER_VIEW)
+    return paginate(kept, oldest_first(), limit, offset).select("position", *schemas.CHAPTER_VIEW)
 
 
 def manga_chapters_total(staged_chapters: DataFrame, manga_id: str) -> DataFrame:
@@ -83,7 +94,7 @@ def recent_chapters(staged_chapters: DataFrame, limit: int = 20, offset: int = 0
     """One page of available chapters, newest first (NULL publication times first)."""
     check_page(limit, offset)
     kept = staged_chapters.filter(available()).select(*schemas.CHAPTER_VIEW)
-    return paginate(kept, NEWEST_FIRST, limit, offset).select("position", *schemas.CHAPTER_VIEW)
+    return paginate(kept, newest_first(), limit, offset).select("position", *schemas.CHAPTER_VIEW)
 
 
 def recent_chapters_total(staged_chapters: DataFrame) -> DataFrame:

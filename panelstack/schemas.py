@@ -9,28 +9,65 @@ a map can tell a key holding ``null`` from a missing key.
 
 from __future__ import annotations
 
-from pyspark.sql.types import StructType
+from pyspark.sql.types import (
+    ArrayType,
+    BooleanType,
+    DataType,
+    DateType,
+    DecimalType,
+    DoubleType,
+    IntegerType,
+    LongType,
+    MapType,
+    StringType,
+    StructField,
+    StructType,
+    TimestampType,
+)
+
+_SIMPLE: dict[str, DataType] = {
+    "string": StringType(),
+    "int": IntegerType(),
+    "bigint": LongType(),
+    "double": DoubleType(),
+    "boolean": BooleanType(),
+    "timestamp": TimestampType(),
+    "date": DateType(),
+    "decimal(5,2)": DecimalType(5, 2),
+    "array<string>": ArrayType(StringType()),
+    "array<map<string,string>>": ArrayType(MapType(StringType(), StringType())),
+    "map<string,bigint>": MapType(StringType(), LongType()),
+}
+
+
+def table(columns: str) -> StructType:
+    """A table schema from ``"name type, name type"`` with the column types used here."""
+    fields = []
+    for part in columns.split(", "):
+        name, kind = part.strip().split(" ", 1)
+        fields.append(StructField(name, _SIMPLE[kind.strip()], True))
+    return StructType(fields)
 
 # -- landed inputs -------------------------------------------------------------
-TITLE_PAGES = StructType.fromDDL(
+TITLE_PAGES = table(
     "window_start timestamp, window_end timestamp, page_offset int, pulled_at timestamp, body string"
 )
-CHAPTER_PULLS = StructType.fromDDL(
+CHAPTER_PULLS = table(
     "chapter_id string, manga_id string, pulled_at timestamp, payload string"
 )
-STAT_RESPONSES = StructType.fromDDL("pulled_at timestamp, batch_no bigint, body string")
-FOLLOW_PAGES = StructType.fromDDL("synced_at timestamp, page_offset int, body string")
-RATING_RESPONSES = StructType.fromDDL("synced_at timestamp, batch_no bigint, body string")
-REQUEST_LOG = StructType.fromDDL(
+STAT_RESPONSES = table("pulled_at timestamp, batch_no bigint, body string")
+FOLLOW_PAGES = table("synced_at timestamp, page_offset int, body string")
+RATING_RESPONSES = table("synced_at timestamp, batch_no bigint, body string")
+REQUEST_LOG = table(
     "request_id string, ts timestamp, method string, path string, query_string string, "
     "status_code int, duration_ms double, client_ip string, user_agent string"
 )
-STATEMENT_LOG = StructType.fromDDL(
+STATEMENT_LOG = table(
     "logged_at timestamp, query string, exec_time double, rows bigint, "
     "shared_blks_hit bigint, shared_blks_read bigint"
 )
-SERVER_LOG = StructType.fromDDL("line string")
-CURSORS = StructType.fromDDL(
+SERVER_LOG = table("line string")
+CURSORS = table(
     "pipeline_name string, last_pulled_at timestamp, updated_at timestamp"
 )
 
@@ -83,39 +120,39 @@ RATING_ENTRY = "struct<rating: string, createdAt: string>"
 FOLLOW_RECORD = "struct<id: string, attributes: struct<title: map<string, string>>>"
 
 # -- tables we write ----------------------------------------------------------------
-RAW_TITLES = StructType.fromDDL(
+RAW_TITLES = table(
     "manga_id string, pulled_at timestamp, payload string, "
     "window_start timestamp, page_offset int, position int"
 )
 RAW_CHAPTERS = CHAPTER_PULLS
-RAW_STATISTICS = StructType.fromDDL("manga_id string, payload string, pulled_at timestamp")
-FOLLOWS = StructType.fromDDL(
+RAW_STATISTICS = table("manga_id string, payload string, pulled_at timestamp")
+FOLLOWS = table(
     "manga_id string, title string, followed_at timestamp, rating int, rated_at timestamp"
 )
 
-STAGED_MANGA = StructType.fromDDL(
+STAGED_MANGA = table(
     "manga_id string, source string, title string, title_japanese string, "
     "alt_titles array<map<string,string>>, description string, original_language string, "
     "status string, year int, content_rating string, tags array<string>, "
     "authors array<string>, artists array<string>, cover_url string, "
     "created_at_source timestamp, updated_at_source timestamp, ingested_at timestamp"
 )
-STAGED_CHAPTERS = StructType.fromDDL(
+STAGED_CHAPTERS = table(
     "chapter_id string, manga_id string, volume string, chapter_number string, title string, "
     "language string, is_unavailable boolean, pages int, scanlation_group string, "
     "published_at timestamp, readable_at timestamp, created_at_source timestamp, "
     "updated_at_source timestamp, external_url string, ingested_at timestamp"
 )
-STAGED_STATISTICS = StructType.fromDDL(
+STAGED_STATISTICS = table(
     "manga_id string, rating_average decimal(5,2), rating_bayesian decimal(5,2), "
     "rating_distribution map<string,bigint>, follows int, comments_count int, pulled_at timestamp"
 )
-AUDIT = StructType.fromDDL(
+AUDIT = table(
     "request_id string, ts timestamp, method string, path string, query_string string, "
     "status_code int, duration_ms double, client_ip string, user_agent string, day date"
 )
-OUTBOX = StructType.fromDDL("feed string, manga_id string, run_at timestamp, body string")
-QUARANTINE_PAGES = StructType.fromDDL(
+OUTBOX = table("feed string, manga_id string, run_at timestamp, body string")
+QUARANTINE_PAGES = table(
     "window_start timestamp, page_offset int, pulled_at timestamp, body string"
 )
 
