@@ -73,19 +73,24 @@ def split_windows(
     ts = F.unix_micros(F.col("created_at"))
     recs = created.filter((ts >= F.lit(s)) & (ts < F.lit(e))).select(ts.alias("t"))
     a0 = F.lit(s) + F.floor((F.col("t") - F.lit(s)) / F.lit(step)).cast("bigint") * F.lit(step)
-    root = F.struct(a0.alias("a"), F.least(a0 + F.lit(step), F.lit(e)).alias("b"))
-
-    def halve(acc, _i):
-        last = F.element_at(acc, -1)
-        mid = last["a"] + F.floor((last["b"] - last["a"]) / 2).cast("bigint")
-        lower = F.struct(last["a"].alias("a"), mid.alias("b"))
-        upper = F.struct(mid.alias("a"), last["b"].alias("b"))
-        return F.concat(acc, F.array(F.when(F.col("t") < mid, lower).otherwise(upper)))
-
-    paths = recs.select(F.aggregate(F.sequence(F.lit(1), F.lit(depth)), F.array(root), halve).alias("path"))
-    nodes = paths.select(F.posexplode("path").alias("level", "w")).groupBy(
-        "level", F.col("w.a").alias("a"), F.col("w.b").alias("b")
+    path = recs.select("t", a0.alias("a0"), F.least(a0 + F.lit(step), F.lit(e)).alias("b0"))
+    # Follow each record down the halving tree, one level per column pair.
+    for k in range(1, depth + 1):
+        a, b = F.col(f"a{k - 1}"), F.col(f"b{k - 1}")
+        mid = a + F.floor((b - a) / 2).cast("bigint")
+        lower = F.col("t") < mid
+        path = path.select("*", F.when(lower, a).otherwise(mid).alias(f"a{k}"),
+                           F.when(lower, mid).otherwise(b).alias(f"b{k}"))
+    levels = F.array(*[
+        F.struct(F.lit(k).alias("level"), F.col(f"a{k}").alias("a"), F.col(f"b{k}").alias("b"))
+        for k in range(depth + 1)
+    ])
+    nodes = path.select(F.explode(levels).alias("w")).groupBy(
+        F.col("w.level").alias("level"), F.col("w.a").alias("a"), F.col("w.b").alias("b")
     ).agg(F.count(F.lit(1)).alias("records"))
+    # One row per non-empty tree node: small, and read twice below, so it is
+    # computed once and its lineage cut in the shared checkpoint folder.
+    nodes = nodes.checkpoint()
 
     overfull = nodes.filter(F.col("records") >= cap)
     too_small = overfull.filter((F.col("b") - F.col("a")) <= F.lit(min_len)).first()
