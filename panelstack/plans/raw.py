@@ -70,8 +70,7 @@ def load_titles(warehouse: Warehouse, pages: DataFrame, cursors: CursorStore, ru
         obs, F.count(F.lit(1)).alias("received"), F.max("pulled_at").alias("high_water")
     )
     batch = keep_last(occurrences, ["manga_id"], TITLE_ORDER)
-    target = warehouse.read_or_empty("raw_titles", schemas.RAW_TITLES)
-    written = warehouse.replace("raw_titles", upsert_newest(target, batch, ["manga_id"], TITLE_ORDER))
+    written = merge_titles(warehouse, batch)
     metrics = obs.get
     record_report(warehouse, "load_manga", run_at, {"received": metrics.get("received", 0)})
     if metrics.get("high_water") is not None:
@@ -79,6 +78,24 @@ def load_titles(warehouse: Warehouse, pages: DataFrame, cursors: CursorStore, ru
     return written
 
 
+def merge_titles(warehouse: Warehouse, latest: DataFrame) -> DataFrame:
+    """Upsert the latest title occurrences into the raw title table; the newest occurrence wins."""
+    return warehouse.merge_keyed(
+        "raw_titles", latest, ["manga_id"],
+        lambda current, batch: upsert_newest(current, batch, ["manga_id"], TITLE_ORDER),
+        schemas.RAW_TITLES,
+    )
+
+
+def merge_chapters(warehouse: Warehouse, latest: DataFrame) -> DataFrame:
+    """Upsert the latest chapter pulls into the raw chapter table; an older pull never wins."""
+    return warehouse.merge_keyed(
+        "raw_chapters", latest, ["chapter_id"],
+        lambda current, batch: upsert_newest(current, batch, ["chapter_id"], ["pulled_at"]),
+        schemas.RAW_CHAPTERS,
+    )
+
+
 # -- chapters -------------------------------------------------------------------
 def latest_chapters(pulls: DataFrame) -> DataFrame:
     """One row per chapter_id: the pull with the greatest pulled_at, columns unchanged."""
@@ -111,10 +128,9 @@ def load_chapters(
     )
     batch = latest_chapters(observed)
     if execution_type == "backfill":
-        written = warehouse.replace("raw_chapters", batch)
+        written = warehouse.replace_keyed("raw_chapters", batch, ["chapter_id"], schemas.RAW_CHAPTERS)
     else:
-        target = warehouse.read_or_empty("raw_chapters", schemas.RAW_CHAPTERS)
-        written = warehouse.replace("raw_chapters", upsert_newest(target, batch, ["chapter_id"], ["pulled_at"]))
+        written = merge_chapters(warehouse, batch)
     metrics = obs.get
     if metrics.get("without_manga_id"):
         log.warning("%d chapter rows have no manga_id; kept", metrics["without_manga_id"])
@@ -139,8 +155,11 @@ def load_statistics(warehouse: Warehouse, responses: DataFrame, run_at: dt.datet
     obs = Observation("statistics_load")
     entries = statistics_entries(responses).observe(obs, F.count(F.lit(1)).alias("received"))
     batch = keep_last(entries, ["manga_id"], ["pulled_at"])
-    target = warehouse.read_or_empty("raw_statistics", schemas.RAW_STATISTICS)
-    written = warehouse.replace("raw_statistics", upsert_newest(target, batch, ["manga_id"], ["pulled_at"]))
+    written = warehouse.merge_keyed(
+        "raw_statistics", batch, ["manga_id"],
+        lambda current, new: upsert_newest(current, new, ["manga_id"], ["pulled_at"]),
+        schemas.RAW_STATISTICS,
+    )
     record_report(warehouse, "load_statistics", run_at, {"received": obs.get.get("received", 0)})
     return written
 

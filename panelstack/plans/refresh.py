@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from panelstack import schemas
 from panelstack.plans import raw, staging
+from panelstack.operators.merge import assert_same_schema, upsert
 from panelstack.plans.cursors import CursorStore
 from panelstack.plans.derived import DEFAULT_NOW
 from panelstack.session import run_folder
@@ -29,6 +30,17 @@ def _open(spark: SparkSession, source_dir: str, label: str, root: str | None) ->
 
 
 # -- staging merges ------------------------------------------------------------------
+def merge_into_staged(warehouse: Warehouse, name: str, target: DataFrame | None, fresh: DataFrame,
+                      keys: list[str], schema) -> DataFrame:
+    """Merge freshly staged rows by key, replacing whole rows; refuse a changed schema.
+
+    Only the key buckets holding fresh rows are rewritten.
+    """
+    if target is not None:
+        assert_same_schema(target.schema, fresh.schema)
+    return warehouse.merge_keyed(name, fresh, keys, lambda current, batch: upsert(current, batch, keys), schema)
+
+
 def stage_titles_incremental(warehouse: Warehouse, raw_titles: DataFrame, now: dt.datetime,
                              source_name: str = staging.DEFAULT_SOURCE,
                              cover_base: str = staging.DEFAULT_COVER_BASE) -> DataFrame:
@@ -36,8 +48,7 @@ def stage_titles_incremental(warehouse: Warehouse, raw_titles: DataFrame, now: d
     target = warehouse.read("stg_manga", schemas.STAGED_MANGA)
     mark = None if target is None else staging.high_water(target, "ingested_at")
     fresh = staging.stage_manga(staging.delta(raw_titles, mark), now, source_name, cover_base)
-    merged = staging.merge_staged(target, fresh, ["source", "manga_id"])
-    return warehouse.replace("stg_manga", merged)
+    return merge_into_staged(warehouse, "stg_manga", target, fresh, ["source", "manga_id"], schemas.STAGED_MANGA)
 
 
 def stage_chapters_incremental(warehouse: Warehouse, raw_chapters: DataFrame, now: dt.datetime) -> DataFrame:
@@ -45,8 +56,7 @@ def stage_chapters_incremental(warehouse: Warehouse, raw_chapters: DataFrame, no
     target = warehouse.read("stg_chapters", schemas.STAGED_CHAPTERS)
     mark = None if target is None else staging.high_water(target, "ingested_at")
     fresh = staging.stage_chapters(staging.delta(raw_chapters, mark), now)
-    merged = staging.merge_staged(target, fresh, ["chapter_id"])
-    written = warehouse.replace("stg_chapters", merged)
+    written = merge_into_staged(warehouse, "stg_chapters", target, fresh, ["chapter_id"], schemas.STAGED_CHAPTERS)
     orphans = written.filter(F.col("manga_id").isNull()).count()
     if orphans:
         raw.log.warning("%d staged chapters have no manga_id; kept", orphans)
@@ -57,8 +67,8 @@ def stage_statistics_incremental(warehouse: Warehouse, raw_statistics: DataFrame
     target = warehouse.read("stg_manga_statistics", schemas.STAGED_STATISTICS)
     mark = None if target is None else staging.high_water(target, "pulled_at")
     fresh = staging.stage_statistics(staging.delta(raw_statistics, mark))
-    merged = staging.merge_staged(target, fresh, ["manga_id"])
-    return warehouse.replace("stg_manga_statistics", merged)
+    return merge_into_staged(warehouse, "stg_manga_statistics", target, fresh, ["manga_id"],
+                             schemas.STAGED_STATISTICS)
 
 
 def run_stage_manga(spark: SparkSession, source_dir: str, now: dt.datetime = DEFAULT_NOW,

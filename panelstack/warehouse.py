@@ -7,16 +7,35 @@ commit has written its ``_SUCCESS`` marker, so readers never see a half
 written table and a failed job leaves the previous version in force.
 Append-only tables (the audit log) are one folder, partitioned by day.
 
+Keyed tables that take upserts are split into key-hash buckets
+(``bucket=k/version=N``): a merge reads and rewrites only the buckets its
+batch touches, so the cost of a load follows the batch, not the table. A
+merge commits by writing a marker file ``_commits/N`` after its data; readers
+take, per bucket, the newest committed version at or after the last full
+replacement. Uncommitted folders of a failed attempt are never read.
+
 All listing goes through the Hadoop FileSystem API, so the same code works on
 local disk and on cluster storage.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 _VERSION_PREFIX = "v"
+_COMMITS = "_commits"
+_BUCKETS_FILE = "_buckets"
+BUCKETS_CONF = "spark.panelstack.tableBuckets"
+DEFAULT_BUCKETS = 64
+
+
+def key_bucket(keys: Sequence[str], buckets: int) -> Column:
+    """Bucket of a row: a 64-bit hash of its key columns modulo ``buckets``."""
+    return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
 
 
 class Warehouse:
@@ -60,10 +79,12 @@ class Warehouse:
         return f"{self.path(name)}/{_VERSION_PREFIX}{versions[-1]:06d}"
 
     def exists(self, name: str) -> bool:
-        return self.current_path(name) is not None
+        return self.is_keyed(name) or self.current_path(name) is not None
 
     def read(self, name: str, schema: StructType | None = None) -> DataFrame | None:
         """The current version of a table, or None when it was never written."""
+        if self.is_keyed(name):
+            return self._read_current(name, schema)
         path = self.current_path(name)
         if path is None:
             return None
@@ -108,3 +129,118 @@ class Warehouse:
         if not self._exists(self.path(name)):
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(self.path(name))
+
+    # -- keyed, bucketed tables ---------------------------------------------------------
+    def _write_marker(self, path: str, text: str = "") -> None:
+        fs, hpath = self._fs_path(path)
+        out = fs.create(hpath, False)
+        out.write(bytearray(text.encode("utf-8")))
+        out.close()
+
+    def _list_names(self, path: str) -> list[str]:
+        fs, hpath = self._fs_path(path)
+        if not fs.exists(hpath):
+            return []
+        return [st.getPath().getName() for st in fs.listStatus(hpath)]
+
+    def _commits(self, name: str) -> dict[int, str]:
+        """Committed writes of a keyed table: version number to kind ('merge' or 'full')."""
+        found = {}
+        for entry in self._list_names(f"{self.path(name)}/{_COMMITS}"):
+            number, _, kind = entry.partition(".")
+            if number.isdigit():
+                found[int(number)] = kind
+        return found
+
+    def bucket_count(self, name: str) -> int:
+        """Buckets of a keyed table, fixed when it is first written."""
+        for entry in self._list_names(f"{self.path(name)}/{_BUCKETS_FILE}"):
+            if entry.isdigit():
+                return int(entry)
+        return int(self.spark.conf.get(BUCKETS_CONF, str(DEFAULT_BUCKETS)))
+
+    def _bucket_folders(self, name: str) -> list[tuple[int, int]]:
+        """(bucket, version) of every data folder of a keyed table, from one glob."""
+        fs, hpath = self._fs_path(f"{self.path(name)}/bucket=*/version=*")
+        found = []
+        for status in fs.globStatus(hpath) or []:
+            version_dir = status.getPath().getName()
+            bucket_dir = status.getPath().getParent().getName()
+            found.append((int(bucket_dir.split("=", 1)[1]), int(version_dir.split("=", 1)[1])))
+        return found
+
+    def _current_buckets(self, name: str) -> dict[int, int]:
+        commits = self._commits(name)
+        if not commits:
+            return {}
+        floor = max((n for n, kind in commits.items() if kind == "full"), default=0)
+        current: dict[int, int] = {}
+        for bucket, version in self._bucket_folders(name):
+            if version in commits and version >= floor and version > current.get(bucket, -1):
+                current[bucket] = version
+        return current
+
+    def is_keyed(self, name: str) -> bool:
+        return bool(self._commits(name))
+
+    def _read_current(self, name: str, schema: StructType | None,
+                      buckets: Sequence[int] | None = None) -> DataFrame | None:
+        current = self._current_buckets(name)
+        wanted = current if buckets is None else {b: current[b] for b in buckets if b in current}
+        paths = [f"{self.path(name)}/bucket={b}/version={v}" for b, v in sorted(wanted.items())]
+        if not paths:
+            return None if schema is None else self.spark.createDataFrame([], schema)
+        reader = self.spark.read if schema is None else self.spark.read.schema(schema)
+        return reader.parquet(*paths)
+
+    def read_keyed(self, name: str, schema: StructType, buckets: Sequence[int] | None = None) -> DataFrame:
+        """The current rows of a keyed table (optionally of some buckets only); empty when none."""
+        return self._read_current(name, schema, buckets)
+
+    def _next_version(self, name: str) -> int:
+        commits = self._commits(name)
+        number = (max(commits) + 1) if commits else 1
+        # Skip numbers used by failed attempts: their folders exist but were never committed.
+        used = {version for _, version in self._bucket_folders(name)}
+        while number in used:
+            number += 1
+        return number
+
+    def _write_buckets(self, name: str, rows: DataFrame, keys: Sequence[str], kind: str) -> None:
+        buckets = self.bucket_count(name)
+        if not self._list_names(f"{self.path(name)}/{_BUCKETS_FILE}"):
+            self._write_marker(f"{self.path(name)}/{_BUCKETS_FILE}/{buckets}")
+        version = self._next_version(name)
+        tagged = rows.withColumn("bucket", key_bucket(keys, buckets)).withColumn("version", F.lit(version))
+        tagged.repartition("bucket").write.mode("append").partitionBy("bucket", "version").parquet(self.path(name))
+        self._write_marker(f"{self.path(name)}/{_COMMITS}/{version:06d}.{kind}")
+
+    def merge_keyed(
+        self,
+        name: str,
+        batch: DataFrame,
+        keys: Sequence[str],
+        merge: Callable[[DataFrame, DataFrame], DataFrame],
+        schema: StructType,
+    ) -> DataFrame:
+        """Merge ``batch`` into keyed table ``name``, rewriting only the buckets it touches.
+
+        ``merge(current_rows_of_touched_buckets, batch)`` returns the new rows
+        of those buckets. The batch is checkpointed once (it is read twice:
+        for its bucket numbers and for the merge), and the set of touched
+        buckets is at most the bucket count, so collecting it is bounded.
+        """
+        buckets = self.bucket_count(name)
+        batch = batch.select(*schema.fieldNames()).checkpoint()
+        touched = [r[0] for r in batch.select(key_bucket(keys, buckets).alias("b")).distinct().collect()]
+        if touched:
+            current = self.read_keyed(name, schema, touched)
+            self._write_buckets(name, merge(current, batch).select(*schema.fieldNames()), keys, "merge")
+        elif not self.is_keyed(name):
+            self._write_buckets(name, batch, keys, "merge")
+        return self.read_keyed(name, schema)
+
+    def replace_keyed(self, name: str, rows: DataFrame, keys: Sequence[str], schema: StructType) -> DataFrame:
+        """Replace every bucket of keyed table ``name`` with ``rows`` (a full rewrite)."""
+        self._write_buckets(name, rows.select(*schema.fieldNames()), keys, "full")
+        return self.read_keyed(name, schema)
