@@ -142,7 +142,12 @@ def enforce(report: DataFrame) -> DataFrame:
 
 
 def quality_tables(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
-    """The raw, staged and reporting tables the declared checks run on."""
+    """The raw, staged and reporting tables the declared checks run on.
+
+    The follows, staged title and statistics tables feed both their own
+    checks and the reporting table, so they are computed once and their
+    lineage cut with a checkpoint.
+    """
     titles = derived.raw_titles(spark, source_dir).select("manga_id", "pulled_at", "payload")
     chapters = derived.raw_chapters(spark, source_dir)
     raw_stats = raw.latest_statistics(read_input(spark, source_dir, "stat_responses"))
@@ -150,6 +155,7 @@ def quality_tables(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]
     stg_manga = derived.staged_manga(spark, source_dir)
     stg_chapters = derived.staged_chapters(spark, source_dir)
     stg_stats = derived.staged_statistics(spark, source_dir)
+    follows, stg_manga, stg_stats = follows.checkpoint(), stg_manga.checkpoint(), stg_stats.checkpoint()
     return {
         "manga_responses": titles,
         "chapter_responses": chapters,

@@ -10,7 +10,7 @@ from __future__ import annotations
 import datetime as dt
 import time
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from panelstack import schemas
@@ -55,11 +55,14 @@ def stage_chapters_incremental(warehouse: Warehouse, raw_chapters: DataFrame, no
     """Merge raw chapters pulled after the staged high-water mark into the staged chapter table."""
     target = warehouse.read("stg_chapters", schemas.STAGED_CHAPTERS)
     mark = None if target is None else staging.high_water(target, "ingested_at")
-    fresh = staging.stage_chapters(staging.delta(raw_chapters, mark), now)
+    obs = Observation("staged_chapters")
+    fresh = staging.stage_chapters(staging.delta(raw_chapters, mark), now).observe(
+        obs, F.count_if(F.col("manga_id").isNull()).alias("without_manga_id")
+    )
     written = merge_into_staged(warehouse, "stg_chapters", target, fresh, ["chapter_id"], schemas.STAGED_CHAPTERS)
-    orphans = written.filter(F.col("manga_id").isNull()).count()
+    orphans = obs.get.get("without_manga_id") or 0
     if orphans:
-        raw.log.warning("%d staged chapters have no manga_id; kept", orphans)
+        raw.log.warning("%d newly staged chapters have no manga_id; kept", orphans)
     return written
 
 

@@ -20,6 +20,7 @@ local disk and on cluster storage.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -30,7 +31,10 @@ _VERSION_PREFIX = "v"
 _COMMITS = "_commits"
 _BUCKETS_FILE = "_buckets"
 BUCKETS_CONF = "spark.panelstack.tableBuckets"
-DEFAULT_BUCKETS = 64
+# Without a configured count, a new keyed table gets about one bucket per
+# TARGET_BUCKET_BYTES of its first batch (a power of two, at most MAX_BUCKETS).
+TARGET_BUCKET_BYTES = 256 * 1024 * 1024
+MAX_BUCKETS = 8192
 
 
 def key_bucket(keys: Sequence[str], buckets: int) -> Column:
@@ -152,12 +156,25 @@ class Warehouse:
                 found[int(number)] = kind
         return found
 
-    def bucket_count(self, name: str) -> int:
-        """Buckets of a keyed table, fixed when it is first written."""
+    def bucket_count(self, name: str, first_batch: DataFrame | None = None) -> int:
+        """Buckets of a keyed table, fixed when it is first written.
+
+        A new table takes ``spark.panelstack.tableBuckets`` when set, else a
+        count sized from Catalyst's estimate of its first batch.
+        """
         for entry in self._list_names(f"{self.path(name)}/{_BUCKETS_FILE}"):
             if entry.isdigit():
                 return int(entry)
-        return int(self.spark.conf.get(BUCKETS_CONF, str(DEFAULT_BUCKETS)))
+        configured = self.spark.conf.get(BUCKETS_CONF, None)
+        if configured:
+            return int(configured)
+        if first_batch is None:
+            return 1
+        from panelstack.operators.sizing import estimated_bytes
+
+        size = estimated_bytes(first_batch) or 0
+        wanted = max(1, math.ceil(size / TARGET_BUCKET_BYTES))
+        return min(MAX_BUCKETS, 1 << (wanted - 1).bit_length())
 
     def _bucket_folders(self, name: str) -> list[tuple[int, int]]:
         """(bucket, version) of every data folder of a keyed table, from one glob."""
@@ -206,13 +223,17 @@ class Warehouse:
             number += 1
         return number
 
-    def _write_buckets(self, name: str, rows: DataFrame, keys: Sequence[str], kind: str) -> None:
-        buckets = self.bucket_count(name)
+    def _write_buckets(self, name: str, rows: DataFrame, keys: Sequence[str], kind: str,
+                       buckets: int | None = None) -> None:
+        buckets = buckets or self.bucket_count(name, rows)
         if not self._list_names(f"{self.path(name)}/{_BUCKETS_FILE}"):
             self._write_marker(f"{self.path(name)}/{_BUCKETS_FILE}/{buckets}")
         version = self._next_version(name)
         tagged = rows.withColumn("bucket", key_bucket(keys, buckets)).withColumn("version", F.lit(version))
-        tagged.repartition("bucket").write.mode("append").partitionBy("bucket", "version").parquet(self.path(name))
+        if buckets > 1:
+            # One task per bucket: one file per bucket, each about TARGET_BUCKET_BYTES.
+            tagged = tagged.repartition("bucket")
+        tagged.write.mode("append").partitionBy("bucket", "version").parquet(self.path(name))
         self._write_marker(f"{self.path(name)}/{_COMMITS}/{version:06d}.{kind}")
 
     def merge_keyed(
@@ -230,14 +251,18 @@ class Warehouse:
         for its bucket numbers and for the merge), and the set of touched
         buckets is at most the bucket count, so collecting it is bounded.
         """
-        buckets = self.bucket_count(name)
+        buckets = self.bucket_count(name, batch)
+        if buckets == 1:
+            current = self.read_keyed(name, schema)
+            self._write_buckets(name, merge(current, batch.select(*schema.fieldNames())), keys, "merge", 1)
+            return self.read_keyed(name, schema)
         batch = batch.select(*schema.fieldNames()).checkpoint()
         touched = [r[0] for r in batch.select(key_bucket(keys, buckets).alias("b")).distinct().collect()]
         if touched:
             current = self.read_keyed(name, schema, touched)
-            self._write_buckets(name, merge(current, batch).select(*schema.fieldNames()), keys, "merge")
+            self._write_buckets(name, merge(current, batch).select(*schema.fieldNames()), keys, "merge", buckets)
         elif not self.is_keyed(name):
-            self._write_buckets(name, batch, keys, "merge")
+            self._write_buckets(name, batch, keys, "merge", buckets)
         return self.read_keyed(name, schema)
 
     def replace_keyed(self, name: str, rows: DataFrame, keys: Sequence[str], schema: StructType) -> DataFrame:
