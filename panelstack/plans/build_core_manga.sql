@@ -95,12 +95,12 @@ follows AS (
   FROM (
     SELECT manga_id,
            min(synced_at) AS followed_at,
-           arg_max(title, (synced_at, page_offset, position)) AS title,
+           arg_max_null(title, (synced_at, page_offset, position)) AS title,
            max(synced_at) AS last_sync
     FROM listings WHERE manga_id IS NOT NULL GROUP BY manga_id
   ) l
   LEFT JOIN (
-    SELECT synced_at, manga_id, arg_max(rating, batch_no) AS rating, arg_max(rated_at, batch_no) AS rated_at
+    SELECT synced_at, manga_id, arg_max_null(rating, batch_no) AS rating, arg_max_null(rated_at, batch_no) AS rated_at
     FROM ratings GROUP BY synced_at, manga_id
   ) r ON r.manga_id = l.manga_id AND r.synced_at = l.last_sync
 )

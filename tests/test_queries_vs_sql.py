@@ -3,7 +3,7 @@
 import pytest
 
 from compare import differences
-from panelstack.plans import catalog, core, digests, follows, logs, quality, raw, refresh, windows
+from panelstack.plans import catalog, core, digests, follows, insights, logs, quality, raw, refresh, windows
 from panelstack.plans import cursors
 from panelstack.sources import server_log
 from panelstack.sql_checks import load_check_sql
@@ -11,6 +11,9 @@ from panelstack.streaming import jobs as streams
 
 RUNS = {
     "list_manga": catalog.run_list_manga,
+    "tag_counts": insights.run_tag_counts,
+    "group_activity": insights.run_group_activity,
+    "reading_list": insights.run_reading_list,
     "get_manga": catalog.run_get_manga,
     "stage_manga": refresh.run_stage_manga,
     "refresh_manga": refresh.run_refresh_manga,
