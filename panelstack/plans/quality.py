@@ -219,9 +219,11 @@ class LoadGuardError(RuntimeError):
 
 
 def require_columns(inputs: dict[str, DataFrame]) -> DataFrame:
-    """One row per input: (table_name, missing, row_count, ok)."""
+    """One row per given input: (table_name, missing, row_count, ok)."""
     out = None
     for name, columns, needs_rows in REQUIRED_INPUTS:
+        if name not in inputs:
+            continue
         df = inputs[name]
         missing = [c for c in columns if c not in df.columns]
         counted = df.agg(F.count(F.lit(1)).cast("bigint").alias("row_count"))

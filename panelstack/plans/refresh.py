@@ -92,8 +92,17 @@ def run_stage_chapters(spark: SparkSession, source_dir: str, now: dt.datetime =
 
 
 # -- raw loads ---------------------------------------------------------------------------
+def guard_input(spark: SparkSession, source_dir: str, name: str) -> None:
+    """Stop a load before any write when its landed input lacks required columns or rows."""
+    from panelstack.plans.quality import guard, require_columns
+    from panelstack.sources.tables import read_input_raw
+
+    guard(require_columns({name: read_input_raw(spark, source_dir, name)}))
+
+
 def run_ingest_title_pages(spark: SparkSession, source_dir: str, now: dt.datetime = DEFAULT_NOW,
                            root: str | None = None) -> DataFrame:
+    guard_input(spark, source_dir, "title_pages")
     warehouse, cursors = _open(spark, source_dir, "ingest_titles", root)
     written = raw.load_titles(warehouse, read_input(spark, source_dir, "title_pages"), cursors, now)
     return written.select(*raw.RAW_TITLE_COLUMNS)
@@ -101,6 +110,7 @@ def run_ingest_title_pages(spark: SparkSession, source_dir: str, now: dt.datetim
 
 def run_ingest_chapter_pulls(spark: SparkSession, source_dir: str, now: dt.datetime = DEFAULT_NOW,
                              root: str | None = None) -> DataFrame:
+    guard_input(spark, source_dir, "chapter_pulls")
     warehouse, cursors = _open(spark, source_dir, "ingest_chapters", root)
     return raw.load_chapters(warehouse, read_input(spark, source_dir, "chapter_pulls"), cursors, now)
 
@@ -122,9 +132,23 @@ def run_unpack_statistics(spark: SparkSession, source_dir: str, now: dt.datetime
     return raw.load_statistics(warehouse, read_input(spark, source_dir, "stat_responses"), now)
 
 
-def refresh_statistics(warehouse: Warehouse, responses: DataFrame, run_at: dt.datetime) -> DataFrame:
-    """Upsert raw statistics, merge the typed statistics table, report rows and run time."""
+def plan_statistics_requests(warehouse: Warehouse, known_titles: DataFrame, size: int = 100) -> DataFrame:
+    """The request batches of the next statistics read: every known id, sorted, in batches of ``size``."""
+    from panelstack.plans.windows import key_batches
+
+    return warehouse.replace("statistics_requests", key_batches(known_titles, size))
+
+
+def refresh_statistics(warehouse: Warehouse, responses: DataFrame, run_at: dt.datetime,
+                       known_titles: DataFrame | None = None) -> DataFrame:
+    """Upsert raw statistics, merge the typed statistics table, report rows and run time.
+
+    With ``known_titles`` (rows with ``manga_id``), the request batches for
+    the next read are planned as well.
+    """
     started = time.monotonic()
+    if known_titles is not None:
+        plan_statistics_requests(warehouse, known_titles)
     written_raw = raw.load_statistics(warehouse, responses, run_at)
     typed = stage_statistics_incremental(warehouse, written_raw)
     raw.record_report(
@@ -137,7 +161,8 @@ def refresh_statistics(warehouse: Warehouse, responses: DataFrame, run_at: dt.da
 def run_refresh_statistics(spark: SparkSession, source_dir: str, now: dt.datetime = DEFAULT_NOW,
                            root: str | None = None) -> DataFrame:
     warehouse = Warehouse(spark, root or run_folder(spark, "refresh_statistics"))
-    return refresh_statistics(warehouse, read_input(spark, source_dir, "stat_responses"), now)
+    known = raw.latest_titles(read_input(spark, source_dir, "title_pages"))
+    return refresh_statistics(warehouse, read_input(spark, source_dir, "stat_responses"), now, known)
 
 
 def statistics_run_summary(responses: DataFrame) -> DataFrame:

@@ -331,3 +331,16 @@ def test_cursor_lookup_binds_quotes_safely(spark):
     cursors = spark.createDataFrame([("x' OR '1'='1", T0, None), ("load", T0, None)], schemas.CURSORS)
     assert lookup_cursor(spark, cursors, "x' OR '1'='1").count() == 1
     assert lookup_cursor(spark, cursors, "nope' OR '1'='1").count() == 0
+
+
+def test_load_guard_stops_before_writing(spark, scratch_dir):
+    from panelstack.plans.quality import LoadGuardError, guard, require_columns
+
+    empty_follows = spark.createDataFrame([], "synced_at timestamp, page_offset int, body string")
+    no_payload = spark.createDataFrame([("c", None, T0)], "chapter_id string, manga_id string, pulled_at timestamp")
+    report = {r.table_name: r for r in require_columns(
+        {"follow_pages": empty_follows, "chapter_pulls": no_payload}).collect()}
+    assert report["follow_pages"].ok is False and report["follow_pages"].missing == []
+    assert report["chapter_pulls"].missing == ["payload"] and report["chapter_pulls"].ok is False
+    with pytest.raises(LoadGuardError):
+        guard(require_columns({"chapter_pulls": no_payload}))
