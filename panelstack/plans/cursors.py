@@ -19,9 +19,8 @@ from panelstack.warehouse import Warehouse
 
 DEFAULT_START = dt.datetime(2018, 1, 1, tzinfo=dt.timezone.utc)
 
-CURSOR_LOOKUP_SQL = (
-    "SELECT pipeline_name, last_pulled_at FROM {view} WHERE pipeline_name = :pipeline_name"
-)
+# Cursor lookup; the table is substituted for {view}, the name is bound to :pipeline_name.
+CURSOR_LOOKUP_SQL = "SELECT pipeline_name, last_pulled_at FROM {view} WHERE pipeline_name = :pipeline_name"
 
 
 def save_cursor(cursors: DataFrame, name: str, ts: dt.datetime, now: dt.datetime) -> DataFrame:
@@ -41,9 +40,7 @@ def lookup_cursor(spark: SparkSession, cursors: DataFrame, name: str) -> DataFra
     The name is passed as a bound parameter, never spliced into the query
     text, so quotes in it are harmless.
     """
-    view = "cursor_lookup_" + str(abs(hash(id(cursors))))
-    cursors.createOrReplaceTempView(view)
-    return spark.sql(CURSOR_LOOKUP_SQL.format(view=view), args={"pipeline_name": name})
+    return spark.sql(CURSOR_LOOKUP_SQL, args={"pipeline_name": name}, view=cursors)
 
 
 def parse_instant(text: str) -> dt.datetime:
@@ -75,18 +72,20 @@ def resolve_since(
 
 
 class CursorStore:
-    """The cursor table of one warehouse, seeded from the landed cursors."""
+    """The cursor table of one warehouse, starting from ``seed`` (the landed cursors).
+
+    The table is written only when a cursor is saved; until then reads see the seed.
+    """
 
     TABLE = "cursors"
 
     def __init__(self, warehouse: Warehouse, seed: DataFrame | None = None):
         self.warehouse = warehouse
-        if not warehouse.exists(self.TABLE):
-            start = seed if seed is not None else warehouse.spark.createDataFrame([], schemas.CURSORS)
-            warehouse.replace(self.TABLE, start.select(*schemas.CURSORS.fieldNames()))
+        self.seed = seed if seed is not None else warehouse.spark.createDataFrame([], schemas.CURSORS)
 
     def table(self) -> DataFrame:
-        return self.warehouse.read(self.TABLE, schemas.CURSORS)
+        written = self.warehouse.read(self.TABLE, schemas.CURSORS)
+        return written if written is not None else self.seed.select(*schemas.CURSORS.fieldNames())
 
     def get(self, name: str) -> dt.datetime | None:
         row = lookup_cursor(self.warehouse.spark, self.table(), name).first()
