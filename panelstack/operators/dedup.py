@@ -30,7 +30,3 @@ def keep_last(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataF
         *df.columns
     )
 
-
-def count_before_dedup(df: DataFrame) -> int:
-    """Rows received by a load, counted before de-duplication (a load summary)."""
-    return df.count()

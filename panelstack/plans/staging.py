@@ -2,9 +2,8 @@
 
 Each staging function is one ``from_json`` and one ``select`` over the raw
 table: a narrow, map-only stage with no shuffle, so it scales with the number
-of input files. The incremental form (:func:`merge_staged`) transforms only
-the raw rows pulled after the staged table's high-water mark and merges them
-by key.
+of input files. Incremental runs transform only the raw rows pulled after
+the staged table's high-water mark (:func:`delta`) and merge them by key.
 """
 
 from __future__ import annotations
@@ -16,7 +15,6 @@ from pyspark.sql import functions as F
 
 from panelstack import schemas
 from panelstack.functions import payload as P
-from panelstack.operators.merge import assert_same_schema, upsert
 
 DEFAULT_SOURCE = "catalog"
 DEFAULT_COVER_BASE = "https://covers.example.org/covers"
@@ -120,15 +118,3 @@ def delta(raw: DataFrame, mark: dt.datetime | None, column: str = "pulled_at") -
 def high_water(df: DataFrame, column: str) -> dt.datetime | None:
     """Greatest value of ``column``; None for an empty table."""
     return df.agg(F.max(column)).first()[0]
-
-
-def merge_staged(target: DataFrame | None, staged_delta: DataFrame, keys: list[str]) -> DataFrame:
-    """Merge freshly staged rows into the staged table, replacing whole rows by key.
-
-    The first run (no table yet) builds in full. A batch whose columns or
-    types differ from the table is refused.
-    """
-    if target is None:
-        return staged_delta
-    assert_same_schema(target.schema, staged_delta.schema)
-    return upsert(target, staged_delta, keys)

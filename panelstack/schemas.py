@@ -151,10 +151,6 @@ AUDIT = table(
     "request_id string, ts timestamp, method string, path string, query_string string, "
     "status_code int, duration_ms double, client_ip string, user_agent string, day date"
 )
-OUTBOX = table("feed string, manga_id string, run_at timestamp, body string")
-QUARANTINE_PAGES = table(
-    "window_start timestamp, page_offset int, pulled_at timestamp, body string"
-)
 
 # Output shapes of the catalogue queries.
 MANGA_SUMMARY = [

@@ -22,11 +22,6 @@ LINE_PATTERN = (
 DURATION_PATTERN = r"duration: ([0-9]+(?:\.[0-9]+)?) ms"
 STATEMENT_MARK = "statement: "
 
-PARSED_COLUMNS = [
-    "log_time", "pid", "db_user", "db_name", "app", "client", "level", "duration_ms", "statement",
-]
-
-
 def _part(index: int):
     return F.regexp_extract("line", LINE_PATTERN, index)
 

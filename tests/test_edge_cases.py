@@ -344,3 +344,15 @@ def test_load_guard_stops_before_writing(spark, scratch_dir):
     assert report["chapter_pulls"].missing == ["payload"] and report["chapter_pulls"].ok is False
     with pytest.raises(LoadGuardError):
         guard(require_columns({"chapter_pulls": no_payload}))
+
+
+def test_sql_runner_binds_parameters(spark, scratch_dir):
+    from panelstack.sources.remote import read_sql, read_sql_file
+
+    cursors = spark.createDataFrame([("a", T0, None), ("b", NOW, None)], schemas.CURSORS)
+    text = "SELECT pipeline_name FROM cursors WHERE last_pulled_at > :since"
+    assert [r[0] for r in read_sql(spark, text, {"cursors": cursors}, {"since": T0}).collect()] == ["b"]
+    path = f"{scratch_dir}/lookup.sql"
+    with open(path, "w", encoding="utf-8") as handle:
+        handle.write("SELECT count(*) FROM cursors WHERE pipeline_name = :name")
+    assert read_sql_file(spark, path, {"cursors": cursors}, {"name": "a' OR 'x'='x"}).first()[0] == 0
