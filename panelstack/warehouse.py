@@ -246,12 +246,17 @@ class Warehouse:
     ) -> DataFrame:
         """Merge ``batch`` into keyed table ``name``, rewriting only the buckets it touches.
 
-        ``merge(current_rows_of_touched_buckets, batch)`` returns the new rows
-        of those buckets. The batch is checkpointed once (it is read twice:
-        for its bucket numbers and for the merge), and the set of touched
-        buckets is at most the bucket count, so collecting it is bounded.
+        ``batch`` holds at most one row per key. ``merge(current_rows_of_touched_buckets,
+        batch)`` returns the new rows of those buckets; the first write of a
+        table is the batch itself. The batch is checkpointed once (it is read
+        twice: for its bucket numbers and for the merge), and the set of
+        touched buckets is at most the bucket count, so collecting it is
+        bounded.
         """
         buckets = self.bucket_count(name, batch)
+        if not self.is_keyed(name):
+            self._write_buckets(name, batch.select(*schema.fieldNames()), keys, "merge", buckets)
+            return self.read_keyed(name, schema)
         if buckets == 1:
             current = self.read_keyed(name, schema)
             self._write_buckets(name, merge(current, batch.select(*schema.fieldNames())), keys, "merge", 1)
@@ -261,8 +266,6 @@ class Warehouse:
         if touched:
             current = self.read_keyed(name, schema, touched)
             self._write_buckets(name, merge(current, batch).select(*schema.fieldNames()), keys, "merge", buckets)
-        elif not self.is_keyed(name):
-            self._write_buckets(name, batch, keys, "merge", buckets)
         return self.read_keyed(name, schema)
 
     def replace_keyed(self, name: str, rows: DataFrame, keys: Sequence[str], schema: StructType) -> DataFrame:
