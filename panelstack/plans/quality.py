@@ -20,6 +20,7 @@ from panelstack.operators.sizing import broadcast_if_small
 from panelstack.plans import derived, raw
 from panelstack.plans.core import build_core_manga
 from panelstack.plans.follows import follows_from
+from panelstack.session import cut_lineage
 from panelstack.sources.pages import unpack_follows
 from panelstack.sources.tables import read_input, read_input_raw
 
@@ -155,7 +156,7 @@ def quality_tables(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]
     stg_manga = derived.staged_manga(spark, source_dir)
     stg_chapters = derived.staged_chapters(spark, source_dir)
     stg_stats = derived.staged_statistics(spark, source_dir)
-    follows, stg_manga, stg_stats = follows.checkpoint(), stg_manga.checkpoint(), stg_stats.checkpoint()
+    follows, stg_manga, stg_stats = cut_lineage(follows), cut_lineage(stg_manga), cut_lineage(stg_stats)
     return {
         "manga_responses": titles,
         "chapter_responses": chapters,

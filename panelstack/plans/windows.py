@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from panelstack.operators.ranking import with_position
 from panelstack.plans import derived
 from panelstack.plans.cursors import DEFAULT_START
+from panelstack.session import cut_lineage
 from panelstack.sources.tables import read_input
 
 DEFAULT_END = dt.datetime(2027, 1, 1, tzinfo=dt.timezone.utc)
@@ -90,7 +91,7 @@ def split_windows(
     ).agg(F.count(F.lit(1)).alias("records"))
     # One row per non-empty tree node: small, and read twice below, so it is
     # computed once and its lineage cut in the shared checkpoint folder.
-    nodes = nodes.checkpoint()
+    nodes = cut_lineage(nodes)
 
     overfull = nodes.filter(F.col("records") >= cap)
     too_small = overfull.filter((F.col("b") - F.col("a")) <= F.lit(min_len)).first()

@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Instants are compared and printed in UTC; casts from bad text must fail
 # loudly instead of turning into NULL.
@@ -39,6 +39,16 @@ def work_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once into the shared checkpoint folder and return it with its lineage cut.
+
+    Used where a derived table is read more than once; the folder survives the
+    loss of any executor, unlike cached or local copies.
+    """
+    work_root(df.sparkSession)
+    return df.checkpoint()
+
+
 def run_folder(spark: SparkSession, label: str) -> str:
     """A new, unique folder under the shared root for one run of a job."""
     return f"{work_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"

@@ -27,6 +27,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from panelstack.session import cut_lineage
+
 _VERSION_PREFIX = "v"
 _COMMITS = "_commits"
 _BUCKETS_FILE = "_buckets"
@@ -261,7 +263,7 @@ class Warehouse:
             current = self.read_keyed(name, schema)
             self._write_buckets(name, merge(current, batch.select(*schema.fieldNames())), keys, "merge", 1)
             return self.read_keyed(name, schema)
-        batch = batch.select(*schema.fieldNames()).checkpoint()
+        batch = cut_lineage(batch.select(*schema.fieldNames()))
         touched = [r[0] for r in batch.select(key_bucket(keys, buckets).alias("b")).distinct().collect()]
         if touched:
             current = self.read_keyed(name, schema, touched)
