@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from panelstack import schemas
 from panelstack.operators.dedup import keep_last
-from panelstack.operators.merge import upsert_newest
+from panelstack.operators.merge import upsert, upsert_newest
 from panelstack.plans.cursors import CursorStore
 from panelstack.sources.pages import (
     failed_statistics,
@@ -47,6 +47,16 @@ def record_report(warehouse: Warehouse, job: str, run_at: dt.datetime, metrics:
     warehouse.append(REPORTS, warehouse.spark.createDataFrame(rows, REPORT_SCHEMA))
 
 
+PAGE_KEYS = ["pulled_at", "window_start", "page_offset"]
+BATCH_KEYS = ["pulled_at", "batch_no"]
+
+
+def quarantine(warehouse: Warehouse, name: str, rejected: DataFrame, keys: list[str]) -> None:
+    """Keep rejected responses, keyed by their coordinates, so a replayed load adds none twice."""
+    unique = keep_last(rejected, keys, ["body"])
+    warehouse.merge_keyed(name, unique, keys, lambda current, batch: upsert(current, batch, keys), unique.schema)
+
+
 # -- titles ---------------------------------------------------------------------
 def title_occurrences(pages: DataFrame) -> DataFrame:
     """Every record occurrence with an id, with the coordinates that order them."""
@@ -64,7 +74,7 @@ def latest_titles(pages: DataFrame) -> DataFrame:
 
 def load_titles(warehouse: Warehouse, pages: DataFrame, cursors: CursorStore, run_at: dt.datetime) -> DataFrame:
     """Quarantine bad pages, upsert the raw title table, report, then move ``load_manga``."""
-    warehouse.append("quarantine_title_pages", rejected_pages(pages))
+    quarantine(warehouse, "quarantine_title_pages", rejected_pages(pages), PAGE_KEYS)
     obs = Observation("title_load")
     occurrences = title_occurrences(pages).observe(
         obs, F.count(F.lit(1)).alias("received"), F.max("pulled_at").alias("high_water")
@@ -151,7 +161,7 @@ def latest_statistics(responses: DataFrame) -> DataFrame:
 
 def load_statistics(warehouse: Warehouse, responses: DataFrame, run_at: dt.datetime) -> DataFrame:
     """Quarantine failed batches and upsert the raw statistics table."""
-    warehouse.append("quarantine_statistics", failed_statistics(responses))
+    quarantine(warehouse, "quarantine_statistics", failed_statistics(responses), BATCH_KEYS)
     obs = Observation("statistics_load")
     entries = statistics_entries(responses).observe(obs, F.count(F.lit(1)).alias("received"))
     batch = keep_last(entries, ["manga_id"], ["pulled_at"])
@@ -179,5 +189,5 @@ def run_unpack_pages(spark: SparkSession, source_dir: str, root: str | None = No
 
     pages = read_input(spark, source_dir, "title_pages")
     warehouse = Warehouse(spark, root or run_folder(spark, "unpack_pages"))
-    warehouse.append("quarantine_title_pages", rejected_pages(pages))
+    quarantine(warehouse, "quarantine_title_pages", rejected_pages(pages), PAGE_KEYS)
     return unpack_pages(pages)
