@@ -15,7 +15,11 @@ from collections.abc import Callable, Iterator, Mapping
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from panelstack.operators.ranking import with_position
+
+DAY_SECONDS = 86400
 # fetch_page(window_start, window_end, offset, limit) -> list of records (dicts or JSON text)
 FetchPage = Callable[[dt.datetime, dt.datetime, int, int], list]
 
@@ -91,6 +95,59 @@ def read_windows(windows: DataFrame, fetch_page: FetchPage, page_size: int = 100
     return spread.mapInPandas(fetch, WINDOW_RECORDS)
 
 
+def page_landed(windows: DataFrame, records: DataFrame, page_size: int = 100) -> DataFrame:
+    """The pages the source would serve for ``windows``, rebuilt from landed records.
+
+    Same rows as :func:`read_windows` (one per record, or one without a record
+    per empty window), computed with joins and aggregates instead of requests,
+    so a backfill can be replayed or a fetch checked from the landed copy.
+
+    ``windows`` has ``window_start`` and ``window_end`` (half-open, not
+    overlapping). ``records`` has ``record_id``, ``created_at`` (ISO 8601 text
+    as sent) and ``record`` (JSON text), one row per record. A record lies in
+    the window holding its creation time; records without one lie in none.
+    Within a window the order is creation time, then id; a page holds
+    ``page_size`` records, so place ``p`` (0-based) is on page offset
+    ``p - p % page_size`` at position ``p % page_size``.
+    """
+    day = F.lit(DAY_SECONDS)
+    wins = windows.select("window_start", "window_end").filter(F.col("window_start") < F.col("window_end"))
+    # Range join by day buckets: each window is listed under every day it
+    # touches, each record under its own day, so the join is on equal keys and
+    # a window of any length meets only the records of its days.
+    first_day = F.floor(F.unix_seconds("window_start") / day)
+    last_day = F.floor((F.unix_seconds("window_end") - F.lit(1)) / day)
+    by_day = wins.select("window_start", "window_end",
+                         F.explode(F.sequence(first_day, last_day)).alias("_day"))
+    ts = F.col("created_at").cast("timestamp")
+    recs = records.select("record_id", "created_at", "record", ts.alias("_ts")).filter(F.col("_ts").isNotNull())
+    recs = recs.withColumn("_day", F.floor(F.unix_seconds("_ts") / day))
+    placed = recs.join(by_day, "_day").filter(
+        (F.col("_ts") >= F.col("window_start")) & (F.col("_ts") < F.col("window_end"))
+    ).drop("_day")
+    # Places within a window come from one global order (window, time, id),
+    # ranked without a single-window task, minus the window's first place:
+    # a window holding most records is still spread over many tasks.
+    ranked = with_position(placed, [F.col("window_start").asc(), F.col("_ts").asc(), F.col("record_id").asc()],
+                           "_place")
+    firsts = ranked.groupBy("window_start").agg(F.min("_place").alias("_first"))
+    local = ranked.join(firsts, "window_start").withColumn("_p", F.col("_place") - F.col("_first"))
+    size = F.lit(int(page_size))
+    pages = local.select(
+        "window_start", "window_end",
+        (F.col("_p") - F.col("_p") % size).cast("int").alias("page_offset"),
+        (F.col("_p") % size).cast("int").alias("position"),
+        "record_id", "created_at", "record",
+    )
+    empty = wins.join(firsts, "window_start", "left_anti").select(
+        "window_start", "window_end",
+        F.lit(None).cast("int").alias("page_offset"), F.lit(None).cast("int").alias("position"),
+        F.lit(None).cast("string").alias("record_id"), F.lit(None).cast("string").alias("created_at"),
+        F.lit(None).cast("string").alias("record"),
+    )
+    return pages.unionByName(empty)
+
+
 def read_sql(spark: SparkSession, text: str, views: Mapping[str, DataFrame],
              params: Mapping[str, object] | None = None) -> DataFrame:
     """Run SQL text over the given DataFrames (registered as temporary views).

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from panelstack.operators.percentiles import approx_percentiles, exact_percentiles
 from panelstack.operators.ranking import with_position
 from panelstack.plans.windows import WindowTooFull, date_windows, key_batches, split_windows
-from panelstack.sources.remote import read_windows
+from panelstack.sources.remote import page_landed, read_windows
 
 UTC = dt.timezone.utc
 
@@ -170,3 +170,41 @@ def test_read_windows_pages_and_stops(spark):
     assert first == [(0, 0, "r1"), (0, 1, "r2"), (2, 0, "r3")]
     empty = [r for r in rows if r.window_start.replace(tzinfo=UTC) == d(2024, 1, 20)]
     assert len(empty) == 1 and empty[0].record is None
+
+
+def page_rows(df):
+    return sorted((r.window_start, r.window_end, r.page_offset, r.position, r.record_id, r.created_at, r.record)
+                  for r in df.collect())
+
+
+def test_page_landed_matches_paging_the_source(spark):
+    # Made-up records: a hot window holding most of them, ties on creation
+    # time, windows shorter than a day and longer than a week, one empty.
+    rng = random.Random(7)
+    recs = []
+    for i in range(400):
+        day = 1 if i < 300 else rng.randint(2, 27)
+        hour = rng.randint(0, 23)
+        recs.append({"id": f"r{i:03d}", "attributes": {"createdAt": f"2024-01-{day:02d}T{hour:02d}:00:00+00:00"}})
+    bounds = [d(2024, 1, 1), d(2024, 1, 1, 6), d(2024, 1, 2), d(2024, 1, 12), d(2024, 1, 20), d(2024, 1, 28)]
+    pairs = list(zip(bounds, bounds[1:])) + [(d(2024, 3, 1), d(2024, 3, 5))]
+    windows = spark.createDataFrame(pairs, "window_start timestamp, window_end timestamp")
+    # Both orders agree only when ids break time ties the same way.
+    recs.sort(key=lambda r: (r["attributes"]["createdAt"], r["id"]))
+    fetched = read_windows(windows, paged_source(recs), page_size=7, max_tasks=3)
+    landed = spark.createDataFrame(
+        [(r["id"], r["attributes"]["createdAt"], json.dumps(r)) for r in recs],
+        "record_id string, created_at string, record string")
+    replayed = page_landed(windows, landed, page_size=7)
+    assert page_rows(replayed) == page_rows(fetched)
+    assert replayed.count() == 400 + 1
+
+
+def test_page_landed_odd_records(spark):
+    windows = spark.createDataFrame([(d(2024, 1, 1), d(2024, 1, 8))], "window_start timestamp, window_end timestamp")
+    landed = spark.createDataFrame(
+        [("b", "2024-01-02T00:00:00Z", "{}"), ("a", "2024-01-02T00:00:00+00:00", "{}"),
+         ("none", None, "{}"), ("late", "2024-01-08T00:00:00+00:00", "{}")],
+        "record_id string, created_at string, record string")
+    rows = page_rows(page_landed(windows, landed, page_size=1))
+    assert [(r[2], r[3], r[4]) for r in rows] == [(0, 0, "a"), (1, 0, "b")]
