@@ -1,0 +1,45 @@
+WITH title_recs AS (
+  SELECT p.window_start, p.page_offset, p.pulled_at,
+         unnest(json_extract(p.body, '$.data[*]')) AS rec,
+         generate_subscripts(json_extract(p.body, '$.data[*]'), 1) - 1 AS position
+  FROM title_pages p
+  WHERE CASE WHEN json_valid(p.body) THEN json_type(p.body, '$.data') END = 'ARRAY'
+),
+latest_titles AS (
+  SELECT rec ->> 'id' AS manga_id, rec
+  FROM title_recs
+  WHERE rec ->> 'id' IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY rec ->> 'id'
+                             ORDER BY pulled_at DESC, window_start DESC, page_offset DESC, position DESC) = 1
+),
+since AS (
+  SELECT CASE WHEN count(*) > 0 THEN max(last_pulled_at) ELSE TIMESTAMPTZ '2018-01-01 00:00:00+00' END AS since
+  FROM cursors WHERE pipeline_name = 'load_manga'
+),
+steps AS (
+  SELECT since, unnest(range(0, CAST(ceil((epoch_us(TIMESTAMPTZ '2027-01-01 00:00:00+00') - epoch_us(since))
+                                         / (60 * 86400000000.0)) AS BIGINT))) AS i
+  FROM since WHERE since < TIMESTAMPTZ '2027-01-01 00:00:00+00'
+),
+windows AS (
+  SELECT since + to_microseconds(i * 60 * 86400000000) AS window_start,
+         least(since + to_microseconds((i + 1) * 60 * 86400000000), TIMESTAMPTZ '2027-01-01 00:00:00+00') AS window_end
+  FROM steps
+),
+recs AS (
+  SELECT manga_id AS record_id, rec -> 'attributes' ->> 'createdAt' AS created_at, CAST(rec AS VARCHAR) AS record,
+         CAST(rec -> 'attributes' ->> 'createdAt' AS TIMESTAMPTZ) AS ts
+  FROM latest_titles
+),
+placed AS (
+  SELECT w.window_start, w.window_end, r.record_id, r.created_at, r.record,
+         row_number() OVER (PARTITION BY w.window_start ORDER BY r.ts, r.record_id) - 1 AS p
+  FROM windows w JOIN recs r ON r.ts >= w.window_start AND r.ts < w.window_end
+)
+SELECT window_start, window_end, CAST(p - p % 100 AS INTEGER) AS page_offset, CAST(p % 100 AS INTEGER) AS position,
+       record_id, created_at, record
+FROM placed
+UNION ALL
+SELECT w.window_start, w.window_end, NULL::INTEGER, NULL::INTEGER, NULL::VARCHAR, NULL::VARCHAR, NULL::VARCHAR
+FROM windows w
+WHERE NOT EXISTS (SELECT 1 FROM placed p WHERE p.window_start = w.window_start)
