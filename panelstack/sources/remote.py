@@ -1,10 +1,11 @@
-"""Reading fetch windows from a remote paged source, and running SQL files.
+"""Reading fetch windows from a remote paged source or its landed copy, and running SQL files.
 
 :func:`read_windows` is the one place where Python runs on executors: each
 task pages through its windows with a caller-supplied ``fetch_page``
 function (the HTTP client, with its own retries and pacing). Windows are
 spread over at most ``max_tasks`` tasks, which bounds how many requests run
-against the source at once.
+against the source at once. :func:`page_landed` builds the same pages from
+records already landed, entirely with joins and aggregates.
 """
 
 from __future__ import annotations
