@@ -35,7 +35,7 @@ from pyspark.sql import functions as F
 
 from panelstack.llm.graph import components
 from panelstack.llm.store import keep, read_table
-from panelstack.llm.words import hash_words, mix, split_words, text_slices, window_hashes
+from panelstack.llm.words import FOLDED_CODES, hash_words, mix, split_words, text_slices, window_hashes
 
 SHINGLE_WORDS = 3
 SIMILARITY = (9, 10)
@@ -51,7 +51,7 @@ SET_SCHEMA = "doc_id long, n_shingles long, set_id long"
 def shingle_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
     """The sorted distinct shingle hashes of every text; A to Z count as a to z."""
     words = split_words(texts)
-    hashes = hash_words(words, fold_case=True)
+    hashes = hash_words(words, FOLDED_CODES)
     shingles, starts = window_hashes(hashes, words.rows, width)
     bounds = np.searchsorted(starts, words.rows)
     for row in range(len(texts)):
@@ -211,8 +211,11 @@ def find_links(documents: DataFrame, described: DataFrame, similarity: tuple[int
     def to_sets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in text_slices(batch, "text"):
-                sets = [own.view(np.int64) for own in shingle_sets(part.column("text"), width)]
-                yield pa.record_batch([part.column("set_id"), pa.array(sets, pa.list_(pa.int64()))], names=["set_id", "shingles"])
+                sets = list(shingle_sets(part.column("text"), width))
+                # An id that several rows share may also bring another row's text.
+                own = [name == set_id(found) for name, found in zip(part.column("set_id").to_pylist(), sets)]
+                column = pa.array([found.view(np.int64) for found in sets], pa.list_(pa.int64()))
+                yield pa.record_batch([part.column("set_id"), column], names=["set_id", "shingles"]).filter(pa.array(own))
 
     sets = texts.select("set_id", "text").mapInArrow(to_sets, "set_id long, shingles array<long>")
     # A table may hold a document twice; one copy of its set is enough.

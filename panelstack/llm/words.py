@@ -37,6 +37,7 @@ def _byte_codes(fold_case: bool) -> np.ndarray:
 
 
 EXACT_CODES = _byte_codes(False)
+#: A to Z count as a to z.
 FOLDED_CODES = _byte_codes(True)
 
 
@@ -87,9 +88,8 @@ def split_words(texts: pa.Array) -> Words:
     return Words(data, starts, np.flatnonzero(last) + 1, np.searchsorted(starts, bounds), bounds)
 
 
-def hash_words(words: Words, fold_case: bool) -> np.ndarray:
-    """One hash per word; with ``fold_case``, A to Z count as a to z."""
-    codes = FOLDED_CODES if fold_case else EXACT_CODES
+def hash_words(words: Words, codes: np.ndarray) -> np.ndarray:
+    """One hash per word from the codes of its bytes; bytes with code 0 don't count."""
     out = np.empty(len(words.starts), dtype=np.uint64)
     begin = 0
     while begin < len(words.starts):
