@@ -78,24 +78,31 @@ def size_band(size: int, similarity: tuple[int, int]) -> int:
 
 
 def segment_keys(shingles: np.ndarray, similarity: tuple[int, int]) -> tuple[np.ndarray, np.ndarray]:
-    """Names of the set's segments for its own size band and the next, and which of them are strong."""
+    """Names of the set's segments for its own size band and the next: the strong ones and the weak ones.
+
+    With ``spare`` more segments than differences can touch, more than
+    ``spare`` segments agree. A set with at most ``spare`` empty segments
+    therefore agrees with every partner in one that isn't empty, and only sets
+    with more of them need names for empty segments.
+    """
     part, whole = similarity
     band = size_band(len(shingles), similarity)
     sums = np.concatenate([np.zeros(1, dtype=np.uint64), np.cumsum(mix(shingles))])
-    keys, strong = [], []
+    strong, weak = [np.zeros(0, dtype=np.uint64)], [np.zeros(0, dtype=np.uint64)]
     for own in (band, band + 1):
-        largest = 2 * (whole / part) ** (own + 1)
-        segments = int(largest * (whole - part) / (whole + part)) + 1
-        if segments < 2:
+        differences = int(2 * (whole / part) ** (own + 1) * (whole - part) / (whole + part))
+        if not differences:
             continue  # too small to differ and still be linked
+        spare = 1 + differences // 12
+        segments = differences + 1 + spare
         edges = np.arange(1, segments, dtype=np.uint64) * np.uint64(2**64 // segments)
         cuts = np.concatenate([[0], np.searchsorted(shingles, edges), [len(shingles)]])
         names = np.arange(segments, dtype=np.uint64) + np.uint64(own << 32)
-        keys.append(mix(mix(names) + sums[cuts[1:]] - sums[cuts[:-1]]))
-        strong.append(np.diff(cuts) >= STRONG)
-    if not keys:
-        return np.zeros(0, dtype=np.uint64), np.zeros(0, dtype=bool)
-    return np.concatenate(keys), np.concatenate(strong)
+        keys, sizes = mix(mix(names) + sums[cuts[1:]] - sums[cuts[:-1]]), np.diff(cuts)
+        strong.append(keys[sizes >= STRONG])
+        many_empty = (sizes == 0).sum() > spare
+        weak.append(keys[(sizes < STRONG) & ((sizes > 0) | many_empty)])
+    return np.concatenate(strong), np.concatenate(weak)
 
 
 def describe_sets(documents: DataFrame, similarity: tuple[int, int] = SIMILARITY, width: int = SHINGLE_WORDS) -> DataFrame:
@@ -112,12 +119,12 @@ def describe_sets(documents: DataFrame, similarity: tuple[int, int] = SIMILARITY
                     name = set_id(shingles)
                     sizes.append(len(shingles))
                     names.append(name)
-                    own, strong = np.zeros(0, np.uint64), np.zeros(0, bool)
+                    found = ([], [])
                     if len(shingles) and name not in seen:
-                        own, strong = segment_keys(shingles, similarity)
+                        found = [own.view(np.int64) for own in segment_keys(shingles, similarity)]
                     seen.add(name)
-                    keys.append(own[strong].view(np.int64))
-                    weak.append(own[~strong].view(np.int64))
+                    keys.append(found[0])
+                    weak.append(found[1])
                 lists = pa.list_(pa.int64())
                 columns = [
                     part.column("doc_id").cast(pa.int64()), pa.array(sizes, pa.int64()), pa.array(names, pa.int64()),
@@ -196,7 +203,12 @@ def find_links(documents: DataFrame, described: DataFrame, similarity: tuple[int
     shared = shared_segments(described, "strong")
     near = components(shared.select("set_id", "least"))
     members = near.select(F.col("node").alias("set_id"), F.col("component").alias("area"))
-    weak = shared_segments(described, "weak").select("set_id", F.col("key").alias("area"))
+    members = keep(members, "members")
+    # A weak segment matters only if it brings sets of different neighbourhoods together.
+    weak = shared_segments(described, "weak").join(members, "set_id", "left")
+    weak = weak.select("set_id", "key", F.coalesce("area", "set_id").alias("area"))
+    apart = weak.groupBy("key").agg(F.min("area").alias("least"), F.max("area").alias("most")).where("least < most")
+    weak = weak.join(apart, "key").select("set_id", F.col("key").alias("area"))
     members = keep(members.union(weak), "members")
     parts = members.groupBy("area").agg(F.ceil(F.count("*") / PART_ROWS).cast("int").alias("parts"))
     members = members.join(parts, "area").withColumn("part", F.pmod(F.xxhash64("set_id"), "parts").cast("int"))

@@ -25,7 +25,9 @@ from panelstack.llm.expressions import bind
 from panelstack.llm.store import read_table
 
 BUCKETS = 1 << 16
-LOWEST_SCORE = -0.35
+#: Added to every bucket count, so that rare n-grams weigh little.
+SMOOTHING = 20
+LOWEST_SCORE = -0.25
 MIN_WORDS = 20
 MAX_REPEATED_PERCENT = 30
 WINDOW_WORDS = 8
@@ -91,17 +93,17 @@ def bucket_ratios(documents: DataFrame, trusted: DataFrame, buckets: int) -> Dat
     )
     every = documents.sparkSession.range(buckets).select(F.col("id").cast("int").alias("bucket"))
     filled = every.join(counts, "bucket", "left").select(
-        "bucket", (F.coalesce("trusted", F.lit(0)) + 1).alias("trusted"), (F.coalesce("all", F.lit(0)) + 1).alias("all")
+        "bucket", (F.coalesce("trusted", F.lit(0)) + SMOOTHING).alias("trusted"), (F.coalesce("all", F.lit(0)) + SMOOTHING).alias("all")
     )
     rows = F.sort_array(F.collect_list(F.struct("bucket", "trusted", "all")))
     table = filled.agg(rows.alias("rows"), F.sum("trusted").alias("trusted"), F.sum("all").alias("all"))
-    any_trusted = F.col("trusted") > buckets
+    any_trusted = F.col("trusted") > buckets * SMOOTHING
     ratio = F.transform("rows", lambda x: F.log(x["trusted"] / F.col("trusted")) - F.log(x["all"] / F.col("all")))
     return table.select(F.when(any_trusted, ratio).otherwise(F.array_repeat(F.lit(0.0), buckets)).alias("ratios"))
 
 
 def judge(documents: DataFrame, trusted: DataFrame, rules: Rules = Rules()) -> DataFrame:
-    """The documents with their counts, ``base_failed``, ``score`` and ``kept``."""
+    """The documents with a ``verdict``: their counts, ``base_failed``, ``score`` and ``kept``."""
     ratios = bucket_ratios(documents, trusted, rules.buckets).scalar()
     text = F.coalesce("text", F.lit(""))
 
@@ -119,23 +121,31 @@ def judge(documents: DataFrame, trusted: DataFrame, rules: Rules = Rules()) -> D
 
         return bind(joined_hashes(words, 1), with_pairs)
 
-    measured = documents.withColumn("_ratios", ratios).select(
-        *[F.col(name) for name in documents.columns], bind(word_hashes(F.col("text")), measure).alias("_m"),
-        F.length(F.translate(text, "\x20\t\n\x0b\x0c\r", "")).cast("long").alias("_word_chars"),
-        (F.length(text) - F.length(F.translate(text, SYMBOLS, ""))).cast("long").alias("_symbols"),
-        repeated_lines(F.col("text")).cast("long").alias("_lines"),
+    counts = documents.withColumn("_ratios", ratios).select(
+        *[F.col(name) for name in documents.columns],
+        F.struct(
+            bind(word_hashes(F.col("text")), measure).alias("words"),
+            F.length(F.translate(text, "\x20\t\n\x0b\x0c\r", "")).cast("long").alias("word_chars"),
+            (F.length(text) - F.length(F.translate(text, SYMBOLS, ""))).cast("long").alias("n_symbols"),
+            repeated_lines(F.col("text")).cast("long").alias("n_dup_lines"),
+        ).alias("_c"),
     )
-    failed = (F.col("_m.n_words") < MIN_WORDS) | (
-        F.col("_m.n_repeat_words") * 100 > F.col("_m.n_words") * MAX_REPEATED_PERCENT
+    failed = (F.col("_c.words.n_words") < MIN_WORDS) | (
+        F.col("_c.words.n_repeat_words") * 100 > F.col("_c.words.n_words") * MAX_REPEATED_PERCENT
     )
-    return measured.select(
-        *[F.col(name) for name in documents.columns], F.col("_m.n_words").alias("n_words"), F.col("_word_chars").alias("word_chars"),
-        F.col("_symbols").alias("n_symbols"), F.col("_lines").alias("n_dup_lines"), F.col("_m.n_repeat_words").alias("n_repeat_words"),
-        failed.alias("base_failed"), (~failed & (F.col("_m.score") >= rules.lowest_score)).alias("kept"), F.col("_m.score").alias("score"),
+    verdict = F.struct(
+        "_c.words.n_words", "_c.word_chars", "_c.n_symbols", "_c.n_dup_lines", "_c.words.n_repeat_words", failed.alias("base_failed"),
+        (~failed & (F.col("_c.words.score") >= rules.lowest_score)).alias("kept"), "_c.words.score",
     )
+    return counts.select(*documents.columns, verdict.alias("verdict"))
+
+
+def keep_good(documents: DataFrame, trusted: DataFrame, rules: Rules = Rules()) -> DataFrame:
+    """The documents that the rules keep."""
+    return judge(documents.drop("verdict"), trusted, rules).where("verdict.kept").drop("verdict")
 
 
 def run_judge(spark: SparkSession, folder: str) -> DataFrame:
     """Verdicts on all documents of the folder; those labelled good and not toxic are the trusted ones."""
     trusted = read_table(spark, folder, "labels").where("quality = 1 and toxic = 0")
-    return judge(read_table(spark, folder, "documents").select("doc_id", "text"), trusted).drop("text")
+    return judge(read_table(spark, folder, "documents").select("doc_id", "text"), trusted).select("doc_id", "verdict.*")

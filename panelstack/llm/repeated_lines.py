@@ -176,7 +176,7 @@ def delete_repeats(documents: DataFrame, min_words: int = MIN_WORDS) -> DataFram
     same = (F.col("doc_id") == F.col("_doc_id")) & (F.xxhash64("text") == F.col("_text_id"))
     joined = documents.join(numbers.withColumnRenamed("numbers", "_numbers"), same, "left")
     text = F.when(F.col("_numbers").isNull(), F.col("text")).otherwise(without_lines(F.col("text"), F.col("_numbers")))
-    columns = [text.alias(name) if name == "text" else F.col(name) for name in documents.columns]
+    columns = [text.alias(name) if name == "text" else F.col(name) for name in documents.columns if name != "n_deleted"]
     return joined.select(*columns, F.coalesce(F.size("_numbers"), F.lit(0)).cast("long").alias("n_deleted"))
 
 
