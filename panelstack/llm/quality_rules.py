@@ -1,10 +1,10 @@
 """Keeps the documents whose words resemble trusted text.
 
 Simple counts reject texts that are too short or repeat themselves. The verdict
-on the others is a likelihood ratio: single words and word pairs are hashed
-into buckets, bucket shares are counted once over trusted documents and once
-over the whole corpus, and a document's score is the mean, over its n-grams,
-of the logarithm of trusted share over corpus share. The mean makes long and
+on the others is a likelihood ratio: n-grams of one word are hashed into
+buckets, bucket shares are counted once over trusted documents and once over
+the whole corpus, and a document's score is the mean, over its n-grams, of the
+logarithm of trusted share over corpus share. The mean makes long and
 short documents comparable. A document is kept if its score reaches a fixed
 threshold, so equal texts always get equal verdicts.
 
@@ -24,16 +24,15 @@ from pyspark.sql import functions as F
 from panelstack.llm.expressions import bind
 from panelstack.llm.store import read_table
 
-BUCKETS = 1 << 16
-#: Added to every bucket count, so that rare n-grams weigh little.
-SMOOTHING = 20
-LOWEST_SCORE = -0.25
+BUCKETS = 1 << 18
+#: How much of the corpus shares is mixed into the trusted shares, so that no word decides alone.
+MIXED_IN = 0.5
+LOWEST_SCORE = -0.5
 MIN_WORDS = 20
 MAX_REPEATED_PERCENT = 30
-WINDOW_WORDS = 8
 
 SPACE = r"[\x20\x09-\x0D]+"
-SYMBOLS = "#*$%&|<>"
+SYMBOL = "[#*$%&|<>]"
 
 
 class Rules(NamedTuple):
@@ -48,12 +47,16 @@ def word_hashes(text: Column) -> Column:
 
 def joined_hashes(hashes: Column, reach: int) -> Column:
     """Hashes of runs twice as long, from hashes of runs of ``reach`` words."""
-    count = F.greatest(F.size(hashes) - reach, F.lit(0))
-    return F.zip_with(F.slice(hashes, 1, count), F.slice(hashes, reach + 1, count), lambda a, b: F.xxhash64(a, b))
 
+    def join(runs: Column) -> Column:
+        count = F.greatest(F.size(runs) - reach, F.lit(0))
+        return F.zip_with(F.slice(runs, 1, count), F.slice(runs, reach + 1, count), lambda a, b: F.xxhash64(a, b))
 
-def repeated_words(windows: Column) -> Column:
-    """Words that lie in a window of ``WINDOW_WORDS`` words that the text has twice or more."""
+    return bind(hashes, join)
+
+
+def repeated_words(words: Column) -> Column:
+    """Words that lie in a run of eight words that the text has twice or more, from the hashes of all words."""
 
     def count(placed: Column) -> Column:
         repeated = F.filter(
@@ -64,14 +67,17 @@ def repeated_words(windows: Column) -> Column:
         return F.aggregate(
             starts, first,
             lambda done, at: F.struct(
-                (done["words"] + at + WINDOW_WORDS - F.greatest(done["end"], at)).alias("words"), (at + WINDOW_WORDS).alias("end")
+                (done["words"] + at + 8 - F.greatest(done["end"], at)).alias("words"), (at + 8).alias("end")
             ),
             lambda done: done["words"],
         )
 
-    placed = F.sort_array(F.transform(windows, lambda hash, i: F.struct(hash.alias("hash"), i.alias("at"))))
-    # Most texts repeat no window, and then nothing has to be sorted.
-    return F.when(F.size(F.array_distinct(windows)) == F.size(windows), 0).otherwise(bind(placed, count))
+    def in_eights(fours: Column) -> Column:
+        placed = F.transform(joined_hashes(fours, 4), lambda hash, i: F.struct(hash.alias("hash"), i.alias("at")))
+        # Most texts repeat no run of four words, and then none of eight.
+        return F.when(F.size(F.array_distinct(fours)) == F.size(fours), 0).otherwise(bind(F.sort_array(placed), count))
+
+    return bind(joined_hashes(joined_hashes(words, 1), 2), in_eights)
 
 
 def repeated_lines(text: Column) -> Column:
@@ -86,20 +92,21 @@ def bucket_ratios(documents: DataFrame, trusted: DataFrame, buckets: int) -> Dat
     ``trusted`` has the ``doc_id`` of each trusted document.
     """
     chosen = trusted.select("doc_id").distinct().withColumn("trusted", F.lit(1))
-    hashes = documents.join(chosen, "doc_id", "left").select("trusted", word_hashes(F.col("text")).alias("words"))
-    grams = hashes.select("trusted", F.explode(F.concat("words", joined_hashes(F.col("words"), 1))).alias("gram"))
-    counts = grams.groupBy(F.pmod("gram", F.lit(buckets)).cast("int").alias("bucket")).agg(
+    texts = documents.select("doc_id", "text").join(chosen, "doc_id", "left")
+    words = texts.select("trusted", F.explode(F.split("text", SPACE)).alias("word")).where("word <> ''")
+    counts = words.groupBy(F.pmod(F.xxhash64("word"), F.lit(buckets)).cast("int").alias("bucket")).agg(
         F.count("trusted").alias("trusted"), F.count("*").alias("all")
     )
     every = documents.sparkSession.range(buckets).select(F.col("id").cast("int").alias("bucket"))
-    filled = every.join(counts, "bucket", "left").select(
-        "bucket", (F.coalesce("trusted", F.lit(0)) + SMOOTHING).alias("trusted"), (F.coalesce("all", F.lit(0)) + SMOOTHING).alias("all")
-    )
+    filled = every.join(counts, "bucket", "left").fillna(0)
     rows = F.sort_array(F.collect_list(F.struct("bucket", "trusted", "all")))
     table = filled.agg(rows.alias("rows"), F.sum("trusted").alias("trusted"), F.sum("all").alias("all"))
-    any_trusted = F.col("trusted") > buckets * SMOOTHING
-    ratio = F.transform("rows", lambda x: F.log(x["trusted"] / F.col("trusted")) - F.log(x["all"] / F.col("all")))
-    return table.select(F.when(any_trusted, ratio).otherwise(F.array_repeat(F.lit(0.0), buckets)).alias("ratios"))
+
+    def ratio(x: Column) -> Column:
+        relative = (x["trusted"] / F.col("trusted")) / (x["all"] / F.col("all"))
+        return F.when((x["all"] > 0) & (F.col("trusted") > 0), F.log((relative + MIXED_IN) / (1 + MIXED_IN))).otherwise(0.0)
+
+    return table.select(F.transform("rows", ratio).alias("ratios"))
 
 
 def judge(documents: DataFrame, trusted: DataFrame, rules: Rules = Rules()) -> DataFrame:
@@ -108,25 +115,20 @@ def judge(documents: DataFrame, trusted: DataFrame, rules: Rules = Rules()) -> D
     text = F.coalesce("text", F.lit(""))
 
     def measure(words: Column) -> Column:
-        def with_pairs(pairs: Column) -> Column:
-            windows = joined_hashes(joined_hashes(pairs, 2), 4)
-            grams = F.concat(words, pairs)
-            total = F.aggregate(
-                grams, F.lit(0.0), lambda sum, gram: sum + F.get("_ratios", F.pmod(gram, F.lit(rules.buckets)).cast("int"))
-            )
-            return F.struct(
-                F.size(words).cast("long").alias("n_words"), bind(windows, repeated_words).cast("long").alias("n_repeat_words"),
-                (total / F.greatest(F.size(grams), F.lit(1))).alias("score"),
-            )
-
-        return bind(joined_hashes(words, 1), with_pairs)
+        total = F.aggregate(
+            words, F.lit(0.0), lambda sum, word: sum + F.get("_ratios", F.pmod(word, F.lit(rules.buckets)).cast("int"))
+        )
+        return F.struct(
+            F.size(words).cast("long").alias("n_words"), repeated_words(words).cast("long").alias("n_repeat_words"),
+            (total / F.greatest(F.size(words), F.lit(1))).alias("score"),
+        )
 
     counts = documents.withColumn("_ratios", ratios).select(
         *[F.col(name) for name in documents.columns],
         F.struct(
             bind(word_hashes(F.col("text")), measure).alias("words"),
-            F.length(F.translate(text, "\x20\t\n\x0b\x0c\r", "")).cast("long").alias("word_chars"),
-            (F.length(text) - F.length(F.translate(text, SYMBOLS, ""))).cast("long").alias("n_symbols"),
+            F.length(F.array_join(F.split(text, SPACE), "")).cast("long").alias("word_chars"),
+            F.regexp_count(text, F.lit(SYMBOL)).cast("long").alias("n_symbols"),
             repeated_lines(F.col("text")).cast("long").alias("n_dup_lines"),
         ).alias("_c"),
     )
@@ -142,7 +144,10 @@ def judge(documents: DataFrame, trusted: DataFrame, rules: Rules = Rules()) -> D
 
 def keep_good(documents: DataFrame, trusted: DataFrame, rules: Rules = Rules()) -> DataFrame:
     """The documents that the rules keep."""
-    return judge(documents.drop("verdict"), trusted, rules).where("verdict.kept").drop("verdict")
+    judged = judge(documents.drop("verdict"), trusted, rules)
+    # A plain filter would be pushed below the verdict and compute it twice.
+    kept = F.explode(F.filter(F.array("verdict"), lambda verdict: verdict["kept"]))
+    return judged.select(*documents.columns, kept.alias("_kept")).drop("_kept")
 
 
 def run_judge(spark: SparkSession, folder: str) -> DataFrame:
