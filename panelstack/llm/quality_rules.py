@@ -25,6 +25,7 @@ from panelstack.llm.expressions import bind
 from panelstack.llm.store import read_table
 
 BUCKETS = 1 << 18
+TRUSTED_DOCUMENTS = 50_000
 #: How much of the corpus shares is mixed into the trusted shares, so that no word decides alone.
 MIXED_IN = 0.5
 LOWEST_SCORE = -0.5
@@ -89,10 +90,12 @@ def repeated_lines(text: Column) -> Column:
 def bucket_ratios(documents: DataFrame, trusted: DataFrame, buckets: int) -> DataFrame:
     """One row with the array ``ratios``: the log ratio of trusted share to corpus share of every bucket.
 
-    ``trusted`` has the ``doc_id`` of each trusted document.
+    ``trusted`` has the ``doc_id`` of each trusted document. At most
+    ``TRUSTED_DOCUMENTS`` of them, chosen by the hash of their id, are used, so
+    their ids fit into every task and no text is shuffled.
     """
-    chosen = trusted.select("doc_id").distinct().withColumn("trusted", F.lit(1))
-    texts = documents.select("doc_id", "text").join(chosen, "doc_id", "left")
+    chosen = trusted.select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRUSTED_DOCUMENTS)
+    texts = documents.select("doc_id", "text").join(F.broadcast(chosen.withColumn("trusted", F.lit(1))), "doc_id", "left")
     words = texts.select("trusted", F.explode(F.split("text", SPACE)).alias("word")).where("word <> ''")
     counts = words.groupBy(F.pmod(F.xxhash64("word"), F.lit(buckets)).cast("int").alias("bucket")).agg(
         F.count("trusted").alias("trusted"), F.count("*").alias("all")
