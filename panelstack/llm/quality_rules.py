@@ -113,7 +113,8 @@ def bucket_ratios(documents: DataFrame, trusted: DataFrame, buckets: int) -> Dat
 
 
 def judge(documents: DataFrame, trusted: DataFrame, rules: Rules = Rules()) -> DataFrame:
-    """The documents with a ``verdict``: their counts, ``base_failed``, ``score`` and ``kept``."""
+    """The documents with a ``verdict`` (in place of a column of that name): counts, ``base_failed``, ``score`` and ``kept``."""
+    documents = documents.drop("verdict")
     ratios = bucket_ratios(documents, trusted, rules.buckets).scalar()
     text = F.coalesce("text", F.lit(""))
 
@@ -147,10 +148,10 @@ def judge(documents: DataFrame, trusted: DataFrame, rules: Rules = Rules()) -> D
 
 def keep_good(documents: DataFrame, trusted: DataFrame, rules: Rules = Rules()) -> DataFrame:
     """The documents that the rules keep."""
-    judged = judge(documents.drop("verdict"), trusted, rules)
+    judged = judge(documents, trusted, rules)
     # A plain filter would be pushed below the verdict and compute it twice.
     kept = F.explode(F.filter(F.array("verdict"), lambda verdict: verdict["kept"]))
-    return judged.select(*documents.columns, kept.alias("_kept")).drop("_kept")
+    return judged.select(*documents.drop("verdict").columns, kept.alias("_kept")).drop("_kept")
 
 
 def run_judge(spark: SparkSession, folder: str) -> DataFrame:

@@ -141,7 +141,7 @@ def later_copies(ranks: DataFrame, stretches: DataFrame, reach: int) -> DataFram
 
 def repeated_lines(documents: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """``doc_id``, ``text_id`` and ``numbers``: the numbers of the lines that are later copies."""
-    lines = list_lines(documents, min_words).dropDuplicates(PLACE)
+    lines = keep(list_lines(documents, min_words), "lines").dropDuplicates(PLACE)
     first = keep(first_ranks(lines), "ranks")
     stretches = first.select(*PLACE, F.explode("lengths").alias("length"))
     longest = stretches.agg(F.max("length")).first()[0] or 0
