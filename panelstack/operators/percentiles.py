@@ -4,12 +4,11 @@ The exact percentile at fraction ``q`` of ``n`` sorted values is the linear
 interpolation between the values at ranks ``floor(q*(n-1))`` and
 ``ceil(q*(n-1))``. Spark's ``percentile`` aggregate keeps every distinct value
 of a group in one buffer, so one very busy group would have to fit in one
-task's memory. Here the values are instead range-partitioned by
-``(group, value)``, which spreads a hot group over many partitions; each
-partition counts its share of every group, a small window over those counts
-gives each share's starting rank, and only the rows at the wanted ranks are
-kept. The work is two shuffles of the values and one of the per-partition
-counts, and no task ever holds more than its own partition.
+task's memory. Here equal values of a group are counted first, and the counted
+values are range-partitioned by ``(group, value)``, which spreads a hot group
+over many partitions; each partition counts its share of every group, a small
+window over those counts gives each share's starting rank, and only the values
+at the wanted ranks are kept. No task ever holds more than its own partition.
 
 Arithmetic is decimal, so the interpolation and the half-away-from-zero
 rounding are exact.
@@ -22,6 +21,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from panelstack.session import cut_lineage
+
 VALUE_TYPE = "decimal(38,10)"
 
 
@@ -47,25 +48,26 @@ def exact_percentiles(
     values = df.select(F.col(group).alias("_g"), F.col(value).cast(VALUE_TYPE).alias("_v")).filter(
         F.col("_v").isNotNull()
     )
-    ordered = values.repartitionByRange(F.col("_g").asc_nulls_first(), F.col("_v").asc()).sortWithinPartitions(
-        F.col("_g").asc_nulls_first(), F.col("_v").asc()
-    )
-    tagged = ordered.select(
-        "_g", "_v", F.spark_partition_id().alias("_pid"), F.monotonically_increasing_id().alias("_mid")
-    )
-    shares = tagged.groupBy("_pid", "_g").agg(F.count(F.lit(1)).alias("_cnt"), F.min("_mid").alias("_first"))
+    counted = values.groupBy("_g", "_v").agg(F.count(F.lit(1)).alias("_c"))
+    ordered = counted.repartitionByRange(F.col("_g").asc_nulls_first(), F.col("_v").asc())
+    # Saved once: range bounds are sampled anew for each read, and the two reads below must agree.
+    tagged = cut_lineage(ordered.withColumn("_pid", F.spark_partition_id()))
+    shares = tagged.groupBy("_pid", "_g").agg(F.sum("_c").alias("_cnt"))
     by_group = Window.partitionBy("_g")
     shares = shares.select(
-        "_pid", "_g", "_first",
+        F.col("_pid").alias("_spid"), F.col("_g").alias("_sg"),
         (F.coalesce(F.sum("_cnt").over(by_group.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)),
                     F.lit(0))).alias("_offset"),
         F.sum("_cnt").over(by_group).alias("_n"),
     )
-    joined = tagged.join(
-        shares.withColumnRenamed("_pid", "_spid").withColumnRenamed("_g", "_sg"),
-        (F.col("_pid") == F.col("_spid")) & F.col("_g").eqNullSafe(F.col("_sg")),
+    joined = tagged.join(shares, (F.col("_pid") == F.col("_spid")) & F.col("_g").eqNullSafe(F.col("_sg")))
+    upto = F.sum("_c").over(Window.partitionBy("_pid", "_g").orderBy("_v"))
+    ranked = joined.withColumn("_end", F.col("_offset") + upto).select(
+        "_g", "_v", "_n", (F.col("_end") - F.col("_c")).alias("_start"), "_end"
     )
-    ranked = joined.select("_g", "_v", "_n", (F.col("_offset") + F.col("_mid") - F.col("_first")).alias("_rank"))
+
+    def holds(rank):
+        return (rank >= F.col("_start")) & (rank < F.col("_end"))
 
     wanted = []
     for q in fractions:
@@ -73,13 +75,13 @@ def exact_percentiles(
         wanted.append((q, F.floor(pos), F.ceil(pos), pos - F.floor(pos)))
     keep = None
     for _, lo, hi, _ in wanted:
-        cond = (F.col("_rank") == lo) | (F.col("_rank") == hi)
+        cond = holds(lo) | holds(hi)
         keep = cond if keep is None else keep | cond
     picked = ranked.filter(keep)
     aggs = []
     for q, lo, hi, frac in wanted:
-        v_lo = F.max(F.when(F.col("_rank") == lo, F.col("_v")))
-        v_hi = F.max(F.when(F.col("_rank") == hi, F.col("_v")))
+        v_lo = F.max(F.when(holds(lo), F.col("_v")))
+        v_hi = F.max(F.when(holds(hi), F.col("_v")))
         f = F.max(frac)
         aggs.append(F.round(v_lo + (v_hi - v_lo) * f, scale).cast(result_type).alias(f"p{_name(q)}"))
     points = picked.groupBy("_g").agg(*aggs)

@@ -5,6 +5,8 @@ Here the rows are range-partitioned by the order (Spark samples the keys to
 pick balanced bounds), each partition counts its rows, and a running sum over
 those per-partition counts (one row per partition) gives each partition's
 first position. Every row then gets ``offset + index within its partition``.
+The tagged rows are saved before they are read twice: Spark samples the range
+bounds anew for each read, and two reads would disagree on large tables.
 The only single-task step works on one row per partition.
 """
 
@@ -15,6 +17,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from panelstack.session import cut_lineage
+
 
 def with_position(df: DataFrame, order: Sequence[Column], name: str = "position") -> DataFrame:
     """``df`` with a bigint column ``name``: the row's 1-based place in ``order``.
@@ -22,7 +26,9 @@ def with_position(df: DataFrame, order: Sequence[Column], name: str = "position"
     ``order`` must end with a unique key so that places are well defined.
     """
     ordered = df.repartitionByRange(*order).sortWithinPartitions(*order)
-    tagged = ordered.withColumn("_pid", F.spark_partition_id()).withColumn("_mid", F.monotonically_increasing_id())
+    tagged = cut_lineage(
+        ordered.withColumn("_pid", F.spark_partition_id()).withColumn("_mid", F.monotonically_increasing_id())
+    )
     shares = tagged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_cnt"), F.min("_mid").alias("_first"))
     # One row per partition: the running sum is cheap even in a single task.
     shares = shares.select(

@@ -18,7 +18,8 @@ from panelstack.operators.paging import (
     paginate,
     where_optional,
 )
-from panelstack.plans import derived
+from panelstack.plans import derived, raw, staging
+from panelstack.sources.tables import read_input
 
 DEFAULT_STATUS = "ongoing"
 DEFAULT_TAG = "Horror"
@@ -102,11 +103,6 @@ def recent_chapters_total(staged_chapters: DataFrame) -> DataFrame:
 
 
 # -- runs over a folder of landed inputs -------------------------------------------
-def _first_title_id(staged: DataFrame) -> str | None:
-    row = staged.select("manga_id").orderBy("manga_id").first()
-    return None if row is None else row[0]
-
-
 def run_list_manga(spark: SparkSession, source_dir: str, status=DEFAULT_STATUS, tag=DEFAULT_TAG,
                    content_rating=None, limit=20, offset=0) -> DataFrame:
     return list_manga(derived.staged_manga(spark, source_dir), status, tag, content_rating, limit, offset)
@@ -119,10 +115,11 @@ def run_list_manga_total(spark: SparkSession, source_dir: str, status=DEFAULT_ST
 
 def run_get_manga(spark: SparkSession, source_dir: str, manga_id: str | None = None) -> DataFrame:
     """Detail lookup; without an id, looks up the title whose id sorts first."""
-    staged = derived.staged_manga(spark, source_dir)
     if manga_id is None:
-        manga_id = _first_title_id(staged) or ""
-    return get_manga(staged, manga_id)
+        pages = read_input(spark, source_dir, "title_pages")
+        manga_id = raw.title_occurrences(pages).agg(F.min("manga_id")).first()[0] or ""
+    latest = derived.raw_titles(spark, source_dir, manga_id)
+    return get_manga(staging.stage_manga(latest, derived.DEFAULT_NOW), manga_id)
 
 
 def _busiest_title(chapters: DataFrame) -> str:

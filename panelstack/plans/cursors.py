@@ -72,27 +72,59 @@ def resolve_since(
 
 
 class CursorStore:
-    """The cursor table of one warehouse, starting from ``seed`` (the landed cursors).
+    """The cursors of one warehouse, starting from ``seed`` (the landed cursors).
 
-    The table is written only when a cursor is saved; until then reads see the seed.
+    Every cursor has a small table of its own, so jobs may save different
+    cursors at the same time. Until a cursor is saved, reads see the seed.
     """
 
-    TABLE = "cursors"
+    PREFIX = "cursor="
 
     def __init__(self, warehouse: Warehouse, seed: DataFrame | None = None):
         self.warehouse = warehouse
         self.seed = seed if seed is not None else warehouse.spark.createDataFrame([], schemas.CURSORS)
 
+    def _table_name(self, name: str) -> str:
+        return self.PREFIX + name.encode("utf-8").hex()
+
     def table(self) -> DataFrame:
-        written = self.warehouse.read(self.TABLE, schemas.CURSORS)
-        return written if written is not None else self.seed.select(*schemas.CURSORS.fieldNames())
+        """All cursors: the saved ones, and the seed's others."""
+        rows = self.seed.select(*schemas.CURSORS.fieldNames())
+        for table in self.warehouse.names(self.PREFIX):
+            saved = self.warehouse.read(table, schemas.CURSORS)
+            if saved is not None:
+                rows = upsert(rows, saved, ["pipeline_name"])
+        return rows
 
     def get(self, name: str) -> dt.datetime | None:
-        row = lookup_cursor(self.warehouse.spark, self.table(), name).first()
+        saved = self.warehouse.read(self._table_name(name), schemas.CURSORS)
+        row = lookup_cursor(self.warehouse.spark, self.seed if saved is None else saved, name).first()
         return None if row is None else row["last_pulled_at"]
 
     def save(self, name: str, ts: dt.datetime, now: dt.datetime) -> DataFrame:
-        return self.warehouse.replace(self.TABLE, save_cursor(self.table(), name, ts, now))
+        """Save one cursor and return all of them."""
+        row = self.warehouse.spark.createDataFrame([(name, ts, now)], schemas.CURSORS)
+        self.warehouse.replace(self._table_name(name), row.coalesce(1))
+        return self.table()
+
+
+class PendingCursors:
+    """Cursor saves of a job with several steps, held back until all steps have succeeded."""
+
+    def __init__(self, store: CursorStore):
+        self.store = store
+        self.saves: list[tuple[str, dt.datetime, dt.datetime]] = []
+
+    def get(self, name: str) -> dt.datetime | None:
+        return self.store.get(name)
+
+    def save(self, name: str, ts: dt.datetime, now: dt.datetime) -> None:
+        self.saves.append((name, ts, now))
+
+    def commit(self) -> None:
+        for save in self.saves:
+            self.store.save(*save)
+        self.saves = []
 
 
 # -- runs over a folder of landed inputs -------------------------------------------

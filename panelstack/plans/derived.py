@@ -1,8 +1,7 @@
 """Tables derived from the landed inputs in one plan, without writing anything.
 
 Read-only reports use these: the latest raw rows and their staged form are
-computed inside the query's own plan, so Catalyst prunes the payload columns a
-report does not need and the whole chain runs as one job.
+computed inside the query's own plan, and the whole chain runs as one job.
 """
 
 from __future__ import annotations
@@ -10,16 +9,22 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from panelstack.operators.dedup import keep_last
 from panelstack.plans import raw, staging
 from panelstack.sources.tables import read_input
 
 DEFAULT_NOW = dt.datetime(2026, 12, 31, tzinfo=dt.timezone.utc)
 
 
-def raw_titles(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Latest occurrence of each title record: (manga_id, pulled_at, payload, coordinates)."""
-    return raw.latest_titles(read_input(spark, source_dir, "title_pages"))
+def raw_titles(spark: SparkSession, source_dir: str, manga_id: str | None = None) -> DataFrame:
+    """Latest occurrence of each title record, or of one: (manga_id, pulled_at, payload, coordinates)."""
+    occurrences = raw.title_occurrences(read_input(spark, source_dir, "title_pages"))
+    if manga_id is not None:
+        # Before the latest row is kept, so that other titles are never shuffled.
+        occurrences = occurrences.filter(F.col("manga_id") == F.lit(manga_id))
+    return keep_last(occurrences, ["manga_id"], raw.TITLE_ORDER)
 
 
 def raw_chapters(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from panelstack import schemas
 from panelstack.plans import raw, staging
 from panelstack.operators.merge import assert_same_schema, upsert
-from panelstack.plans.cursors import CursorStore
+from panelstack.plans.cursors import CursorStore, PendingCursors
 from panelstack.plans.derived import DEFAULT_NOW
 from panelstack.session import run_folder
 from panelstack.sources.tables import read_input
@@ -37,7 +37,8 @@ def merge_into_staged(warehouse: Warehouse, name: str, target: DataFrame | None,
     Only the key buckets holding fresh rows are rewritten.
     """
     if target is not None:
-        assert_same_schema(target.schema, fresh.schema)
+        # The schema in the stored files, not the one they were just read with.
+        assert_same_schema(warehouse.read(name).schema, fresh.schema)
     return warehouse.merge_keyed(name, fresh, keys, lambda current, batch: upsert(current, batch, keys), schema)
 
 
@@ -66,10 +67,14 @@ def stage_chapters_incremental(warehouse: Warehouse, raw_chapters: DataFrame, no
     return written
 
 
-def stage_statistics_incremental(warehouse: Warehouse, raw_statistics: DataFrame) -> DataFrame:
+def stage_statistics_incremental(warehouse: Warehouse, raw_statistics: DataFrame,
+                                 exported: Observation | None = None) -> DataFrame:
+    """Merge newer raw statistics into the typed table; ``exported`` observes the number of merged ``rows``."""
     target = warehouse.read("stg_manga_statistics", schemas.STAGED_STATISTICS)
     mark = None if target is None else staging.high_water(target, "pulled_at")
     fresh = staging.stage_statistics(staging.delta(raw_statistics, mark))
+    if exported is not None:
+        fresh = fresh.observe(exported, F.count(F.lit(1)).alias("rows"))
     return merge_into_staged(warehouse, "stg_manga_statistics", target, fresh, ["manga_id"],
                              schemas.STAGED_STATISTICS)
 
@@ -119,6 +124,7 @@ def run_backfill_replace(spark: SparkSession, source_dir: str, cut: dt.datetime
                          execution_type: str = "backfill", now: dt.datetime = DEFAULT_NOW,
                          root: str | None = None) -> DataFrame:
     """Load every pull, then re-load the pulls up to ``cut`` with ``execution_type``."""
+    guard_input(spark, source_dir, "chapter_pulls")
     warehouse, cursors = _open(spark, source_dir, "backfill", root)
     pulls = read_input(spark, source_dir, "chapter_pulls")
     raw.load_chapters(warehouse, pulls, cursors, now)
@@ -150,10 +156,11 @@ def refresh_statistics(warehouse: Warehouse, responses: DataFrame, run_at: dt.da
     if known_titles is not None:
         plan_statistics_requests(warehouse, known_titles)
     written_raw = raw.load_statistics(warehouse, responses, run_at)
-    typed = stage_statistics_incremental(warehouse, written_raw)
+    exported = Observation("exported_statistics")
+    typed = stage_statistics_incremental(warehouse, written_raw, exported)
     raw.record_report(
         warehouse, "refresh_statistics", run_at,
-        {"rows_exported": typed.count(), "run_ms": int((time.monotonic() - started) * 1000)},
+        {"rows_exported": exported.get.get("rows", 0), "run_ms": int((time.monotonic() - started) * 1000)},
     )
     return typed
 
@@ -188,6 +195,7 @@ def run_delta_rows(spark: SparkSession, source_dir: str, mark: dt.datetime | Non
 def run_incremental_stage_chapters(spark: SparkSession, source_dir: str, cut: dt.datetime = DEFAULT_CUT,
                                    now: dt.datetime = DEFAULT_NOW, root: str | None = None) -> DataFrame:
     """Stage the pulls up to ``cut`` in full, then merge the rest incrementally."""
+    guard_input(spark, source_dir, "chapter_pulls")
     warehouse, cursors = _open(spark, source_dir, "incremental_chapters", root)
     pulls = read_input(spark, source_dir, "chapter_pulls")
     first = raw.load_chapters(warehouse, pulls.filter(F.col("pulled_at") <= F.lit(cut).cast("timestamp")),
@@ -224,14 +232,16 @@ def refresh_chapters(warehouse: Warehouse, cursors: CursorStore, pulls: DataFram
     """Land chapter pulls, merge them into staged chapters, then write chapter digests.
 
     The staged chapters of this run carry ``ingested_at = now``; the digest
-    step announces those newer than its cursor and moves the cursor to ``now``
-    only after the outbox is written.
+    step announces those newer than its cursor. All cursors move at the end,
+    after the outbox is written.
     """
     from panelstack.plans.digests import publish_chapter_digests
 
-    written_raw = raw.load_chapters(warehouse, pulls, cursors, now)
+    pending = PendingCursors(cursors)
+    written_raw = raw.load_chapters(warehouse, pulls, pending, now)
     staged = stage_chapters_incremental(warehouse, written_raw, now)
-    publish_chapter_digests(warehouse, cursors, staged, follows, staged_titles, now, **digest_args)
+    publish_chapter_digests(warehouse, pending, staged, follows, staged_titles, now, **digest_args)
+    pending.commit()
     return staged
 
 
@@ -240,6 +250,7 @@ def run_refresh_chapters(spark: SparkSession, source_dir: str, now: dt.datetime
     from panelstack.plans.derived import staged_manga
     from panelstack.plans.follows import follows_from
 
+    guard_input(spark, source_dir, "chapter_pulls")
     warehouse, cursors = _open(spark, source_dir, "refresh_chapters", root)
     return refresh_chapters(
         warehouse, cursors, read_input(spark, source_dir, "chapter_pulls"),
@@ -252,14 +263,17 @@ def refresh_manga(warehouse: Warehouse, cursors: CursorStore, pages: DataFrame,
     """Land listing pages, merge them into staged titles, then write title alerts."""
     from panelstack.plans.digests import publish_manga_alerts
 
-    written_raw = raw.load_titles(warehouse, pages, cursors, now)
+    pending = PendingCursors(cursors)
+    written_raw = raw.load_titles(warehouse, pages, pending, now)
     staged = stage_titles_incremental(warehouse, written_raw, now)
-    publish_manga_alerts(warehouse, cursors, staged, now, **alert_args)
+    publish_manga_alerts(warehouse, pending, staged, now, **alert_args)
+    pending.commit()
     return staged
 
 
 def run_refresh_manga(spark: SparkSession, source_dir: str, now: dt.datetime = DEFAULT_NOW,
                       root: str | None = None) -> DataFrame:
+    guard_input(spark, source_dir, "title_pages")
     warehouse, cursors = _open(spark, source_dir, "refresh_manga", root)
     return refresh_manga(warehouse, cursors, read_input(spark, source_dir, "title_pages"), now)
 

@@ -28,11 +28,14 @@ def work_root(spark: SparkSession) -> str:
 
     On a cluster this setting names storage every executor can reach. Only
     when it is unset (a local session, a test) is a fresh local folder made
-    and registered, so checkpoints and written tables have a home.
+    and registered, so checkpoints and written tables have a home. On a cluster
+    an unset folder is an error.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
+    if not root and not spark.sparkContext.master.split("[")[0] == "local":
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     if not root:
         root = tempfile.mkdtemp(prefix="panelstack-")
         spark.sparkContext.setCheckpointDir(root)

@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 
 from panelstack.sources.tables import read_input
 
-# Layout of a kept line; the groups are time, pid, user, db, app, client, level, message.
+# Layout of a kept line, whose message may hold any character; the groups are time, pid, user, db, app, client, level, message.
 LINE_PATTERN = (
-    r"^(\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}) UTC \[(\d+)\] "
+    r"(?s)^(\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}) UTC \[(\d+)\] "
     r"user=(\S*) db=(\S*) app=(\S*) client=(\S*) ([A-Z]+):  (.*)$"
 )
 DURATION_PATTERN = r"duration: ([0-9]+(?:\.[0-9]+)?) ms"

@@ -149,6 +149,10 @@ class Warehouse:
             return []
         return [st.getPath().getName() for st in fs.listStatus(hpath)]
 
+    def names(self, prefix: str) -> list[str]:
+        """Names of the tables that begin with ``prefix``, sorted."""
+        return sorted(name for name in self._list_names(self.root) if name.startswith(prefix))
+
     def _commits(self, name: str) -> dict[int, str]:
         """Committed writes of a keyed table: version number to kind ('merge' or 'full')."""
         found = {}

@@ -229,7 +229,7 @@ def test_first_digest_run_only_sets_the_cursor(spark, scratch_dir):
     followed = spark.createDataFrame([("m", "M", T0, None, None)], schemas.FOLLOWS)
     assert digests.publish_chapter_digests(warehouse, store, table, followed, None, NOW) is None
     assert store.get(digests.CHAPTER_CURSOR).replace(tzinfo=UTC) == NOW
-    assert not warehouse.exists("outbox")
+    assert digests.read_outbox(warehouse).isEmpty()
 
 
 def test_alert_text(spark):

@@ -7,7 +7,7 @@ import tempfile
 from compare import spark_rows
 from pyspark.sql import functions as F
 
-from panelstack.plans import raw, refresh, staging
+from panelstack.plans import digests, raw, refresh, staging
 from panelstack.plans.cursors import CursorStore
 from panelstack.sources.tables import read_input
 from panelstack.warehouse import Warehouse
@@ -60,5 +60,5 @@ def test_refresh_twice_with_same_time_gives_same_table(spark, data_root):
     first_rows = spark_rows(first)
     second = refresh.run_refresh_chapters(spark, source, NOW, root=root)
     assert spark_rows(second) == first_rows
-    outbox = Warehouse(spark, root).read("outbox")
+    outbox = digests.read_outbox(Warehouse(spark, root))
     assert outbox.count() == outbox.select("feed", "manga_id", "run_at").distinct().count()
