@@ -72,15 +72,36 @@ def latest_titles(pages: DataFrame) -> DataFrame:
     return keep_last(title_occurrences(pages), ["manga_id"], TITLE_ORDER)
 
 
-def load_titles(warehouse: Warehouse, pages: DataFrame, cursors: CursorStore, run_at: dt.datetime) -> DataFrame:
-    """Quarantine bad pages, upsert the raw title table, report, then move ``load_manga``."""
+def check_execution_type(execution_type: str, batch: DataFrame) -> None:
+    """Refuse unknown execution types, and a backfill that would empty its table."""
+    if execution_type not in EXECUTION_TYPES:
+        raise LoadRejected(f"unknown execution type {execution_type!r}")
+    if execution_type == "backfill" and batch.isEmpty():
+        raise LoadRejected("the backfill batch is empty; the raw table is left as it was")
+
+
+def load_titles(
+    warehouse: Warehouse,
+    pages: DataFrame,
+    cursors: CursorStore,
+    run_at: dt.datetime,
+    execution_type: str = "incremental",
+) -> DataFrame:
+    """Quarantine bad pages, write the raw title table, report, then move ``load_manga``.
+
+    Execution types are those of ``load_chapters``.
+    """
+    check_execution_type(execution_type, title_occurrences(pages))
     quarantine(warehouse, "quarantine_title_pages", rejected_pages(pages), PAGE_KEYS)
     obs = Observation("title_load")
     occurrences = title_occurrences(pages).observe(
         obs, F.count(F.lit(1)).alias("received"), F.max("pulled_at").alias("high_water")
     )
     batch = keep_last(occurrences, ["manga_id"], TITLE_ORDER)
-    written = merge_titles(warehouse, batch)
+    if execution_type == "backfill":
+        written = warehouse.replace_keyed("raw_titles", batch, ["manga_id"], schemas.RAW_TITLES)
+    else:
+        written = merge_titles(warehouse, batch)
     metrics = obs.get
     record_report(warehouse, "load_manga", run_at, {"received": metrics.get("received", 0)})
     if metrics.get("high_water") is not None:
@@ -125,10 +146,7 @@ def load_chapters(
     newer one); ``backfill`` replaces the whole table with the batch and
     refuses an empty batch, leaving the table untouched.
     """
-    if execution_type not in EXECUTION_TYPES:
-        raise LoadRejected(f"unknown execution type {execution_type!r}")
-    if execution_type == "backfill" and pulls.isEmpty():
-        raise LoadRejected("backfill batch is empty; the raw chapter table is left as it was")
+    check_execution_type(execution_type, pulls)
     obs = Observation("chapter_load")
     observed = pulls.observe(
         obs,

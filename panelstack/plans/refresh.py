@@ -132,6 +132,35 @@ def run_backfill_replace(spark: SparkSession, source_dir: str, cut: dt.datetime
     return raw.load_chapters(warehouse, batch, cursors, now, execution_type=execution_type)
 
 
+def backfill_titles(warehouse: Warehouse, cursors: CursorStore, pages: DataFrame, now: dt.datetime,
+                    execution_type: str = "backfill") -> DataFrame:
+    """Replace the raw title table with these pages' records and rebuild the staged titles from it.
+
+    Other execution types upsert instead. The cursor moves last.
+    """
+    pending = PendingCursors(cursors)
+    written = raw.load_titles(warehouse, pages, pending, now, execution_type)
+    if execution_type == "backfill":
+        staged = warehouse.replace_keyed("stg_manga", staging.stage_manga(written, now), ["source", "manga_id"],
+                                         schemas.STAGED_MANGA)
+    else:
+        staged = stage_titles_incremental(warehouse, written, now)
+    pending.commit()
+    return staged
+
+
+def run_backfill_titles(spark: SparkSession, source_dir: str, cut: dt.datetime = DEFAULT_CUT,
+                        execution_type: str = "backfill", now: dt.datetime = DEFAULT_NOW,
+                        root: str | None = None) -> DataFrame:
+    """Load every listing page, then backfill from the pages fetched up to ``cut``."""
+    guard_input(spark, source_dir, "title_pages")
+    warehouse, cursors = _open(spark, source_dir, "backfill_titles", root)
+    pages = read_input(spark, source_dir, "title_pages")
+    raw.load_titles(warehouse, pages, cursors, now)
+    batch = pages.filter(F.col("pulled_at") <= F.lit(cut).cast("timestamp"))
+    return backfill_titles(warehouse, cursors, batch, now, execution_type)
+
+
 def run_unpack_statistics(spark: SparkSession, source_dir: str, now: dt.datetime = DEFAULT_NOW,
                           root: str | None = None) -> DataFrame:
     warehouse = Warehouse(spark, root or run_folder(spark, "unpack_statistics"))

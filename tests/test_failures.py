@@ -10,9 +10,10 @@ from panelstack import schemas
 from panelstack.operators.merge import SchemaDriftError
 from panelstack.operators.percentiles import exact_percentiles
 from panelstack.operators.ranking import with_position
-from panelstack.plans import digests, raw, refresh
+from panelstack.plans import digests, raw, refresh, staging
 from panelstack.plans.cursors import CursorStore
 from panelstack.sources.server_log import parse_server_log
+from panelstack.sources.tables import read_input
 from panelstack.warehouse import Warehouse
 
 T0 = dt.datetime(2026, 12, 1, tzinfo=dt.timezone.utc)
@@ -99,3 +100,19 @@ def test_log_messages_may_hold_any_character(spark, character):
     line = f"2026-12-01 00:00:00 UTC [7] user=u db=d app=a client=c LOG:  duration: 5.0 ms  statement: select{character}1"
     found = parse_server_log(spark.createDataFrame([(line,)], "line string")).first()
     assert found.statement == f"select{character}1"
+
+
+def test_title_backfill_replaces_both_tables(spark, data_root, scratch_dir):
+    source = f"{data_root}/odd"
+    pages = read_input(spark, source, "title_pages")
+    staged = refresh.run_backfill_titles(spark, source, now=NOW, root=scratch_dir)
+    kept = raw.latest_titles(pages.where(F.col("pulled_at") <= F.lit(refresh.DEFAULT_CUT)))
+    expected = staging.stage_manga(kept, NOW)
+    plain = [name for name in staged.columns if name != "alt_titles"]
+    assert staged.select(*plain).exceptAll(expected.select(*plain)).isEmpty() and staged.count() == expected.count()
+    warehouse, cursors = Warehouse(spark, scratch_dir), CursorStore(Warehouse(spark, scratch_dir))
+    with pytest.raises(raw.LoadRejected):
+        refresh.backfill_titles(warehouse, cursors, pages.limit(0), NOW)
+    with pytest.raises(raw.LoadRejected):
+        refresh.backfill_titles(warehouse, cursors, pages, NOW, "nightly")
+    assert warehouse.read("stg_manga").count() == expected.count()
