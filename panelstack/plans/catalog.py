@@ -105,12 +105,14 @@ def recent_chapters_total(staged_chapters: DataFrame) -> DataFrame:
 # -- runs over a folder of landed inputs -------------------------------------------
 def run_list_manga(spark: SparkSession, source_dir: str, status=DEFAULT_STATUS, tag=DEFAULT_TAG,
                    content_rating=None, limit=20, offset=0) -> DataFrame:
-    return list_manga(derived.staged_manga(spark, source_dir), status, tag, content_rating, limit, offset)
+    titles = derived.title_fields(spark, source_dir, schemas.MANGA_SUMMARY[1:])
+    return list_manga(titles, status, tag, content_rating, limit, offset)
 
 
 def run_list_manga_total(spark: SparkSession, source_dir: str, status=DEFAULT_STATUS, tag=DEFAULT_TAG,
                          content_rating=None) -> DataFrame:
-    return list_manga_total(derived.staged_manga(spark, source_dir), status, tag, content_rating)
+    titles = derived.title_fields(spark, source_dir, ["status", "content_rating", "tags"])
+    return list_manga_total(titles, status, tag, content_rating)
 
 
 def run_get_manga(spark: SparkSession, source_dir: str, manga_id: str | None = None) -> DataFrame:
@@ -131,22 +133,22 @@ def _busiest_title(chapters: DataFrame) -> str:
 def run_manga_chapters(spark: SparkSession, source_dir: str, manga_id: str | None = None,
                        limit=20, offset=0) -> DataFrame:
     """A title's chapter page; without an id, the title with the most chapters."""
-    chapters = derived.staged_chapters(spark, source_dir)
+    chapters = derived.chapter_fields(spark, source_dir, schemas.CHAPTER_VIEW[1:])
     if manga_id is None:
-        manga_id = _busiest_title(chapters)
+        manga_id = _busiest_title(derived.chapter_fields(spark, source_dir, ["manga_id"]))
     return manga_chapters(chapters, manga_id, limit, offset)
 
 
 def run_manga_chapters_total(spark: SparkSession, source_dir: str, manga_id: str | None = None) -> DataFrame:
-    chapters = derived.staged_chapters(spark, source_dir)
+    chapters = derived.chapter_fields(spark, source_dir, ["manga_id"])
     if manga_id is None:
         manga_id = _busiest_title(chapters)
     return manga_chapters_total(chapters, manga_id)
 
 
 def run_recent_chapters(spark: SparkSession, source_dir: str, limit=20, offset=0) -> DataFrame:
-    return recent_chapters(derived.staged_chapters(spark, source_dir), limit, offset)
+    return recent_chapters(derived.chapter_fields(spark, source_dir, schemas.CHAPTER_VIEW[1:]), limit, offset)
 
 
 def run_recent_chapters_total(spark: SparkSession, source_dir: str) -> DataFrame:
-    return recent_chapters_total(derived.staged_chapters(spark, source_dir))
+    return recent_chapters_total(derived.chapter_fields(spark, source_dir, ["is_unavailable"]))

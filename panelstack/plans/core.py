@@ -2,9 +2,7 @@
 
 Two left joins on ``manga_id``. The statistics table has one row per title
 and the follows table one row per followed title, so neither join multiplies
-rows. The follows side is small (one reader) but grows with the catalogue, so
-it is broadcast only when its measured size is under the session's broadcast
-threshold; otherwise the join shuffles like the statistics side.
+rows. Spark broadcasts the follows side while it is small.
 """
 
 from __future__ import annotations
@@ -12,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelstack.operators.sizing import broadcast_if_small
 from panelstack.plans import derived
 from panelstack.plans.follows import follows_from
 from panelstack.session import run_folder
@@ -43,7 +40,7 @@ def build_core_manga(staged: DataFrame, statistics: DataFrame, follows: DataFram
     joined = (
         staged.drop("alt_titles")
         .join(stats, "manga_id", "left")
-        .join(broadcast_if_small(mine), "manga_id", "left")
+        .join(mine, "manga_id", "left")
     )
     return joined.withColumn("is_followed", F.coalesce("_followed", F.lit(False))).select(*CORE_COLUMNS)
 

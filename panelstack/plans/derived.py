@@ -7,6 +7,7 @@ computed inside the query's own plan, and the whole chain runs as one job.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -46,5 +47,25 @@ def staged_chapters(spark: SparkSession, source_dir: str, now: dt.datetime = DEF
     return staging.stage_chapters(raw_chapters(spark, source_dir), now)
 
 
+def title_fields(spark: SparkSession, source_dir: str, columns: Sequence[str]) -> DataFrame:
+    """``manga_id`` and some other columns of the staged titles.
+
+    Every landed copy is parsed before the latest is kept, so only these
+    columns are shuffled, never whole payloads.
+    """
+    occurrences = raw.title_occurrences(read_input(spark, source_dir, "title_pages"))
+    staged = staging.stage_manga(occurrences, DEFAULT_NOW, carry=raw.TITLE_ORDER)
+    latest = keep_last(staged.select("manga_id", *columns, *raw.TITLE_ORDER), ["manga_id"], raw.TITLE_ORDER)
+    return latest.select("manga_id", *columns)
+
+
+def chapter_fields(spark: SparkSession, source_dir: str, columns: Sequence[str]) -> DataFrame:
+    """``chapter_id`` and some other columns of the staged chapters, parsed before the latest pull is kept."""
+    pulls = read_input(spark, source_dir, "chapter_pulls")
+    staged = staging.stage_chapters(pulls, DEFAULT_NOW, carry=["pulled_at"])
+    latest = keep_last(staged.select("chapter_id", *columns, "pulled_at"), ["chapter_id"], ["pulled_at"])
+    return latest.select("chapter_id", *columns)
+
+
 def staged_statistics(spark: SparkSession, source_dir: str) -> DataFrame:
     return staging.stage_statistics(raw.latest_statistics(read_input(spark, source_dir, "stat_responses")))

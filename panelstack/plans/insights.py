@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelstack.operators.paging import available
-from panelstack.operators.sizing import broadcast_if_small
 from panelstack.plans import derived
 from panelstack.plans.follows import follows_from
 
@@ -48,7 +47,7 @@ def reading_list(follows: DataFrame, staged_chapters: DataFrame, staged_titles:
     The latest chapter is the one published last (ties: the greatest id);
     chapters without a publication time count as available but not as latest.
     """
-    mine = broadcast_if_small(follows.select("manga_id", "title"))
+    mine = follows.select("manga_id", "title")
     chapters = staged_chapters.filter(available()).select("manga_id", "chapter_id", "chapter_number", "published_at")
     per_title = chapters.groupBy("manga_id").agg(
         F.count(F.lit(1)).cast("bigint").alias("available_chapters"),
@@ -69,14 +68,16 @@ def reading_list(follows: DataFrame, staged_chapters: DataFrame, staged_titles:
 
 # -- runs over a folder of landed inputs -------------------------------------------
 def run_tag_counts(spark: SparkSession, source_dir: str) -> DataFrame:
-    return tag_counts(derived.staged_manga(spark, source_dir))
+    return tag_counts(derived.title_fields(spark, source_dir, ["tags"]))
 
 
 def run_group_activity(spark: SparkSession, source_dir: str, now: dt.datetime = derived.DEFAULT_NOW,
                        days: int = 30) -> DataFrame:
-    return group_activity(derived.staged_chapters(spark, source_dir), now, days)
+    chapters = derived.chapter_fields(spark, source_dir, ["manga_id", "published_at", "scanlation_group"])
+    return group_activity(chapters, now, days)
 
 
 def run_reading_list(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reading_list(follows_from(spark, source_dir), derived.staged_chapters(spark, source_dir),
-                        derived.staged_manga(spark, source_dir))
+    chapters = derived.chapter_fields(spark, source_dir, ["manga_id", "chapter_number", "published_at", "is_unavailable"])
+    titles = derived.title_fields(spark, source_dir, ["status"])
+    return reading_list(follows_from(spark, source_dir), chapters, titles)

@@ -16,12 +16,10 @@ from pyspark.sql import functions as F
 
 from panelstack import schemas
 from panelstack.operators.merge import conform, schema_differences
-from panelstack.operators.sizing import broadcast_if_small
 from panelstack.plans import derived, raw
 from panelstack.plans.core import build_core_manga
 from panelstack.plans.follows import follows_from
 from panelstack.session import cut_lineage
-from panelstack.sources.pages import unpack_follows
 from panelstack.sources.tables import read_input, read_input_raw
 
 REPORT_COLUMNS = ["table_name", "column_name", "rule", "severity", "failures", "status"]
@@ -137,7 +135,7 @@ def enforce(report: DataFrame) -> DataFrame:
     """Raise when any error-severity check failed; warnings pass."""
     failed = report.filter(F.col("status") == "fail").select("table_name", "column_name", "rule").collect()
     if failed:
-        names = ", ".join(f"{r['table_name']}.{r['column_name']} {r['rule']}" for r in failed[:20])
+        names = ", ".join(f"{r['table_name']}.{r['column_name']} {r['rule']}" for r in failed)
         raise QualityError(f"{len(failed)} error checks failed: {names}")
     return report
 
@@ -169,8 +167,10 @@ def quality_tables(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]
     }
 
 
-def run_quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
-    return run_checks(quality_tables(spark, source_dir))
+def run_quality_report(spark: SparkSession, source_dir: str, enforced: bool = False) -> DataFrame:
+    """The quality report; ``enforced`` makes a failed error check stop the run."""
+    report = run_checks(quality_tables(spark, source_dir))
+    return enforce(cut_lineage(report)) if enforced else report
 
 
 # -- integrity reports ------------------------------------------------------------------
@@ -195,7 +195,7 @@ def run_duplicate_keys(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def orphan_chapters(staged_chapters: DataFrame, staged_titles: DataFrame) -> DataFrame:
     """Staged chapters without a parent id, or whose parent is not a staged title."""
-    known = broadcast_if_small(staged_titles.select(F.col("manga_id").alias("_known")).distinct())
+    known = staged_titles.select(F.col("manga_id").alias("_known")).distinct()
     joined = staged_chapters.select("chapter_id", "manga_id").join(
         known, F.col("manga_id") == F.col("_known"), "left_anti"
     )
@@ -204,7 +204,7 @@ def orphan_chapters(staged_chapters: DataFrame, staged_titles: DataFrame) -> Dat
 
 
 def run_orphan_chapters(spark: SparkSession, source_dir: str) -> DataFrame:
-    return orphan_chapters(derived.staged_chapters(spark, source_dir), derived.staged_manga(spark, source_dir))
+    return orphan_chapters(derived.chapter_fields(spark, source_dir, ["manga_id"]), derived.title_fields(spark, source_dir, []))
 
 
 # Columns each raw load needs, in the order they are reported, and whether it needs a row.
@@ -268,12 +268,9 @@ def schema_drift(batches: dict[str, DataFrame], expected: dict[str, object]) ->
 
 
 def run_schema_drift_check(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Compare freshly staged batches of titles and chapters with the staged tables' schemas."""
-    return schema_drift(
-        {"stg_manga": derived.staged_manga(spark, source_dir),
-         "stg_chapters": derived.staged_chapters(spark, source_dir)},
-        {"stg_manga": schemas.STAGED_MANGA, "stg_chapters": schemas.STAGED_CHAPTERS},
-    )
+    """Compare freshly staged chapters with the chapter table as its files store it."""
+    stored = read_input_raw(spark, source_dir, "stored_chapters").schema
+    return schema_drift({"stored_chapters": derived.staged_chapters(spark, source_dir)}, {"stored_chapters": stored})
 
 
 # Descriptions attached to the follows table's columns when older rows are upgraded.
@@ -288,10 +285,9 @@ FOLLOW_COMMENTS = {
 
 def run_conform_schema(spark: SparkSession, source_dir: str,
                        now: dt.datetime = derived.DEFAULT_NOW) -> DataFrame:
-    """Follows rows as written before ratings existed (id and title only), upgraded to the
-    current schema: ``followed_at`` defaults to the upgrade time, ratings are NULL."""
-    listed = unpack_follows(read_input(spark, source_dir, "follow_pages")).filter(F.col("manga_id").isNotNull())
-    older = listed.groupBy("manga_id").agg(
-        F.max_by("title", F.struct("synced_at", "page_offset", "position")).alias("title")
-    )
+    """The follows stored before ratings existed, upgraded to the current schema.
+
+    A missing ``followed_at`` becomes the upgrade time; ratings are NULL.
+    """
+    older = read_input_raw(spark, source_dir, "stored_follows")
     return conform(older, schemas.FOLLOWS, {"followed_at": F.lit(now).cast("timestamp")}, FOLLOW_COMMENTS)

@@ -9,6 +9,7 @@ the staged table's high-water mark (:func:`delta`) and merge them by key.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,15 +27,16 @@ def stage_manga(
     source_name: str = DEFAULT_SOURCE,
     cover_base: str = DEFAULT_COVER_BASE,
     ingested_at: Column | None = None,
+    carry: Sequence[str] = (),
 ) -> DataFrame:
     """The 17-column staged title table from raw title rows (one per record).
 
     ``ingested_at`` is ``now`` unless an expression over the raw row (such as
-    its ``pulled_at``) is given.
+    its ``pulled_at``) is given. Columns of the raw row named in ``carry`` follow.
     """
     rec = F.from_json("payload", schemas.MANGA_RECORD)
     loaded = F.lit(now).cast("timestamp") if ingested_at is None else ingested_at.cast("timestamp")
-    parsed = raw_titles.select(rec.alias("r"), loaded.alias("_ingested_at"))
+    parsed = raw_titles.select(rec.alias("r"), loaded.alias("_ingested_at"), *carry)
     a = F.col("r.attributes")
     rels = F.col("r.relationships")
     mid = F.col("r.id")
@@ -56,14 +58,16 @@ def stage_manga(
         P.to_instant(a["createdAt"]).alias("created_at_source"),
         P.to_instant(a["updatedAt"]).alias("updated_at_source"),
         F.col("_ingested_at").alias("ingested_at"),
+        *carry,
     )
 
 
-def stage_chapters(raw_chapters: DataFrame, now: dt.datetime, ingested_at: Column | None = None) -> DataFrame:
-    """The 15-column staged chapter table from raw chapter rows (one per chapter)."""
+def stage_chapters(raw_chapters: DataFrame, now: dt.datetime, ingested_at: Column | None = None,
+                   carry: Sequence[str] = ()) -> DataFrame:
+    """The 15-column staged chapter table from raw chapter rows (one per chapter), then the ``carry`` columns."""
     rec = F.from_json("payload", schemas.CHAPTER_RECORD)
     loaded = F.lit(now).cast("timestamp") if ingested_at is None else ingested_at.cast("timestamp")
-    parsed = raw_chapters.select(rec.alias("r"), loaded.alias("_ingested_at"))
+    parsed = raw_chapters.select(rec.alias("r"), loaded.alias("_ingested_at"), *carry)
     a = F.col("r.attributes")
     rels = F.col("r.relationships")
     return parsed.select(
@@ -82,6 +86,7 @@ def stage_chapters(raw_chapters: DataFrame, now: dt.datetime, ingested_at: Colum
         P.to_instant(a["updatedAt"]).alias("updated_at_source"),
         P.blank_to_null(a["externalUrl"]).alias("external_url"),
         F.col("_ingested_at").alias("ingested_at"),
+        *carry,
     )
 
 

@@ -159,29 +159,6 @@ def run_window_records(spark: SparkSession, source_dir: str,
     return window_records(chapter_created(spark, source_dir), window_start, window_end, language, max_records)
 
 
-def run_read_windows(spark: SparkSession, source_dir: str, pipeline_name: str = "load_manga",
-                     end: dt.datetime = DEFAULT_END, days: int = 60, page_size: int = 100) -> DataFrame:
-    """The title listing pages from the load's cursor onwards, replayed from the landed titles.
-
-    Windows are ``days`` long from the cursor's time (or the catalogue start)
-    up to ``end``; the source is the latest landed copy of every title.
-    """
-    from panelstack.plans.cursors import resolve_since
-    from panelstack.plans.raw import latest_titles
-    from panelstack.sources.remote import page_landed
-
-    since = resolve_since(spark, read_input(spark, source_dir, "cursors"), pipeline_name)
-    start_us = since.select(F.unix_micros("since").alias("us")).first()["us"]
-    start = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc) + dt.timedelta(microseconds=start_us)
-    latest = latest_titles(read_input(spark, source_dir, "title_pages"))
-    records = latest.select(
-        F.col("manga_id").alias("record_id"),
-        F.get_json_object("payload", "$.attributes.createdAt").alias("created_at"),
-        F.col("payload").alias("record"),
-    )
-    return page_landed(date_windows(spark, start, end, days), records, page_size)
-
-
 def key_batches(ids: DataFrame, size: int = 100) -> DataFrame:
     """Sorted distinct ids cut into request batches of at most ``size``: (manga_id, batch_no)."""
     distinct = ids.select("manga_id").filter(F.col("manga_id").isNotNull()).distinct()

@@ -71,7 +71,14 @@ CURSORS = table(
     "pipeline_name string, last_pulled_at timestamp, updated_at timestamp"
 )
 
+# What a crawl of the title listing was answered, request by request.
+SOURCE_PAGES = table(
+    "crawl_no bigint, window_start timestamp, window_end timestamp, page_offset int, "
+    "answered_at timestamp, body string"
+)
+
 INPUTS = {
+    "source_pages": SOURCE_PAGES,
     "title_pages": TITLE_PAGES,
     "chapter_pulls": CHAPTER_PULLS,
     "stat_responses": STAT_RESPONSES,

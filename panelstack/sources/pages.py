@@ -8,6 +8,8 @@ staging can parse them with their own schema.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -48,17 +50,17 @@ def rejected_pages(pages: DataFrame) -> DataFrame:
     )
 
 
-def statistics_entries(responses: DataFrame) -> DataFrame:
+def statistics_entries(responses: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """One row per key of each body's ``statistics`` object: (manga_id, payload, pulled_at).
 
-    A body without a ``statistics`` object gives nothing.
+    A body without a ``statistics`` object gives nothing. Response columns named in ``carry`` follow.
     """
     parsed = responses.select(
-        "pulled_at", F.from_json("body", schemas.STATISTICS_BODY)["statistics"].alias("_stats")
+        "pulled_at", F.from_json("body", schemas.STATISTICS_BODY)["statistics"].alias("_stats"), *carry
     )
     return parsed.select(
-        F.explode("_stats").alias("manga_id", "payload"), "pulled_at"
-    ).select("manga_id", "payload", "pulled_at")
+        F.explode("_stats").alias("manga_id", "payload"), "pulled_at", *carry
+    )
 
 
 def failed_statistics(responses: DataFrame) -> DataFrame:

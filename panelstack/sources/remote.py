@@ -1,11 +1,11 @@
-"""Reading fetch windows from a remote paged source or its landed copy, and running SQL files.
+"""Reading fetch windows from a remote paged source or its recorded answers, and running SQL files.
 
 :func:`read_windows` is the one place where Python runs on executors: each
 task pages through its windows with a caller-supplied ``fetch_page``
 function (the HTTP client, with its own retries and pacing). Windows are
 spread over at most ``max_tasks`` tasks, which bounds how many requests run
-against the source at once. :func:`page_landed` builds the same pages from
-records already landed, entirely with joins and aggregates.
+against the source at once. :func:`read_recorded` gives the same records from
+the answers that a crawl kept, entirely with DataFrame operations.
 """
 
 from __future__ import annotations
@@ -18,9 +18,13 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelstack.operators.ranking import with_position
+from panelstack.functions.payload import to_instant
+from panelstack.operators.dedup import keep_last
+from panelstack.sources.pages import with_page_data
+from panelstack.sources.tables import read_input
 
-DAY_SECONDS = 86400
+# The source answers no request at this record offset or beyond.
+OFFSET_LIMIT = 10_000
 # fetch_page(window_start, window_end, offset, limit) -> list of records (dicts or JSON text)
 FetchPage = Callable[[dt.datetime, dt.datetime, int, int], list]
 
@@ -46,107 +50,106 @@ def _as_utc(value) -> dt.datetime:
     return ts.to_pydatetime()
 
 
-def window_pages(start: dt.datetime, end: dt.datetime, fetch_page: FetchPage, page_size: int) -> Iterator[tuple]:
-    """Records of one window in creation order, page by page.
+class WindowStuck(RuntimeError):
+    """More records share one creation time than the source serves for one start time."""
+
+
+def window_pages(start: dt.datetime, end: dt.datetime, fetch_page: FetchPage, page_size: int,
+                 offset_limit: int = OFFSET_LIMIT) -> Iterator[list[tuple]]:
+    """Records of one window in creation order, one list per page.
 
     Stops at an empty or short page, or at the first record created at or
-    after the window end. Records without a creation time are kept. An empty
-    window yields one row without a record, so it is still reported.
+    after the window end. Records without a creation time are kept. Where the
+    source's offset limit is reached, the window is split at the last creation
+    time seen and the rest is read as a window of its own, without repeats. An
+    empty window yields one row without a record, so it is still reported.
     """
-    offset = 0
+    begin, base, offset = start, 0, 0
+    last, at_last, known = None, set(), set()
     emitted = False
     while True:
-        page = fetch_page(start, end, offset, page_size) or []
+        page = fetch_page(begin, end, offset, page_size) or []
         stop = len(page) < page_size
+        rows = []
         for pos, item in enumerate(page):
             record = json.loads(item) if isinstance(item, str) else item
             created = _created(record)
-            if created is not None and _parse_instant(created) >= end:
+            instant = None if created is None else _parse_instant(created)
+            if instant is not None and instant >= end:
                 stop = True
                 break
+            if instant is not None and instant != last:
+                last, at_last = instant, set()
+            at_last.add(record.get("id"))
+            if record.get("id") not in known:
+                rows.append((base + offset, pos, record.get("id"), created, json.dumps(record, ensure_ascii=False)))
+        if rows:
             emitted = True
-            yield (offset, pos, record.get("id"), created, json.dumps(record, ensure_ascii=False))
-        if stop or not page:
+            yield rows
+        if stop:
             break
         offset += page_size
+        if offset >= offset_limit:
+            if last is None or last <= begin:
+                raise WindowStuck(f"{offset_limit} records or more from {begin} on share one creation time")
+            begin, base, offset, known = last, base + offset, 0, set(at_last)
     if not emitted:
-        yield (None, None, None, None, None)
+        yield [(None, None, None, None, None)]
 
 
 def read_windows(windows: DataFrame, fetch_page: FetchPage, page_size: int = 100,
-                 max_tasks: int = 4) -> DataFrame:
+                 max_tasks: int = 4, offset_limit: int = OFFSET_LIMIT) -> DataFrame:
     """One row per fetched record (or per empty window) for every window of ``windows``.
 
     ``windows`` has ``window_start`` and ``window_end``. ``fetch_page`` must be
-    picklable; it runs inside the tasks.
+    picklable; it runs inside the tasks, which hold one page at a time.
     """
+    columns = [part.split(" ")[0] for part in WINDOW_RECORDS.split(", ")]
 
     def fetch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            rows = []
             for start, end in zip(batch["window_start"], batch["window_end"]):
-                s, e = _as_utc(start), _as_utc(end)
-                for offset, pos, rid, created, record in window_pages(s, e, fetch_page, page_size):
-                    rows.append((start, end, offset, pos, rid, created, record))
-            yield pd.DataFrame(rows, columns=[
-                "window_start", "window_end", "page_offset", "position", "record_id", "created_at", "record",
-            ]).astype({"page_offset": "Int32", "position": "Int32"})
+                for rows in window_pages(_as_utc(start), _as_utc(end), fetch_page, page_size, offset_limit):
+                    frame = pd.DataFrame([(start, end, *row) for row in rows], columns=columns)
+                    yield frame.astype({"page_offset": "Int32", "position": "Int32"})
 
     spread = windows.select("window_start", "window_end").repartition(max_tasks)
     return spread.mapInPandas(fetch, WINDOW_RECORDS)
 
 
-def page_landed(windows: DataFrame, records: DataFrame, page_size: int = 100) -> DataFrame:
-    """The pages the source would serve for ``windows``, rebuilt from landed records.
-
-    Same rows as :func:`read_windows` (one per record, or one without a record
-    per empty window), computed with joins and aggregates instead of requests,
-    so a backfill can be replayed or a fetch checked from the landed copy.
+def read_recorded(answers: DataFrame) -> DataFrame:
+    """The records of every window of every crawl, from the source's recorded answers.
 
-    ``windows`` has ``window_start`` and ``window_end`` (half-open, not
-    overlapping). ``records`` has ``record_id``, ``created_at`` (ISO 8601 text
-    as sent) and ``record`` (JSON text), one row per record. A record lies in
-    the window holding its creation time; records without one lie in none.
-    Within a window the order is creation time, then id; a page holds
-    ``page_size`` records, so place ``p`` (0-based) is on page offset
-    ``p - p % page_size`` at position ``p % page_size``.
+    Of the answers to one request, the last one with a ``data`` array counts. A
+    page is read up to its first record created at or after the window end;
+    records without a creation time are kept, records without an id are not. A
+    record that a crawl met more than once (on two pages, or in an overfull
+    window and again in one of its halves) is given once, from the shortest
+    window and there from the first place.
     """
-    day = F.lit(DAY_SECONDS)
-    wins = windows.select("window_start", "window_end").filter(F.col("window_start") < F.col("window_end"))
-    # Range join by day buckets: each window is listed under every day it
-    # touches, each record under its own day, so the join is on equal keys and
-    # a window of any length meets only the records of its days.
-    first_day = F.floor(F.unix_seconds("window_start") / day)
-    last_day = F.floor((F.unix_seconds("window_end") - F.lit(1)) / day)
-    by_day = wins.select("window_start", "window_end",
-                         F.explode(F.sequence(first_day, last_day)).alias("_day"))
-    ts = F.col("created_at").cast("timestamp")
-    recs = records.select("record_id", "created_at", "record", ts.alias("_ts")).filter(F.col("_ts").isNotNull())
-    recs = recs.withColumn("_day", F.floor(F.unix_seconds("_ts") / day))
-    placed = recs.join(by_day, "_day").filter(
-        (F.col("_ts") >= F.col("window_start")) & (F.col("_ts") < F.col("window_end"))
-    ).drop("_day")
-    # Places within a window come from one global order (window, time, id),
-    # ranked without a single-window task, minus the window's first place:
-    # a window holding most records is still spread over many tasks.
-    ranked = with_position(placed, [F.col("window_start").asc(), F.col("_ts").asc(), F.col("record_id").asc()],
-                           "_place")
-    firsts = ranked.groupBy("window_start").agg(F.min("_place").alias("_first"))
-    local = ranked.join(firsts, "window_start").withColumn("_p", F.col("_place") - F.col("_first"))
-    size = F.lit(int(page_size))
-    pages = local.select(
-        "window_start", "window_end",
-        (F.col("_p") - F.col("_p") % size).cast("int").alias("page_offset"),
-        (F.col("_p") % size).cast("int").alias("position"),
-        "record_id", "created_at", "record",
+    request = ["crawl_no", "window_start", "window_end", "page_offset"]
+    good = with_page_data(answers).filter(F.col("_data").isNotNull())
+    pages = keep_last(good.select(*request, "answered_at", "_data"), request, ["answered_at"])
+    records = pages.select(*request, F.transform("_data", lambda text: F.struct(
+        F.get_json_object(text, "$.id").alias("record_id"),
+        to_instant(F.get_json_object(text, "$.attributes.createdAt")).alias("created_at"),
+        text.alias("record"),
+    )).alias("_records"))
+    late = F.transform("_records", lambda r: F.coalesce(r["created_at"] >= F.col("window_end"), F.lit(False)))
+    first_late = F.array_position(late, True)
+    read = F.when(first_late > 0, first_late - 1).otherwise(F.size("_records")).cast("int")
+    rows = records.select(*request, F.posexplode(F.slice("_records", F.lit(1), read)).alias("position", "_r"))
+    found = rows.select(*request, "position", "_r.*").filter(F.col("record_id").isNotNull())
+    placed = found.withColumn("_length", F.unix_micros("window_start") - F.unix_micros("window_end")).withColumn(
+        "_place", F.struct(-F.col("page_offset"), -F.col("position"))
     )
-    empty = wins.join(firsts, "window_start", "left_anti").select(
-        "window_start", "window_end",
-        F.lit(None).cast("int").alias("page_offset"), F.lit(None).cast("int").alias("position"),
-        F.lit(None).cast("string").alias("record_id"), F.lit(None).cast("string").alias("created_at"),
-        F.lit(None).cast("string").alias("record"),
-    )
-    return pages.unionByName(empty)
+    once = keep_last(placed, ["crawl_no", "record_id"], ["_length", "_place"])
+    return once.select(*request, "position", "record_id", "created_at", "record")
+
+
+def run_read_windows(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The records of all windows that the recorded crawls read."""
+    return read_recorded(read_input(spark, source_dir, "source_pages"))
 
 
 def read_sql(spark: SparkSession, text: str, views: Mapping[str, DataFrame],

@@ -33,10 +33,8 @@ _VERSION_PREFIX = "v"
 _COMMITS = "_commits"
 _BUCKETS_FILE = "_buckets"
 BUCKETS_CONF = "spark.panelstack.tableBuckets"
-# Without a configured count, a new keyed table gets about one bucket per
-# TARGET_BUCKET_BYTES of its first batch (a power of two, at most MAX_BUCKETS).
+# A table that outgrows its buckets is rewritten into more, each of about this size.
 TARGET_BUCKET_BYTES = 256 * 1024 * 1024
-MAX_BUCKETS = 8192
 
 
 def key_bucket(keys: Sequence[str], buckets: int) -> Column:
@@ -162,25 +160,30 @@ class Warehouse:
                 found[int(number)] = kind
         return found
 
-    def bucket_count(self, name: str, first_batch: DataFrame | None = None) -> int:
-        """Buckets of a keyed table, fixed when it is first written.
+    def bucket_count(self, name: str) -> int:
+        """Buckets of a keyed table.
 
-        A new table takes ``spark.panelstack.tableBuckets`` when set, else a
-        count sized from Catalyst's estimate of its first batch.
+        The latest rewrite into more buckets counts, else the number the table
+        began with: ``spark.panelstack.tableBuckets``, or one.
         """
+        splits = {number: kind for number, kind in self._commits(name).items() if "-" in kind}
+        if splits:
+            return int(splits[max(splits)].split("-")[1])
         for entry in self._list_names(f"{self.path(name)}/{_BUCKETS_FILE}"):
             if entry.isdigit():
                 return int(entry)
-        configured = self.spark.conf.get(BUCKETS_CONF, None)
-        if configured:
-            return int(configured)
-        if first_batch is None:
-            return 1
-        from panelstack.operators.sizing import estimated_bytes
-
-        size = estimated_bytes(first_batch) or 0
-        wanted = max(1, math.ceil(size / TARGET_BUCKET_BYTES))
-        return min(MAX_BUCKETS, 1 << (wanted - 1).bit_length())
+        return int(self.spark.conf.get(BUCKETS_CONF, None) or 1)
+
+    def _split_if_grown(self, name: str, keys: Sequence[str], schema: StructType) -> None:
+        """Rewrite a table into more buckets once they hold twice ``TARGET_BUCKET_BYTES`` on average."""
+        buckets = self.bucket_count(name)
+        size = 0
+        for bucket, version in self._current_buckets(name).items():
+            fs, folder = self._fs_path(f"{self.path(name)}/bucket={bucket}/version={version}")
+            size += fs.getContentSummary(folder).getLength()
+        if size > 2 * TARGET_BUCKET_BYTES * buckets:
+            more = 1 << math.ceil(math.log2(size / TARGET_BUCKET_BYTES))
+            self._write_buckets(name, self.read_keyed(name, schema), keys, f"full-{more}", more)
 
     def _bucket_folders(self, name: str) -> list[tuple[int, int]]:
         """(bucket, version) of every data folder of a keyed table, from one glob."""
@@ -196,7 +199,7 @@ class Warehouse:
         commits = self._commits(name)
         if not commits:
             return {}
-        floor = max((n for n, kind in commits.items() if kind == "full"), default=0)
+        floor = max((n for n, kind in commits.items() if kind.startswith("full")), default=0)
         current: dict[int, int] = {}
         for bucket, version in self._bucket_folders(name):
             if version in commits and version >= floor and version > current.get(bucket, -1):
@@ -231,7 +234,7 @@ class Warehouse:
 
     def _write_buckets(self, name: str, rows: DataFrame, keys: Sequence[str], kind: str,
                        buckets: int | None = None) -> None:
-        buckets = buckets or self.bucket_count(name, rows)
+        buckets = buckets or self.bucket_count(name)
         if not self._list_names(f"{self.path(name)}/{_BUCKETS_FILE}"):
             self._write_marker(f"{self.path(name)}/{_BUCKETS_FILE}/{buckets}")
         version = self._next_version(name)
@@ -259,22 +262,26 @@ class Warehouse:
         touched buckets is at most the bucket count, so collecting it is
         bounded.
         """
-        buckets = self.bucket_count(name, batch)
+        buckets = self.bucket_count(name)
         if not self.is_keyed(name):
             self._write_buckets(name, batch.select(*schema.fieldNames()), keys, "merge", buckets)
+            self._split_if_grown(name, keys, schema)
             return self.read_keyed(name, schema)
         if buckets == 1:
             current = self.read_keyed(name, schema)
             self._write_buckets(name, merge(current, batch.select(*schema.fieldNames())), keys, "merge", 1)
+            self._split_if_grown(name, keys, schema)
             return self.read_keyed(name, schema)
         batch = cut_lineage(batch.select(*schema.fieldNames()))
         touched = [r[0] for r in batch.select(key_bucket(keys, buckets).alias("b")).distinct().collect()]
         if touched:
             current = self.read_keyed(name, schema, touched)
             self._write_buckets(name, merge(current, batch).select(*schema.fieldNames()), keys, "merge", buckets)
+            self._split_if_grown(name, keys, schema)
         return self.read_keyed(name, schema)
 
     def replace_keyed(self, name: str, rows: DataFrame, keys: Sequence[str], schema: StructType) -> DataFrame:
         """Replace every bucket of keyed table ``name`` with ``rows`` (a full rewrite)."""
         self._write_buckets(name, rows.select(*schema.fieldNames()), keys, "full")
+        self._split_if_grown(name, keys, schema)
         return self.read_keyed(name, schema)

@@ -81,8 +81,10 @@ def test_conform_adds_columns_defaults_and_comments(spark):
 
 
 def test_schema_drift_report(spark, data_root):
-    rows = {r.table_name: r for r in quality.run_schema_drift_check(spark, f"{data_root}/sf0.01").collect()}
-    assert rows["stg_manga"].ok and rows["stg_chapters"].ok and rows["stg_chapters"].differences == []
+    found = quality.run_schema_drift_check(spark, f"{data_root}/sf0.01").first()
+    assert not found.ok and found.batch_rows > 0
+    assert {"missing column chapter_number", "missing column pages"}.isdisjoint(found.differences)
+    assert any("chapter_number" in text for text in found.differences) and any("pages" in text for text in found.differences)
     drifted = quality.schema_drift(
         {"stg_chapters": spark.createDataFrame([], schemas.STAGED_CHAPTERS).drop("pages")},
         {"stg_chapters": schemas.STAGED_CHAPTERS},

@@ -48,7 +48,6 @@ RUNS = {
     "key_batches": windows.run_key_batches,
     "window_records": windows.run_window_records,
     "split_windows": windows.run_split_windows,
-    "read_windows": windows.run_read_windows,
     "duplicate_keys": quality.run_duplicate_keys,
     "quality_report": quality.run_quality_report,
     "orphan_chapters": quality.run_orphan_chapters,
@@ -92,14 +91,3 @@ def test_core_table_shape(spark, data_root):
     assert out.count() == staged.count()
     assert out.filter("is_followed IS NULL").count() == 0
     assert len(out.columns) == 26
-
-
-@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_read_windows_over_whole_history(spark, data_root, folder):
-    # Without a cursor the windows start at the catalogue start, so every landed title is paged.
-    source = f"{data_root}/{folder}"
-    text = SQL["read_windows"].replace("'load_manga'", "'no_such_cursor'")
-    out = windows.run_read_windows(spark, source, pipeline_name="no_such_cursor")
-    assert out.filter("record_id IS NOT NULL").count() > 0
-    diff = differences(out, source, text, JSON_COLUMNS)
-    assert diff == "", diff

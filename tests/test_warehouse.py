@@ -2,15 +2,22 @@
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
-from panelstack import schemas
-from panelstack.operators.merge import upsert_newest
+from panelstack import schemas, warehouse
+from panelstack.operators.merge import upsert, upsert_newest
 from panelstack.warehouse import Warehouse, key_bucket
 
 T = [dt.datetime(2026, 12, d, tzinfo=dt.timezone.utc) for d in range(1, 5)]
 
 
+@pytest.fixture(autouse=True)
+def restored_bucket_setting(spark):
+    yield
+    spark.conf.unset("spark.panelstack.tableBuckets")
+
+
 def rows(spark, items):
     return spark.createDataFrame([(k, "m", T[i], f"{k}@{i}") for k, i in items], schemas.RAW_CHAPTERS)
 
@@ -55,3 +62,22 @@ def test_replace_keeps_old_version_readable_while_writing(spark, scratch_dir):
     wh.replace("v", current.unionByName(rows(spark, [("b", 1)])))
     assert wh.read("v", schemas.RAW_CHAPTERS).count() == 2
     assert len(wh._versions("v")) == 2
+
+
+def test_a_table_begun_small_gains_buckets(spark, scratch_dir, monkeypatch):
+    wh = Warehouse(spark, scratch_dir)
+    schema = "chapter_id string, n long"
+    rows = [(f"c{i}", i) for i in range(3000)]
+    empty = spark.createDataFrame([], schema).schema
+
+    def merge(batch):
+        return wh.merge_keyed("grown", spark.createDataFrame(batch, schema), ["chapter_id"],
+                              lambda current, new: upsert(current, new, ["chapter_id"]), empty)
+
+    merge(rows[:1])
+    assert wh.bucket_count("grown") == 1
+    monkeypatch.setattr(warehouse, "TARGET_BUCKET_BYTES", 4000)
+    assert sorted(map(tuple, merge(rows).collect())) == sorted(rows)
+    assert wh.bucket_count("grown") > 1
+    changed = [("c5", -5), ("new", 1)]
+    assert sorted(map(tuple, merge(changed).collect())) == sorted([row for row in rows if row[0] != "c5"] + changed)

@@ -12,10 +12,11 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from panelstack import schemas
 from panelstack.operators.percentiles import approx_percentiles, exact_percentiles
 from panelstack.operators.ranking import with_position
 from panelstack.plans.windows import WindowTooFull, date_windows, key_batches, split_windows
-from panelstack.sources.remote import page_landed, read_windows
+from panelstack.sources.remote import read_recorded, read_windows
 
 UTC = dt.timezone.utc
 
@@ -172,39 +173,31 @@ def test_read_windows_pages_and_stops(spark):
     assert len(empty) == 1 and empty[0].record is None
 
 
-def page_rows(df):
-    return sorted((r.window_start, r.window_end, r.page_offset, r.position, r.record_id, r.created_at, r.record)
-                  for r in df.collect())
-
-
-def test_page_landed_matches_paging_the_source(spark):
-    # Made-up records: a hot window holding most of them, ties on creation
-    # time, windows shorter than a day and longer than a week, one empty.
-    rng = random.Random(7)
-    recs = []
-    for i in range(400):
-        day = 1 if i < 300 else rng.randint(2, 27)
-        hour = rng.randint(0, 23)
-        recs.append({"id": f"r{i:03d}", "attributes": {"createdAt": f"2024-01-{day:02d}T{hour:02d}:00:00+00:00"}})
-    bounds = [d(2024, 1, 1), d(2024, 1, 1, 6), d(2024, 1, 2), d(2024, 1, 12), d(2024, 1, 20), d(2024, 1, 28)]
-    pairs = list(zip(bounds, bounds[1:])) + [(d(2024, 3, 1), d(2024, 3, 5))]
-    windows = spark.createDataFrame(pairs, "window_start timestamp, window_end timestamp")
-    # Both orders agree only when ids break time ties the same way.
-    recs.sort(key=lambda r: (r["attributes"]["createdAt"], r["id"]))
-    fetched = read_windows(windows, paged_source(recs), page_size=7, max_tasks=3)
-    landed = spark.createDataFrame(
-        [(r["id"], r["attributes"]["createdAt"], json.dumps(r)) for r in recs],
-        "record_id string, created_at string, record string")
-    replayed = page_landed(windows, landed, page_size=7)
-    assert page_rows(replayed) == page_rows(fetched)
-    assert replayed.count() == 400 + 1
-
-
-def test_page_landed_odd_records(spark):
-    windows = spark.createDataFrame([(d(2024, 1, 1), d(2024, 1, 8))], "window_start timestamp, window_end timestamp")
-    landed = spark.createDataFrame(
-        [("b", "2024-01-02T00:00:00Z", "{}"), ("a", "2024-01-02T00:00:00+00:00", "{}"),
-         ("none", None, "{}"), ("late", "2024-01-08T00:00:00+00:00", "{}")],
-        "record_id string, created_at string, record string")
-    rows = page_rows(page_landed(windows, landed, page_size=1))
-    assert [(r[2], r[3], r[4]) for r in rows] == [(0, 0, "a"), (1, 0, "b")]
+def test_windows_over_the_offset_limit_are_read_in_full(spark):
+    # Made-up records, some with equal creation times.
+    recs = [{"id": f"r{i:03d}", "attributes": {"createdAt": f"2024-01-0{1 + i // 40}T{i % 40 // 3:02d}:00:00+00:00"}}
+            for i in range(120)]
+    windows = spark.createDataFrame([(d(2024, 1, 1), d(2024, 1, 9))], "window_start timestamp, window_end timestamp")
+    rows = read_windows(windows, paged_source(recs), page_size=5, offset_limit=20).collect()
+    assert sorted(r.record_id for r in rows) == [r["id"] for r in recs]
+    same = [{"id": f"r{i}", "attributes": {"createdAt": "2024-01-01T00:00:00+00:00"}} for i in range(30)]
+    with pytest.raises(Exception, match="share one creation time"):
+        read_windows(windows, paged_source(same), page_size=5, offset_limit=20).collect()
+
+
+def test_recorded_answers(spark):
+    # Made-up answers: an error answered again, a copy, a record on two pages, one beyond the window, one window halved.
+    def body(*records):
+        return json.dumps({"data": [{"id": i, "attributes": {"createdAt": at}} for i, at in records]})
+
+    a, b, late = ("a", "2024-01-01T05:00:00Z"), ("b", None), ("late", "2024-01-09T00:00:00+00:00")
+    week, half = (d(2024, 1, 1), d(2024, 1, 8)), (d(2024, 1, 1), d(2024, 1, 4))
+    rows = [
+        (1, *week, 0, d(2025, 1, 1), '{"result": "error"}'), (1, *week, 0, d(2025, 1, 2), body(a, b)),
+        (1, *week, 0, d(2025, 1, 2), body(a, b)), (1, *week, 100, d(2025, 1, 3), body(b, late, ("after", None))),
+        (1, *half, 0, d(2025, 1, 4), body(a)), (2, *week, 0, d(2025, 1, 5), body((None, None), a)),
+    ]
+    found = read_recorded(spark.createDataFrame(rows, schemas.SOURCE_PAGES)).collect()
+    places = {(r.crawl_no, r.record_id, r.window_end.day, r.page_offset, r.position) for r in found}
+    assert places == {(1, "a", 4, 0, 0), (1, "b", 8, 0, 1), (2, "a", 8, 0, 1)}
+    assert len(found) == 3
