@@ -39,18 +39,22 @@ MIN_WORDS = 50
 PLACE = ["doc_id", "text_id", "at"]
 
 
-def shortest_stretches(words: np.ndarray, min_words: int) -> tuple[np.ndarray, np.ndarray]:
-    """Start and number of lines of the shortest stretches with ``min_words`` words from or to any line."""
+def shortest_stretches(words: np.ndarray, owner: np.ndarray, bounds: np.ndarray, min_words: int) -> tuple[np.ndarray, np.ndarray]:
+    """First line and number of lines of the shortest stretches with ``min_words`` words from or to any line.
+
+    Line ``i`` has ``words[i]`` words and belongs to document ``owner[i]``,
+    whose lines are ``bounds[owner[i]]`` to ``bounds[owner[i] + 1]``. The
+    result is sorted.
+    """
     upto = np.concatenate([[0], np.cumsum(words)])
-    places = np.arange(len(upto))
-    ends = np.searchsorted(upto, upto + min_words)
-    starts = np.searchsorted(upto, upto - min_words, side="right") - 1
-    from_line, to_line = ends < len(upto), starts >= 0
-    pairs = np.concatenate([
-        np.stack([places[from_line], ends[from_line]]), np.stack([starts[to_line], places[to_line]])
-    ], axis=1)
-    start, end = np.unique(pairs, axis=1)
-    return start, end - start
+    places = np.arange(len(words))
+    ends = np.searchsorted(upto, upto[:-1] + min_words)
+    starts = np.searchsorted(upto, upto[1:] - min_words, side="right") - 1
+    from_line, to_line = ends <= bounds[owner + 1], starts >= bounds[owner]
+    firsts = np.concatenate([places[from_line], starts[to_line]])
+    lengths = np.concatenate([ends[from_line], places[to_line] + 1]) - firsts
+    # Every line has a word, so no stretch has more than ``min_words`` lines.
+    return np.divmod(np.unique(firsts * (min_words + 1) + lengths), min_words + 1)
 
 
 def list_lines(documents: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
@@ -78,17 +82,13 @@ def list_lines(documents: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
                 lines = np.add.reduceat(named, first).view(np.int64)
                 owner = row[first]
                 bounds = np.searchsorted(owner, np.arange(part.num_rows + 1))
-                starts, lengths = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
-                for begin, end in zip(bounds[:-1], bounds[1:]):
-                    own_starts, own_lengths = shortest_stretches(counts[begin:end], min_words)
-                    starts.append(own_starts + begin)
-                    lengths.append(own_lengths)
-                offsets = np.searchsorted(np.concatenate(starts), np.arange(len(first) + 1)).astype(np.int32)
+                starts, lengths = shortest_stretches(counts, owner, bounds, min_words)
+                offsets = np.searchsorted(starts, np.arange(len(first) + 1)).astype(np.int32)
                 owners = pa.array(owner)
                 columns = [
                     part.column("doc_id").take(owners), part.column("text_id").take(owners),
                     pa.array((np.arange(len(first)) - bounds[owner]).astype(np.int32)), pa.array(number[first].astype(np.int32)),
-                    pa.array(lines), pa.ListArray.from_arrays(offsets, pa.array(np.concatenate(lengths).astype(np.int32))),
+                    pa.array(lines), pa.ListArray.from_arrays(offsets, pa.array(lengths.astype(np.int32))),
                 ]
                 yield pa.record_batch(columns, names=[*PLACE, "number", "line", "lengths"])
 
@@ -101,7 +101,8 @@ def first_ranks(lines: DataFrame) -> DataFrame:
     """Ranks of all suffixes by their first line, without those whose first line occurs once."""
     repeated = lines.groupBy("line").agg(F.count("*").alias("copies")).where("copies > 1").select("line")
     rank = F.struct("line", F.lit(0).cast("long").alias("before")).alias("rank")
-    return lines.join(repeated, "line").select(*PLACE, "number", "lengths", rank)
+    # A document that the table holds twice counts once.
+    return lines.join(repeated, "line").dropDuplicates(PLACE).select(*PLACE, "number", "lengths", rank)
 
 
 def double(ranks: DataFrame, reach: int) -> DataFrame:
@@ -111,27 +112,27 @@ def double(ranks: DataFrame, reach: int) -> DataFrame:
     come before. Suffixes are counted per pair of ranks first, so a very common
     line brings one row per pair to the window, not one per suffix.
     """
-    after = ranks.select("doc_id", "text_id", (F.col("at") - reach).alias("at"), F.col("rank").alias("next"))
-    pairs = ranks.select(*PLACE, "rank").join(after, PLACE)
+    ahead = Window.partitionBy("doc_id", "text_id").orderBy("at").rangeBetween(reach, reach)
+    pairs = ranks.select(*PLACE, "lengths", "rank", F.first("rank").over(ahead).alias("next")).where("next is not null")
     sizes = pairs.groupBy("rank", "next").agg(F.count("*").alias("copies")).where("copies > 1")
     before = F.sum("copies").over(
         Window.partitionBy("rank").orderBy("next").rowsBetween(Window.unboundedPreceding, -1)
     )
     moved = F.struct("rank.line", (F.col("rank.before") + F.coalesce(before, F.lit(0))).alias("before"))
     return pairs.join(sizes.select("rank", "next", moved.alias("moved")), ["rank", "next"]).select(
-        *PLACE, F.col("moved").alias("rank")
+        *PLACE, "lengths", F.col("moved").alias("rank")
     )
 
 
-def later_copies(ranks: DataFrame, stretches: DataFrame, reach: int) -> DataFrame:
+def later_copies(ranks: DataFrame, reach: int) -> DataFrame:
     """The stretches of ``reach`` to ``2 * reach - 1`` lines that have an earlier copy.
 
     Two stretches of one length are equal if their first and their last
     ``reach`` lines have the same ranks.
     """
-    own = stretches.where(F.col("length").between(reach, 2 * reach - 1))
+    found = ranks.select(*PLACE, "rank", F.explode("lengths").alias("length"))
+    found = found.where(F.col("length").between(reach, 2 * reach - 1)).withColumn("tail", F.col("at") + F.col("length") - reach)
     tail = ranks.select("doc_id", "text_id", F.col("at").alias("tail"), F.col("rank").alias("last"))
-    found = own.join(ranks.select(*PLACE, "rank"), PLACE).withColumn("tail", F.col("at") + F.col("length") - reach)
     found = found.join(tail, ["doc_id", "text_id", "tail"]).withColumn("place", F.struct(*PLACE))
     interval = ["length", "rank", "last"]
     firsts = found.groupBy(*interval).agg(F.min("place").alias("first"), F.max("place").alias("final"))
@@ -141,13 +142,11 @@ def later_copies(ranks: DataFrame, stretches: DataFrame, reach: int) -> DataFram
 
 def repeated_lines(documents: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """``doc_id``, ``text_id`` and ``numbers``: the numbers of the lines that are later copies."""
-    lines = keep(list_lines(documents, min_words), "lines").dropDuplicates(PLACE)
-    first = keep(first_ranks(lines), "ranks")
-    stretches = first.select(*PLACE, F.explode("lengths").alias("length"))
-    longest = stretches.agg(F.max("length")).first()[0] or 0
-    ranks, reach, copies = first.select(*PLACE, "rank"), 1, None
+    first = keep(first_ranks(keep(list_lines(documents, min_words), "lines")), "ranks")
+    longest = first.agg(F.max(F.array_max("lengths"))).first()[0] or 0
+    ranks, reach, copies = first, 1, None
     while reach <= longest:
-        found = later_copies(ranks, stretches, reach)
+        found = later_copies(ranks, reach)
         copies = found if copies is None else copies.union(found)
         reach *= 2
         if reach <= longest:
