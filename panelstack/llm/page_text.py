@@ -2,8 +2,11 @@
 
 Each page is cut into blocks of text, and each block knows the path of the
 containers around it, written with tags and classes without digits
-(``/body/div.post``). The deepest container that holds most of a page's running
-text is the page's candidate. All pages of a host vote on the path; every page is
+(``/body/div.post``). The page's candidate is the container of its whole article:
+the outermost article or main element around most of the running text, widened
+to the headline if that stands outside. Without such an element it is the
+deepest container around most of the running text and all paragraphs, headings
+and list items. All pages of a host vote on the path; every page is
 then read again and gives the text inside the containers on its host's winning
 path. A page without such a container, or without a host, uses its own candidate.
 
@@ -19,6 +22,7 @@ each for itself. An empty table gives an empty result. Other columns are kept.
 from __future__ import annotations
 
 import html
+import os
 import re
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
@@ -30,7 +34,7 @@ from pyspark.sql import functions as F
 
 from panelstack.llm.store import read_table
 
-#: A container must hold this share of a page's running text to be its candidate.
+#: A container with this share of a page's running text holds a part of the article.
 MOST = 0.7
 
 MARKUP = re.compile(
@@ -61,6 +65,8 @@ class Block(NamedTuple):
     path: str
     text: str
     link_chars: int
+    #: The paragraph, heading or list item around the text, or nothing.
+    tag: str
 
 
 def describe_container(tag: str, attributes: str) -> tuple[str, bool]:
@@ -70,7 +76,7 @@ def describe_container(tag: str, attributes: str) -> tuple[str, bool]:
         value = next(filter(None, values), "")
         hidden |= name.lower() == "hidden"
         if name.lower() == "class":
-            classes = sorted({re.sub(r"\d+", "", part) for part in value.split()})
+            classes = sorted({re.sub(r"[\d/]+", "", part) for part in value.split()})
         names.update(re.split(r"[\s_-]+", value.lower()))
     left_out = tag in LEFT_OUT_TAGS or hidden or (tag not in WHOLE_PAGE and not names.isdisjoint(LEFT_OUT_NAMES))
     return ".".join([tag, *classes]), left_out
@@ -81,13 +87,13 @@ def read_blocks(page: str) -> list[Block]:
     blocks: list[Block] = []
     stack: list[tuple[str, str, bool]] = [("", "", False)]
     text: list[str] = []
-    in_link, link_chars, at = False, 0, 0
+    in_link, link_chars, at, inner = False, 0, 0, ""
 
     def close_block() -> None:
         nonlocal text, link_chars
         if text:
             if not stack[-1][2] and (words := html.unescape("".join(text)).split()):
-                blocks.append(Block(stack[-1][1], " ".join(words), link_chars))
+                blocks.append(Block(stack[-1][1], " ".join(words), link_chars, inner))
             text = []
         link_chars = 0
 
@@ -107,6 +113,7 @@ def read_blocks(page: str) -> list[Block]:
             text.append(" ")
         elif tag in BLOCKS:
             close_block()
+            inner = "" if mark[2] or tag in CONTAINERS else tag
             if tag not in CONTAINERS:
                 continue
             if not mark[2]:
@@ -121,7 +128,7 @@ def read_blocks(page: str) -> list[Block]:
 
 
 def candidate(blocks: list[Block]) -> str:
-    """The path of the deepest container with most of the running text."""
+    """The path of the container that holds the whole article."""
     inside: dict[str, int] = defaultdict(int)
     total = 0
     for block in blocks:
@@ -131,7 +138,18 @@ def candidate(blocks: list[Block]) -> str:
         while end > 0:
             inside[block.path[:end]] += chars
             end = block.path.rfind("/", 0, end)
-    return max((path for path, chars in inside.items() if chars >= MOST * total), key=lambda path: path.count("/"), default="")
+    most = max((path for path, chars in inside.items() if chars >= MOST * total), key=lambda path: path.count("/"), default="")
+    steps = most.split("/")
+    marked = next((i for i, step in enumerate(steps) if step.split(".")[0] in ("article", "main")), None)
+    if marked is None:
+        parts = {b.path for b in blocks if len(b.text) > b.link_chars and (b.tag or most.startswith(b.path + "/"))}
+    else:
+        steps = steps[: marked + 1]
+        article = "/".join(steps)
+        parts = {b.path for b in blocks if b.tag == "h1"}
+        if any(path == article or path.startswith(article + "/") for path in parts):
+            return article
+    return "/".join(os.path.commonprefix([steps, *[path.split("/") for path in parts]]))
 
 
 def main_text(blocks: list[Block], path: str | None) -> str:
@@ -158,7 +176,8 @@ def vote_paths(pages: DataFrame) -> DataFrame:
 
     votes = pages.where("host is not null and html is not null").select("host", "html").mapInPandas(vote, "host string, path string")
     counts = votes.where("path != ''").groupBy("host", "path").agg(F.count("*").alias("votes"))
-    return counts.groupBy("host").agg(F.max_by("path", F.struct("votes", "path")).alias("path"))
+    height = -F.size(F.split("path", "/"))
+    return counts.groupBy("host").agg(F.max_by("path", F.struct("votes", height.alias("height"), "path")).alias("path"))
 
 
 def extract_text(pages: DataFrame) -> DataFrame:
