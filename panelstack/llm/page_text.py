@@ -11,7 +11,9 @@ then read again and gives the text inside the containers on its host's winning
 path. A page without such a container, or without a host, uses its own candidate.
 
 Menus, headers, footers, sidebars, notices, adverts, forms, comments, scripts
-and styles are left out wherever they stand. Character references are decoded,
+and styles are left out wherever they stand. Where only a class, id or role says
+so, a container around most of the page's main text stays, since such a name then
+describes the layout (``sidebar-left``). Character references are decoded,
 white space within a block becomes one space, and blocks are joined by one line
 feed in page order.
 
@@ -58,6 +60,9 @@ LEFT_OUT_NAMES = set(
     "related breadcrumb breadcrumbs newsletter subscribe signup login popup modal toolbar pagination contentinfo "
     "complementary search".split()
 )
+COMMENT_NAMES = set("comment comments disqus reply replies".split())
+#: ``no-sidebar`` or ``with-comments`` tells what stands beside the content.
+BESIDE = re.compile(r"(?<![^\s_-])(?:no|not|without|with|has|have)[_-]\S*")
 WHOLE_PAGE = {"html", "body", "main", "article"}
 
 
@@ -69,31 +74,60 @@ class Block(NamedTuple):
     tag: str
 
 
-def describe_container(tag: str, attributes: str) -> tuple[str, bool]:
-    """The container's step in a path, and whether its content is left out."""
+class Container(NamedTuple):
+    tag: str
+    path: str
+    left_out: bool
+    #: Numbers of the containers around it, itself included, whose names say that they are left out.
+    named: tuple[int, ...]
+    #: 2 inside a main element, 1 inside an article, -1 inside comments.
+    rank: int
+
+
+def describe_container(tag: str, attributes: str) -> tuple[str, bool, set[str]]:
+    """The container's step in a path, whether its content is always left out, and its names that speak for that."""
     classes, names, hidden = [], set(), False
     for name, *values in ATTRIBUTE.findall(attributes) if attributes else ():
         value = next(filter(None, values), "")
         hidden |= name.lower() == "hidden"
         if name.lower() == "class":
             classes = sorted({re.sub(r"[\d/]+", "", part) for part in value.split()})
-        names.update(re.split(r"[\s_-]+", value.lower()))
-    left_out = tag in LEFT_OUT_TAGS or hidden or (tag not in WHOLE_PAGE and not names.isdisjoint(LEFT_OUT_NAMES))
-    return ".".join([tag, *classes]), left_out
+        names.update(re.split(r"[\s_-]+", BESIDE.sub("", value.lower())))
+    return ".".join([tag, *classes]), tag in LEFT_OUT_TAGS or hidden, set() if tag in WHOLE_PAGE else names & LEFT_OUT_NAMES
+
+
+def drop_named(found: list[tuple[Block, Container]]) -> list[Block]:
+    """The blocks outside containers that are left out for their names.
+
+    A container stays if it holds most of the text in main elements, or else in
+    articles, or else on the page. Comments don't count, however long they are.
+    """
+    if not any(container.named for _, container in found):
+        return [block for block, _ in found]
+    rank = max(container.rank for _, container in found)
+    held: dict[int, int] = defaultdict(int)
+    total = 0
+    for block, container in found:
+        if container.rank == rank >= 0:
+            chars = max(len(block.text) - block.link_chars, 0)
+            total += chars
+            for number in container.named:
+                held[number] += chars
+    return [block for block, container in found if all(held[number] >= max(MOST * total, 1) for number in container.named)]
 
 
 def read_blocks(page: str) -> list[Block]:
     """The page's blocks of text in order, without what is always left out."""
-    blocks: list[Block] = []
-    stack: list[tuple[str, str, bool]] = [("", "", False)]
+    found: list[tuple[Block, Container]] = []
+    stack = [Container("", "", False, (), 0)]
     text: list[str] = []
-    in_link, link_chars, at, inner = False, 0, 0, ""
+    in_link, link_chars, at, inner, opened = False, 0, 0, "", 0
 
     def close_block() -> None:
         nonlocal text, link_chars
         if text:
-            if not stack[-1][2] and (words := html.unescape("".join(text)).split()):
-                blocks.append(Block(stack[-1][1], " ".join(words), link_chars, inner))
+            if not stack[-1].left_out and (words := html.unescape("".join(text)).split()):
+                found.append((Block(stack[-1].path, " ".join(words), link_chars, inner), stack[-1]))
             text = []
         link_chars = 0
 
@@ -117,14 +151,18 @@ def read_blocks(page: str) -> list[Block]:
             if tag not in CONTAINERS:
                 continue
             if not mark[2]:
-                step, left_out = describe_container(tag, mark[4])
-                stack.append((tag, f"{stack[-1][1]}/{step}", left_out or stack[-1][2]))
-            elif any(tag == opened for opened, _, _ in stack):
-                while stack.pop()[0] != tag:
+                step, left_out, names = describe_container(tag, mark[4])
+                around = stack[-1]
+                opened += 1
+                rank = -1 if around.rank < 0 or names & COMMENT_NAMES else max(around.rank, {"main": 2, "article": 1}.get(tag, 0))
+                named = (*around.named, opened) if names else around.named
+                stack.append(Container(tag, f"{around.path}/{step}", left_out or around.left_out, named, rank))
+            elif any(tag == container.tag for container in stack):
+                while stack.pop().tag != tag:
                     pass
     text.append(page[at:])
     close_block()
-    return blocks
+    return drop_named(found)
 
 
 def candidate(blocks: list[Block]) -> str:
