@@ -6,11 +6,13 @@ hashed and joined with the windows of the benchmark. A bitmap of fixed size
 lets each task drop nearly all windows before the join.
 
 Matching windows that lie at one distance belong to one occurrence. Its slots
-must be consistent: one value in the question always stands for one value in
-the document, and the other way round. So a question asked about other people
-and amounts is caught, while texts that only share a sentence pattern are not.
-A document leaks a question if consistent occurrences cover at least four
-fifths of the question's windows.
+should be consistent: one value in the question stands for one value in the
+document, and the other way round. A value that stayed the same is always
+consistent; of the others, the most frequent pairs are, and windows with any
+other pair don't count. So a question asked about other people and amounts is
+caught, also with single values changed, while texts that only share a sentence
+pattern are not. A document leaks a question if the windows that count cover at
+least four fifths of the words in the question's windows.
 
 A null text has no words. A question with fewer than five words can't be told
 from ordinary text and matches nothing. Repeated rows give one result per
@@ -24,7 +26,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from panelstack.llm.store import keep, read_table
@@ -121,8 +123,24 @@ def window_bitmap(windows: DataFrame) -> np.ndarray:
     return out.view(np.uint8)
 
 
+def covered_words() -> Column:
+    """One row per place of a word in the window that starts ``at``."""
+    return F.explode(F.sequence("at", F.col("at") + WINDOW_WORDS - 1))
+
+
+def contradictions(matches: DataFrame, occurrence: list[str]) -> DataFrame:
+    """Per occurrence the pairs of values ``against`` its most frequent ones; an occurrence has no more pairs than its question has slots."""
+    pairs = matches.select(*occurrence, F.explode("slots").alias("pair")).groupBy(*occurrence, "pair").agg(F.count("*").alias("windows"))
+    asked, given = F.col("pair.slots"), F.col("pair.values")
+    best = [(asked == given).desc(), F.desc("windows")]
+    of_asked = F.row_number().over(Window.partitionBy(*occurrence, asked).orderBy(*best, given))
+    of_given = F.row_number().over(Window.partitionBy(*occurrence, given).orderBy(*best, asked))
+    ranked = pairs.select(*occurrence, "pair", of_asked.alias("of_asked"), of_given.alias("of_given"))
+    return ranked.where("of_asked > 1 or of_given > 1").groupBy(*occurrence).agg(F.collect_list("pair").alias("against"))
+
+
 def find_leaks(documents: DataFrame, benchmark: DataFrame, covered: float = COVERED) -> DataFrame:
-    """``doc_id``, ``item_id``, the ``share`` of the question's windows found, and whether all values are the same too."""
+    """``doc_id``, ``item_id``, the ``share`` of the question's words found, and whether all values are the same too."""
     items = benchmark.where("item_id is not null").select(F.col("item_id").cast("long").alias("id"), "text")
     questions = keep(list_windows(items).dropDuplicates(["id", "at", "window"]), "questions")
     texts = documents.where("doc_id is not null").select(F.col("doc_id").cast("long").alias("id"), "text")
@@ -132,17 +150,14 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, covered: float = COVE
     matches = keep(matches.select(
         "doc_id", "item_id", (F.col("there") - F.col("at")).alias("distance"), "at", F.arrays_zip("slots", "values").alias("slots")
     ).distinct(), "matches")
-    pairs = matches.select(*occurrence, F.explode("slots").alias("pair")).distinct()
-    unclear = pairs.groupBy(*occurrence).agg(
-        F.count("*").alias("pairs"), F.countDistinct("pair.slots").alias("asked"), F.countDistinct("pair.values").alias("given"),
-        F.min(F.col("pair.slots") == F.col("pair.values")).alias("same"),
-    )
-    judged = matches.join(unclear, occurrence, "left").where("pairs is null or (pairs = asked and pairs = given)")
-    sizes = questions.groupBy(F.col("id").alias("item_id")).agg(F.countDistinct("at").alias("windows"))
-    leaks = judged.groupBy("doc_id", "item_id").agg(
-        F.countDistinct("at").alias("found"), F.min(F.coalesce("same", F.lit(True))).alias("same_values")
-    )
-    share = F.col("found") / F.col("windows")
+    matches = matches.join(contradictions(matches, occurrence), occurrence, "left")
+    agrees = ~F.coalesce(F.arrays_overlap("slots", "against"), F.lit(False))
+    equal = F.forall("slots", lambda slot: slot["slots"] == slot["values"])
+    words = matches.select("doc_id", "item_id", agrees.alias("agrees"), equal.alias("equal"), covered_words().alias("word"))
+    words = words.groupBy("doc_id", "item_id", "word").agg(F.max("agrees").alias("agrees"), F.max("equal").alias("equal"))
+    leaks = words.groupBy("doc_id", "item_id").agg(F.count_if("agrees").alias("found"), F.min("equal").alias("same_values"))
+    sizes = questions.select(F.col("id").alias("item_id"), covered_words().alias("word")).groupBy("item_id").agg(F.countDistinct("word").alias("words"))
+    share = F.col("found") / F.col("words")
     return leaks.join(sizes, "item_id").where(share >= covered).select("doc_id", "item_id", share.alias("share"), "same_values")
 
 
