@@ -14,8 +14,12 @@ caught, also with single values changed, while texts that only share a sentence
 pattern are not. A document leaks a question if the windows that count cover at
 least four fifths of the words in the question's windows.
 
-A null text has no words. A question with fewer than five words can't be told
-from ordinary text and matches nothing. Repeated rows give one result per
+A question without a window of at least three ordinary words, such as a list of
+names, is found by its real words. If it has fewer than five, they must fill
+whole sentences or lines, as they could stand inside any other text. Characters
+of scripts without spaces count as words.
+
+A null text has no words. Repeated rows give one result per
 document id and question; rows without an id are left out. Empty tables give an
 empty result. Other columns are ignored.
 """
@@ -26,11 +30,12 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from panelstack.llm.store import keep, read_table
-from panelstack.llm.words import FOLDED_CODES, hash_words, mix, split_words, text_slices, window_hashes
+from panelstack.llm.words import FOLDED_CODES, hash_words, mix, split_words, text_bytes, text_slices, window_hashes
 
 WINDOW_WORDS = 5
 #: Words of a window that must not be placeholders.
@@ -54,12 +59,28 @@ SENTENCE_END = np.isin(BYTES, list(b".!?:"))
 CORE_CODES = np.where(VISIBLE, FOLDED_CODES, np.uint64(0))
 
 
-def template_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Template code and real value of every word that has letters or digits, and the bounds of each text."""
-    words = split_words(texts)
+#: Characters of scripts that write words without spaces, and their punctuation.
+SPACELESS = r"([\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}])"
+WIDE_STOPS, WIDE_MARKS = "[。！？：]", "[、，；「」『』（）]"
+
+
+def space_out(texts: pa.Array) -> pa.Array:
+    """The texts with spaces around every character of a script without spaces."""
+    data, _ = text_bytes(texts)
+    # All of these characters begin with a byte from E0 on.
+    if not len(data) or data.max() < 0xE0:
+        return texts
+    for pattern, spaced in ((WIDE_STOPS, ". "), (WIDE_MARKS, " "), (SPACELESS, r" \1 ")):
+        texts = pc.replace_substring_regex(texts, pattern, spaced)
+    return texts
+
+
+def template_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Template code and real value of every word that has letters or digits, whether it opens a sentence or line, and the bounds of each text."""
+    words = split_words(space_out(texts))
     data = words.data
     if not len(words.starts):
-        return np.zeros(0, np.uint64), np.zeros(0, np.uint64), words.rows
+        return np.zeros(0, np.uint64), np.zeros(0, np.uint64), np.zeros(0, bool), words.rows
     seen = np.flatnonzero(VISIBLE[data])
     core = np.searchsorted(seen, words.starts)
     begins = np.append(seen, len(data))[core]
@@ -77,40 +98,66 @@ def template_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]
     codes[UPPER[first] & LOWER[second] & ~opens] = NAME
     codes[np.isin(values, UNIT_VALUES)] = UNIT
     codes[DIGIT[first]] = NUMBER
-    return codes, values, rows
+    return codes, values, opens, rows
 
 
 UNIT_VALUES = np.sort(hash_words(split_words(pa.array([UNITS])), CORE_CODES))
 
 
-def list_windows(texts: DataFrame, bitmap: np.ndarray | None = None) -> DataFrame:
-    """``id``, ``at``, ``window`` (its hash) and ``slots`` (real values of its placeholders) of template windows.
+def real_windows(values: np.ndarray, opens: np.ndarray, rows: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes and starts of runs of ``width`` real words; runs shorter than a window must fill whole sentences or lines."""
+    hashes, starts = window_hashes(values, rows, width)
+    if width < WINDOW_WORDS:
+        edge = np.append(opens, True)
+        edge[rows] = True
+        whole = edge[starts] & edge[starts + width]
+        hashes, starts = hashes[whole], starts[whole]
+    return mix(hashes + np.uint64(width)), starts
+
 
-    With a ``bitmap``, only windows whose bit is set.
+def list_windows(texts: DataFrame, bitmap: np.ndarray | None = None, widths: Iterable[int] = ()) -> DataFrame:
+    """``id``, ``at``, ``words`` (their number), ``template``, ``window`` (its hash) and ``slots`` (real values of its placeholders) of template windows.
+
+    With a ``bitmap``, only windows whose bit is set, and also windows of real
+    words of the given ``widths``. Without one, texts that have no template
+    window give their windows of real words instead.
     """
     shared = texts.sparkSession.sparkContext.broadcast(bitmap)
+    real_widths = range(1, WINDOW_WORDS + 1) if bitmap is None else sorted(widths)
 
     def windows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in text_slices(batch, "text"):
-                codes, values, rows = template_words(part.column("text"))
+                codes, values, opens, rows = template_words(part.column("text"))
                 hashes, starts = window_hashes(codes, rows, WINDOW_WORDS)
                 slot = codes <= NAME
                 slots = np.concatenate([[0], np.cumsum(slot)])
                 literal = WINDOW_WORDS - (slots[starts + WINDOW_WORDS] - slots[starts]) >= LITERAL_WORDS
-                if shared.value is not None:
-                    bit = hashes % np.uint64(BITMAP_BITS)
-                    literal &= (shared.value[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8)) & 1 == 1
-                hashes, starts = hashes[literal], starts[literal]
-                row = np.searchsorted(rows, starts, side="right") - 1
-                found = [values[at : at + WINDOW_WORDS][slot[at : at + WINDOW_WORDS]].view(np.int64) for at in starts]
-                columns = [
-                    part.column("id").take(pa.array(row)), pa.array(starts - rows[row]), pa.array(hashes.view(np.int64)),
-                    pa.array(found, pa.list_(pa.int64())),
-                ]
-                yield pa.record_batch(columns, names=["id", "at", "window", "slots"])
-
-    return texts.select("id", "text").mapInArrow(windows, "id long, at long, window long, slots array<long>")
+                kinds = [(WINDOW_WORDS, True, hashes[literal], starts[literal])]
+                lengths = np.diff(rows)
+                lengths[np.searchsorted(rows, starts[literal], side="right") - 1] = 0
+                for width in real_widths:
+                    hashes, starts = real_windows(values, opens, rows, width)
+                    if shared.value is None:
+                        own = lengths[np.searchsorted(rows, starts, side="right") - 1]
+                        wanted = np.minimum(own, WINDOW_WORDS) == width
+                        hashes, starts = hashes[wanted], starts[wanted]
+                    kinds.append((width, False, hashes, starts))
+                for width, template, hashes, starts in kinds:
+                    if shared.value is not None:
+                        bit = hashes % np.uint64(BITMAP_BITS)
+                        known = (shared.value[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8)) & 1 == 1
+                        hashes, starts = hashes[known], starts[known]
+                    row = np.searchsorted(rows, starts, side="right") - 1
+                    found = [values[at : at + width][slot[at : at + width] & template].view(np.int64) for at in starts]
+                    columns = [
+                        part.column("id").take(pa.array(row)), pa.array(starts - rows[row]), pa.array(np.full(len(row), width)),
+                        pa.array(np.full(len(row), template)), pa.array(hashes.view(np.int64)), pa.array(found, pa.list_(pa.int64())),
+                    ]
+                    yield pa.record_batch(columns, names=["id", "at", "words", "template", "window", "slots"])
+
+    schema = "id long, at long, words long, template boolean, window long, slots array<long>"
+    return texts.select("id", "text").mapInArrow(windows, schema)
 
 
 def window_bitmap(windows: DataFrame) -> np.ndarray:
@@ -125,7 +172,7 @@ def window_bitmap(windows: DataFrame) -> np.ndarray:
 
 def covered_words() -> Column:
     """One row per place of a word in the window that starts ``at``."""
-    return F.explode(F.sequence("at", F.col("at") + WINDOW_WORDS - 1))
+    return F.explode(F.sequence("at", F.col("at") + F.col("words") - 1))
 
 
 def contradictions(matches: DataFrame, occurrence: list[str]) -> DataFrame:
@@ -144,11 +191,12 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, covered: float = COVE
     items = benchmark.where("item_id is not null").select(F.col("item_id").cast("long").alias("id"), "text")
     questions = keep(list_windows(items).dropDuplicates(["id", "at", "window"]), "questions")
     texts = documents.where("doc_id is not null").select(F.col("doc_id").cast("long").alias("id"), "text")
-    found = list_windows(texts, window_bitmap(questions)).select(F.col("id").alias("doc_id"), F.col("at").alias("there"), "window", F.col("slots").alias("values"))
+    widths = [row.words for row in questions.where("not template").select("words").distinct().collect()]
+    found = list_windows(texts, window_bitmap(questions), widths).select(F.col("id").alias("doc_id"), F.col("at").alias("there"), "window", F.col("slots").alias("values"))
     matches = found.join(questions.withColumnRenamed("id", "item_id"), "window")
     occurrence = ["doc_id", "item_id", "distance"]
     matches = keep(matches.select(
-        "doc_id", "item_id", (F.col("there") - F.col("at")).alias("distance"), "at", F.arrays_zip("slots", "values").alias("slots")
+        "doc_id", "item_id", (F.col("there") - F.col("at")).alias("distance"), "at", "words", F.arrays_zip("slots", "values").alias("slots")
     ).distinct(), "matches")
     matches = matches.join(contradictions(matches, occurrence), occurrence, "left")
     agrees = ~F.coalesce(F.arrays_overlap("slots", "against"), F.lit(False))
