@@ -4,9 +4,12 @@ Fixed patterns find assignments (``token = "..."``), access keys and long hex
 strings. A fourth kind, ``owned``, is any other long run of letters and digits
 that looks like a credential. How often a value occurs says little about it,
 but who has it does: for every value the distinct repositories and owners are
-counted over the whole corpus. A value that several owners have is a copied
-example; a value that stays with one owner looks live. ``owned`` candidates are
-reported only if they look live and lie outside other findings.
+counted over the whole corpus, and the owners from whom its texts come. Equal
+texts are copies of one document and come from one owner. A value is a copied
+example if many owners and repositories have it and it comes from more than one
+owner; any other value looks live, however often its document was copied.
+``owned`` candidates are reported only if they look live and lie outside other
+findings.
 
 A span is the whole match, in code points, end exclusive. A null text has no
 findings. Rows with equal id and text count as one document and are treated
@@ -24,8 +27,8 @@ from pyspark.sql import functions as F
 from panelstack.llm.expressions import hex_digest
 from panelstack.llm.store import keep, read_table
 
-#: From so many owners on, a value is a copied example.
-COPIED_OWNERS = 2
+#: A copied example has at least so many owners, and as many repositories.
+COPIED_OWNERS = 3
 
 
 class Kind(NamedTuple):
@@ -89,19 +92,29 @@ def find_candidates(documents: DataFrame) -> DataFrame:
 
 
 def count_owners(candidates: DataFrame) -> DataFrame:
-    """How many distinct ``repositories`` and ``owners`` have each value."""
-    places = candidates.select("value", "repository", "owner").distinct()
-    by_owner = places.groupBy("value", "owner").agg(F.count("*").alias("repositories"))
-    return by_owner.groupBy("value").agg(F.sum("repositories").alias("repositories"), F.count("*").alias("owners"))
+    """How many distinct ``repositories`` and ``owners`` have each value, and from how many owners (``origins``) its texts come.
+
+    A text comes from that of its owners who has the value in the most texts.
+    """
+    # Within a struct, a missing owner or repository counts like any other.
+    places = candidates.select("value", "text_id", F.struct("repository").alias("repository"), F.struct("owner").alias("holder"))
+    held = places.select("value", "text_id", "holder").distinct()
+    sizes = held.groupBy("value", "holder").agg(F.count("*").alias("texts"))
+    texts = held.join(sizes, ["value", "holder"]).groupBy("value", "text_id").agg(F.max(F.struct("texts", "holder")).alias("first"))
+    origins = texts.select("value", "first.holder").distinct().groupBy("value").agg(F.count("*").alias("origins"))
+    owners = sizes.groupBy("value").agg(F.count("*").alias("owners"))
+    repositories = places.select("value", "repository").distinct().groupBy("value").agg(F.count("*").alias("repositories"))
+    return repositories.join(owners, "value").join(origins, "value")
 
 
 def find_secrets(documents: DataFrame, copied_owners: int = COPIED_OWNERS) -> DataFrame:
-    """Every finding with ``repositories``, ``owners`` and ``live``.
+    """Every finding with ``repositories``, ``owners``, ``origins`` and ``live``.
 
     ``documents`` has ``doc_id``, ``text``, ``repository`` and ``owner``.
     """
     candidates = keep(find_candidates(documents), "candidates")
-    found = candidates.join(count_owners(candidates), "value").withColumn("live", F.col("owners") < copied_owners)
+    found = candidates.join(count_owners(candidates), "value")
+    found = found.withColumn("live", (F.least("owners", "repositories") < copied_owners) | (F.col("origins") < 2))
     found = found.dropDuplicates(["doc_id", "text_id", "kind", "start"])
     own_kind = F.col("kind") == len(BASE_KINDS)
     document = Window.partitionBy("doc_id", "text_id")
