@@ -15,6 +15,7 @@ pieces of each length and joins them with that small table. The work on the
 driver therefore doesn't grow with the corpus, and the packing is as tight as
 if one machine had seen all pieces.
 
+``<|endoftext|>`` in a text is one token of its own, as the vocabulary defines it.
 A null text counts as empty, and an empty document is its end token alone.
 Repeated rows are packed each for itself. An empty table gives no pieces.
 Other columns of the documents are ignored.
@@ -42,6 +43,8 @@ END_ID = 2
 SLICE_BYTES = 1 << 25
 SALTS = 256
 
+#: Text that is one token, whatever stands around it.
+SPECIAL_TOKENS = {"<|endoftext|>": 50256}
 SPLIT_PATTERN = (
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 )
@@ -64,7 +67,7 @@ def load_encoding(path: str):
 
     with open(path, "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding("byte_bpe", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("byte_bpe", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=SPECIAL_TOKENS)
 
 
 class TextEncoder:
@@ -79,7 +82,7 @@ class TextEncoder:
 
     def __init__(self, path: str):
         encoding = load_encoding(path)
-        self.encode = encoding.encode_to_numpy
+        self.encode = functools.partial(encoding.encode_to_numpy, allowed_special="all")
         self.begins_word = np.array([encoding.decode_single_token_bytes(i)[:1] == b" " for i in range(encoding.n_vocab)])
 
     def __call__(self, texts: pa.Array) -> Iterator[np.ndarray]:
