@@ -88,7 +88,8 @@ def near_words(words: DataFrame) -> DataFrame:
 
     signed = words.select("word", "n").mapInArrow(sign, "word string, n long, signatures array<string>")
     signed = signed.select("word", "n", F.explode("signatures").alias("signature"))
-    signed = signed.select("word", "n", F.xxhash64("signature").alias("signature"))
+    # Stored, since both sides of the join read it.
+    signed = keep(signed.select("word", "n", F.xxhash64("signature").alias("signature")), "signatures")
     other = signed.select(F.col("word").alias("near"), F.col("n").alias("near_n"), "signature")
     found = signed.join(other, "signature").where("word < near AND levenshtein(word, near, 1) = 1")
     pairs = keep(found.select("word", "n", "near", "near_n").distinct(), "near_words")
