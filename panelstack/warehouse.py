@@ -1,18 +1,18 @@
 """Versioned Parquet tables in a shared folder.
 
-Plain Parquet has no MERGE and a table cannot be overwritten while it is
-being read, so every replacement of a keyed table is written as a new version
-folder (``v000001``, ``v000002`` ...). A version counts only once Spark's
-commit has written its ``_SUCCESS`` marker, so readers never see a half
-written table and a failed job leaves the previous version in force.
-Append-only tables (the audit log) are one folder, partitioned by day.
-
-Keyed tables that take upserts are split into key-hash buckets
-(``bucket=k/version=N``): a merge reads and rewrites only the buckets its
-batch touches, so the cost of a load follows the batch, not the table. A
-merge commits by writing a marker file ``_commits/N`` after its data; readers
-take, per bucket, the newest committed version at or after the last full
-replacement. Uncommitted folders of a failed attempt are never read.
+Plain Parquet has no MERGE and a table cannot be overwritten while it is being
+read. So every write goes to a folder of its own, named by a random token, and
+counts only once it is committed. Writers never share a folder, readers never
+see a half written table, and a failed job leaves the previous state in force.
+
+- Replaced tables: each replacement is a folder ``v000001-<token>``, committed
+  by Spark's ``_SUCCESS`` marker. The greatest name is current.
+- Keyed tables, which take upserts, are split into key-hash buckets. A merge
+  reads and rewrites only the buckets that its batch touches, so the cost of a
+  load follows the batch, not the table. Commit ``n`` is the file
+  ``_commits/n``, which lists the folder and size of every bucket. Only one
+  writer can create it; another that began from the same state merges again.
+- Append-only tables: each append is a folder ``append=<token>``.
 
 All listing goes through the Hadoop FileSystem API, so the same code works on
 local disk and on cluster storage.
@@ -20,8 +20,11 @@ local disk and on cluster storage.
 
 from __future__ import annotations
 
+import json
 import math
+import uuid
 from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,9 +32,7 @@ from pyspark.sql.types import StructType
 
 from panelstack.session import cut_lineage
 
-_VERSION_PREFIX = "v"
 _COMMITS = "_commits"
-_BUCKETS_FILE = "_buckets"
 BUCKETS_CONF = "spark.panelstack.tableBuckets"
 # A table that outgrows its buckets is rewritten into more, each of about this size.
 TARGET_BUCKET_BYTES = 256 * 1024 * 1024
@@ -42,6 +43,15 @@ def key_bucket(keys: Sequence[str], buckets: int) -> Column:
     return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
 
 
+class Snapshot(NamedTuple):
+    """One committed state of a keyed table: folder and bytes of every bucket that has rows."""
+
+    number: int
+    buckets: int
+    folders: dict[int, str]
+    sizes: dict[int, int]
+
+
 class Warehouse:
     """A folder of named tables; ``root`` must be reachable by every executor."""
 
@@ -56,194 +66,133 @@ class Warehouse:
         conf = self.spark.sparkContext._jsc.hadoopConfiguration()
         return hpath.getFileSystem(conf), hpath
 
-    def _exists(self, path: str) -> bool:
+    def _list_names(self, path: str) -> list[str]:
         fs, hpath = self._fs_path(path)
-        return bool(fs.exists(hpath))
-
-    def _versions(self, name: str) -> list[int]:
-        fs, hpath = self._fs_path(self.path(name))
         if not fs.exists(hpath):
             return []
-        found = []
-        for status in fs.listStatus(hpath):
-            child = status.getPath().getName()
-            if status.isDirectory() and child.startswith(_VERSION_PREFIX) and child[1:].isdigit():
-                if fs.exists(status.getPath().suffix("/_SUCCESS")):
-                    found.append(int(child[1:]))
-        return sorted(found)
+        return [st.getPath().getName() for st in fs.listStatus(hpath)]
+
+    def _read_text(self, path: str) -> str:
+        fs, hpath = self._fs_path(path)
+        stream = fs.open(hpath)
+        try:
+            return self.spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+        finally:
+            stream.close()
+
+    def _create_once(self, path: str, text: str) -> bool:
+        """Create a file with its whole text at once; False if it already exists."""
+        draft = f"{path}.{uuid.uuid4().hex}"
+        fs, hdraft = self._fs_path(draft)
+        out = fs.create(hdraft, False)
+        out.write(bytearray(text.encode("utf-8")))
+        out.close()
+        _, hpath = self._fs_path(path)
+        if fs.getUri().getScheme() != "file":
+            return bool(fs.rename(hdraft, hpath))
+        # A local rename would replace the file of another writer; a link can't.
+        jvm = self.spark.sparkContext._jvm
+        link, existing = (jvm.java.io.File(fs.makeQualified(own).toUri().getPath()).toPath() for own in (hpath, hdraft))
+        if jvm.java.nio.file.Files.exists(link, self.spark.sparkContext._gateway.new_array(jvm.java.nio.file.LinkOption, 0)):
+            return False
+        try:
+            jvm.java.nio.file.Files.createLink(link, existing)
+        except Exception as error:
+            if "FileAlreadyExistsException" in str(error):
+                return False
+            raise
+        return True
 
     # -- table API ------------------------------------------------------------
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
-    def current_path(self, name: str) -> str | None:
-        versions = self._versions(name)
-        if not versions:
-            return None
-        return f"{self.path(name)}/{_VERSION_PREFIX}{versions[-1]:06d}"
+    def names(self, prefix: str) -> list[str]:
+        """Names of the tables that begin with ``prefix``, sorted."""
+        return sorted(name for name in self._list_names(self.root) if name.startswith(prefix))
 
-    def exists(self, name: str) -> bool:
-        return self.is_keyed(name) or self.current_path(name) is not None
+    def _versions(self, name: str) -> list[str]:
+        """Committed replacement folders of a table, oldest first."""
+        fs, hpath = self._fs_path(f"{self.path(name)}/v*/_SUCCESS")
+        return sorted(status.getPath().getParent().getName() for status in fs.globStatus(hpath) or [])
 
     def read(self, name: str, schema: StructType | None = None) -> DataFrame | None:
         """The current version of a table, or None when it was never written."""
-        if self.is_keyed(name):
-            return self._read_current(name, schema)
-        path = self.current_path(name)
-        if path is None:
+        snapshot = self._snapshot(name)
+        if snapshot is not None:
+            return self._read_buckets(snapshot.folders, schema)
+        versions = self._versions(name)
+        if not versions:
             return None
-        reader = self.spark.read
-        if schema is not None:
-            reader = reader.schema(schema)
-        return reader.parquet(path)
+        reader = self.spark.read if schema is None else self.spark.read.schema(schema)
+        return reader.parquet(f"{self.path(name)}/{versions[-1]}")
 
     def read_or_empty(self, name: str, schema: StructType) -> DataFrame:
         found = self.read(name, schema)
-        if found is None:
-            return self.spark.createDataFrame([], schema)
-        return found
+        return self.spark.createDataFrame([], schema) if found is None else found
 
-    def replace(self, name: str, df: DataFrame, partition_by: list[str] | None = None) -> DataFrame:
+    def replace(self, name: str, df: DataFrame) -> DataFrame:
         """Write ``df`` as the next version of ``name`` and return the new version.
 
         The old version stays on disk untouched, so the input may itself be
         read from the table being replaced.
         """
         versions = self._versions(name)
-        fs, hpath = self._fs_path(self.path(name))
-        next_no = (versions[-1] + 1) if versions else 1
-        # Skip folders left by a failed attempt; they never got a marker.
-        while fs.exists(hpath.suffix(f"/{_VERSION_PREFIX}{next_no:06d}")):
-            next_no += 1
-        target = f"{self.path(name)}/{_VERSION_PREFIX}{next_no:06d}"
-        writer = df.write.mode("errorifexists")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(target)
+        number = int(versions[-1][1:].split("-")[0]) + 1 if versions else 1
+        target = f"{self.path(name)}/v{number:06d}-{uuid.uuid4().hex[:12]}"
+        df.write.parquet(target)
         return self.spark.read.schema(df.schema).parquet(target)
 
-    def append(self, name: str, df: DataFrame, partition_by: list[str] | None = None) -> None:
-        """Append rows to an append-only table (one folder, no versions)."""
-        writer = df.write.mode("append")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(self.path(name))
+    def append(self, name: str, df: DataFrame, partition_by: Sequence[str] = ()) -> None:
+        """Append rows to an append-only table; any number of jobs may do so at once."""
+        df.write.partitionBy(*partition_by).parquet(f"{self.path(name)}/append={uuid.uuid4().hex}")
 
     def read_appended(self, name: str, schema: StructType) -> DataFrame:
-        if not self._exists(self.path(name)):
+        if not self._list_names(self.path(name)):
             return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(self.path(name))
+        return self.spark.read.schema(schema).parquet(self.path(name)).select(*schema.fieldNames())
 
     # -- keyed, bucketed tables ---------------------------------------------------------
-    def _write_marker(self, path: str, text: str = "") -> None:
-        fs, hpath = self._fs_path(path)
-        out = fs.create(hpath, False)
-        out.write(bytearray(text.encode("utf-8")))
-        out.close()
-
-    def _list_names(self, path: str) -> list[str]:
-        fs, hpath = self._fs_path(path)
-        if not fs.exists(hpath):
-            return []
-        return [st.getPath().getName() for st in fs.listStatus(hpath)]
-
-    def names(self, prefix: str) -> list[str]:
-        """Names of the tables that begin with ``prefix``, sorted."""
-        return sorted(name for name in self._list_names(self.root) if name.startswith(prefix))
+    def _snapshot(self, name: str) -> Snapshot | None:
+        """The last committed state of a keyed table; None when it has none."""
+        numbers = [int(entry) for entry in self._list_names(f"{self.path(name)}/{_COMMITS}") if entry.isdigit()]
+        if not numbers:
+            return None
+        state = json.loads(self._read_text(f"{self.path(name)}/{_COMMITS}/{max(numbers)}"))
+        folders, sizes = ({int(bucket): value for bucket, value in state[part].items()} for part in ("folders", "sizes"))
+        return Snapshot(max(numbers), state["buckets"], folders, sizes)
 
-    def _commits(self, name: str) -> dict[int, str]:
-        """Committed writes of a keyed table: version number to kind ('merge' or 'full')."""
-        found = {}
-        for entry in self._list_names(f"{self.path(name)}/{_COMMITS}"):
-            number, _, kind = entry.partition(".")
-            if number.isdigit():
-                found[int(number)] = kind
-        return found
+    def _commit(self, name: str, state: Snapshot) -> bool:
+        """Make ``state`` the current one, unless another writer has committed its number."""
+        text = json.dumps({"buckets": state.buckets, "folders": state.folders, "sizes": state.sizes})
+        return self._create_once(f"{self.path(name)}/{_COMMITS}/{state.number}", text)
 
     def bucket_count(self, name: str) -> int:
-        """Buckets of a keyed table.
+        """Buckets of a keyed table; a new one begins with ``spark.panelstack.tableBuckets``, or one."""
+        snapshot = self._snapshot(name)
+        return snapshot.buckets if snapshot else int(self.spark.conf.get(BUCKETS_CONF, None) or 1)
 
-        The latest rewrite into more buckets counts, else the number the table
-        began with: ``spark.panelstack.tableBuckets``, or one.
-        """
-        splits = {number: kind for number, kind in self._commits(name).items() if "-" in kind}
-        if splits:
-            return int(splits[max(splits)].split("-")[1])
-        for entry in self._list_names(f"{self.path(name)}/{_BUCKETS_FILE}"):
-            if entry.isdigit():
-                return int(entry)
-        return int(self.spark.conf.get(BUCKETS_CONF, None) or 1)
-
-    def _split_if_grown(self, name: str, keys: Sequence[str], schema: StructType) -> None:
-        """Rewrite a table into more buckets once they hold twice ``TARGET_BUCKET_BYTES`` on average."""
-        buckets = self.bucket_count(name)
-        size = 0
-        for bucket, version in self._current_buckets(name).items():
-            fs, folder = self._fs_path(f"{self.path(name)}/bucket={bucket}/version={version}")
-            size += fs.getContentSummary(folder).getLength()
-        if size > 2 * TARGET_BUCKET_BYTES * buckets:
-            more = 1 << math.ceil(math.log2(size / TARGET_BUCKET_BYTES))
-            self._write_buckets(name, self.read_keyed(name, schema), keys, f"full-{more}", more)
-
-    def _bucket_folders(self, name: str) -> list[tuple[int, int]]:
-        """(bucket, version) of every data folder of a keyed table, from one glob."""
-        fs, hpath = self._fs_path(f"{self.path(name)}/bucket=*/version=*")
-        found = []
-        for status in fs.globStatus(hpath) or []:
-            version_dir = status.getPath().getName()
-            bucket_dir = status.getPath().getParent().getName()
-            found.append((int(bucket_dir.split("=", 1)[1]), int(version_dir.split("=", 1)[1])))
-        return found
-
-    def _current_buckets(self, name: str) -> dict[int, int]:
-        commits = self._commits(name)
-        if not commits:
-            return {}
-        floor = max((n for n, kind in commits.items() if kind.startswith("full")), default=0)
-        current: dict[int, int] = {}
-        for bucket, version in self._bucket_folders(name):
-            if version in commits and version >= floor and version > current.get(bucket, -1):
-                current[bucket] = version
-        return current
-
-    def is_keyed(self, name: str) -> bool:
-        return bool(self._commits(name))
-
-    def _read_current(self, name: str, schema: StructType | None,
-                      buckets: Sequence[int] | None = None) -> DataFrame | None:
-        current = self._current_buckets(name)
-        wanted = current if buckets is None else {b: current[b] for b in buckets if b in current}
-        paths = [f"{self.path(name)}/bucket={b}/version={v}" for b, v in sorted(wanted.items())]
-        if not paths:
+    def _read_buckets(self, folders: dict[int, str], schema: StructType | None) -> DataFrame | None:
+        if not folders:
             return None if schema is None else self.spark.createDataFrame([], schema)
         reader = self.spark.read if schema is None else self.spark.read.schema(schema)
-        return reader.parquet(*paths)
-
-    def read_keyed(self, name: str, schema: StructType, buckets: Sequence[int] | None = None) -> DataFrame:
-        """The current rows of a keyed table (optionally of some buckets only); empty when none."""
-        return self._read_current(name, schema, buckets)
-
-    def _next_version(self, name: str) -> int:
-        commits = self._commits(name)
-        number = (max(commits) + 1) if commits else 1
-        # Skip numbers used by failed attempts: their folders exist but were never committed.
-        used = {version for _, version in self._bucket_folders(name)}
-        while number in used:
-            number += 1
-        return number
-
-    def _write_buckets(self, name: str, rows: DataFrame, keys: Sequence[str], kind: str,
-                       buckets: int | None = None) -> None:
-        buckets = buckets or self.bucket_count(name)
-        if not self._list_names(f"{self.path(name)}/{_BUCKETS_FILE}"):
-            self._write_marker(f"{self.path(name)}/{_BUCKETS_FILE}/{buckets}")
-        version = self._next_version(name)
-        tagged = rows.withColumn("bucket", key_bucket(keys, buckets)).withColumn("version", F.lit(version))
+        return reader.parquet(*[folder for _, folder in sorted(folders.items())])
+
+    def _write_buckets(self, name: str, rows: DataFrame, keys: Sequence[str], buckets: int) -> tuple[dict[int, str], dict[int, int]]:
+        """Write rows into a new folder; folder and bytes of each bucket that got rows."""
+        target = f"{self.path(name)}/data-{uuid.uuid4().hex}"
+        tagged = rows.withColumn("bucket", key_bucket(keys, buckets))
         if buckets > 1:
             # One task per bucket: one file per bucket, each about TARGET_BUCKET_BYTES.
             tagged = tagged.repartition("bucket")
-        tagged.write.mode("append").partitionBy("bucket", "version").parquet(self.path(name))
-        self._write_marker(f"{self.path(name)}/{_COMMITS}/{version:06d}.{kind}")
+        tagged.write.partitionBy("bucket").parquet(target)
+        fs, pattern = self._fs_path(f"{target}/bucket=*")
+        folders, sizes = {}, {}
+        for status in fs.globStatus(pattern) or []:
+            bucket = int(status.getPath().getName().split("=")[1])
+            folders[bucket] = f"{target}/bucket={bucket}"
+            sizes[bucket] = fs.getContentSummary(status.getPath()).getLength()
+        return folders, sizes
 
     def merge_keyed(
         self,
@@ -257,31 +206,56 @@ class Warehouse:
 
         ``batch`` holds at most one row per key. ``merge(current_rows_of_touched_buckets,
         batch)`` returns the new rows of those buckets; the first write of a
-        table is the batch itself. The batch is checkpointed once (it is read
-        twice: for its bucket numbers and for the merge), and the set of
-        touched buckets is at most the bucket count, so collecting it is
-        bounded.
+        table is the batch itself. When another writer commits in the meantime,
+        the batch is merged again into what that writer left. The set of
+        touched buckets is at most the bucket count, so collecting it is bounded.
         """
-        buckets = self.bucket_count(name)
-        if not self.is_keyed(name):
-            self._write_buckets(name, batch.select(*schema.fieldNames()), keys, "merge", buckets)
-            self._split_if_grown(name, keys, schema)
-            return self.read_keyed(name, schema)
-        if buckets == 1:
-            current = self.read_keyed(name, schema)
-            self._write_buckets(name, merge(current, batch.select(*schema.fieldNames())), keys, "merge", 1)
-            self._split_if_grown(name, keys, schema)
-            return self.read_keyed(name, schema)
-        batch = cut_lineage(batch.select(*schema.fieldNames()))
-        touched = [r[0] for r in batch.select(key_bucket(keys, buckets).alias("b")).distinct().collect()]
-        if touched:
-            current = self.read_keyed(name, schema, touched)
-            self._write_buckets(name, merge(current, batch).select(*schema.fieldNames()), keys, "merge", buckets)
-            self._split_if_grown(name, keys, schema)
-        return self.read_keyed(name, schema)
+        batch = batch.select(*schema.fieldNames())
+        stored = False
+        while True:
+            before = self._snapshot(name)
+            if before is None:
+                buckets = self.bucket_count(name)
+                state = Snapshot(1, buckets, *self._write_buckets(name, batch, keys, buckets))
+            else:
+                touched = set(before.folders)
+                if before.buckets > 1:
+                    if not stored:
+                        # Read for its bucket numbers and again for the merge.
+                        batch, stored = cut_lineage(batch), True
+                    touched = {r[0] for r in batch.select(key_bucket(keys, before.buckets).alias("b")).distinct().collect()}
+                    if not touched:
+                        return self._read_buckets(before.folders, schema)
+                current = self._read_buckets({b: f for b, f in before.folders.items() if b in touched}, schema)
+                rows = merge(current, batch).select(*schema.fieldNames())
+                folders, sizes = self._write_buckets(name, rows, keys, before.buckets)
+                kept = [bucket for bucket in before.folders if bucket not in touched]
+                state = Snapshot(
+                    before.number + 1, before.buckets, {b: before.folders[b] for b in kept} | folders, {b: before.sizes[b] for b in kept} | sizes
+                )
+            if self._commit(name, state):
+                break
+        return self._read_buckets(self._split_if_grown(name, state, keys, schema).folders, schema)
 
     def replace_keyed(self, name: str, rows: DataFrame, keys: Sequence[str], schema: StructType) -> DataFrame:
         """Replace every bucket of keyed table ``name`` with ``rows`` (a full rewrite)."""
-        self._write_buckets(name, rows.select(*schema.fieldNames()), keys, "full")
-        self._split_if_grown(name, keys, schema)
-        return self.read_keyed(name, schema)
+        buckets = self.bucket_count(name)
+        folders, sizes = self._write_buckets(name, rows.select(*schema.fieldNames()), keys, buckets)
+        while True:
+            before = self._snapshot(name)
+            state = Snapshot(before.number + 1 if before else 1, buckets, folders, sizes)
+            if self._commit(name, state):
+                return self._read_buckets(self._split_if_grown(name, state, keys, schema).folders, schema)
+
+    def _split_if_grown(self, name: str, state: Snapshot, keys: Sequence[str], schema: StructType) -> Snapshot:
+        """Rewrite a table into more buckets once they hold twice ``TARGET_BUCKET_BYTES`` on average.
+
+        When another writer commits in the meantime, that is left to the next merge.
+        """
+        size = sum(state.sizes.values())
+        if size <= 2 * TARGET_BUCKET_BYTES * state.buckets:
+            return state
+        more = 1 << math.ceil(math.log2(size / TARGET_BUCKET_BYTES))
+        rows = self._read_buckets(state.folders, schema)
+        split = Snapshot(state.number + 1, more, *self._write_buckets(name, rows, keys, more))
+        return split if self._commit(name, split) else state

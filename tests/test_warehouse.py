@@ -1,12 +1,14 @@
 """Versioned and bucketed tables: merges touch only their buckets, commits are atomic."""
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
-from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from panelstack import schemas, warehouse
 from panelstack.operators.merge import upsert, upsert_newest
+from panelstack.plans import raw
 from panelstack.warehouse import Warehouse, key_bucket
 
 T = [dt.datetime(2026, 12, d, tzinfo=dt.timezone.utc) for d in range(1, 5)]
@@ -31,10 +33,10 @@ def test_merge_rewrites_only_touched_buckets(spark, scratch_dir):
     wh = Warehouse(spark, scratch_dir)
     first = rows(spark, [(f"c{i}", 0) for i in range(40)])
     wh.merge_keyed("t", first, ["chapter_id"], newest, schemas.RAW_CHAPTERS)
-    before = dict(wh._current_buckets("t"))
+    before = wh._snapshot("t").folders
     change = rows(spark, [("c3", 1)])
     out = wh.merge_keyed("t", change, ["chapter_id"], newest, schemas.RAW_CHAPTERS)
-    after = wh._current_buckets("t")
+    after = wh._snapshot("t").folders
     touched = change.select(key_bucket(["chapter_id"], 8)).first()[0]
     assert {b for b in after if after[b] != before.get(b)} == {touched}
     assert out.count() == 40
@@ -46,8 +48,7 @@ def test_uncommitted_write_is_ignored_and_full_replace_hides_older(spark, scratc
     wh = Warehouse(spark, scratch_dir)
     wh.merge_keyed("t", rows(spark, [("a", 0), ("b", 0), ("c", 0)]), ["chapter_id"], newest, schemas.RAW_CHAPTERS)
     # Data of a write that never committed (no marker): readers must not see it.
-    stray = rows(spark, [("a", 3)]).withColumn("bucket", key_bucket(["chapter_id"], 4)).withColumn("version", F.lit(2))
-    stray.write.mode("append").partitionBy("bucket", "version").parquet(wh.path("t"))
+    wh._write_buckets("t", rows(spark, [("a", 3)]), ["chapter_id"], 4)
     assert wh.read("t", schemas.RAW_CHAPTERS).filter("chapter_id = 'a'").first().payload == "a@0"
     out = wh.merge_keyed("t", rows(spark, [("b", 1)]), ["chapter_id"], newest, schemas.RAW_CHAPTERS)
     assert sorted(r.payload for r in out.collect()) == ["a@0", "b@1", "c@0"]
@@ -81,3 +82,19 @@ def test_a_table_begun_small_gains_buckets(spark, scratch_dir, monkeypatch):
     assert wh.bucket_count("grown") > 1
     changed = [("c5", -5), ("new", 1)]
     assert sorted(map(tuple, merge(changed).collect())) == sorted([row for row in rows if row[0] != "c5"] + changed)
+
+
+def test_writers_at_once_lose_and_repeat_nothing(spark, scratch_dir):
+    wh = Warehouse(spark, scratch_dir)
+    shared = [(f"c{i}", 0) for i in range(20)]
+    batches = [shared + [(f"w{w}-{i}", 1) for i in range(20)] for w in range(3)]
+    for _ in range(2):
+        jobs = [lambda batch=batch: wh.merge_keyed("t", rows(spark, batch), ["chapter_id"], newest, schemas.RAW_CHAPTERS) for batch in batches]
+        jobs += [lambda job=job: raw.record_report(wh, f"job {job}", T[0], {"received": job}) for job in range(8)]
+        with ThreadPoolExecutor(len(jobs)) as pool:
+            for done in [pool.submit(job) for job in jobs]:
+                done.result()
+        found = [r.chapter_id for r in wh.read("t", schemas.RAW_CHAPTERS).collect()]
+        assert sorted(found) == sorted({key for batch in batches for key, _ in batch})
+    reports = wh.read_appended(raw.REPORTS, StructType.fromDDL(raw.REPORT_SCHEMA)).collect()
+    assert sorted(r.value for r in reports) == sorted([*range(8)] * 2)
