@@ -102,6 +102,12 @@ def schema_differences(expected: StructType, actual: StructType) -> list[str]:
     return problems
 
 
+def changed_columns(expected: StructType, actual: StructType) -> list[str]:
+    """Names of the columns that only one side has or whose types differ, sorted; order and nullability don't count."""
+    sides = [{(f.name, _strip(f.dataType)) for f in schema.fields} for schema in (expected, actual)]
+    return sorted({name for name, _ in sides[0] ^ sides[1]})
+
+
 def assert_same_schema(target: StructType, batch: StructType) -> None:
     """Refuse a merge when the batch's columns or types changed (nullability is ignored)."""
     problems = schema_differences(target, batch)

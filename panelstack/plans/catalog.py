@@ -7,6 +7,10 @@ one merge; totals are one global count with partial aggregation.
 
 from __future__ import annotations
 
+import functools
+import string
+import unicodedata
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +22,7 @@ from panelstack.operators.paging import (
     paginate,
     where_optional,
 )
+from panelstack.operators.ranking import with_position
 from panelstack.plans import derived, raw, staging
 from panelstack.sources.tables import read_input
 
@@ -40,6 +45,28 @@ def newest_first() -> list:
     return [F.col("published_at").desc_nulls_first(), F.col("chapter_id").asc()]
 
 
+@functools.cache
+def _letter_map() -> tuple[str, str]:
+    """All characters whose canonical decomposition begins with a Latin letter, and those letters in upper case."""
+    first = {chr(code): unicodedata.normalize("NFD", chr(code))[0] for code in range(0x3000)}
+    letters = {own: base.upper() for own, base in first.items() if base in string.ascii_letters}
+    return "".join(letters), "".join(letters.values())
+
+
+def title_index(titles: DataFrame) -> DataFrame:
+    """Every title in linguistic order, with its place and the letter it stands under.
+
+    Base letters decide first, then accents, then case, whatever the title's
+    language. Spaces around a title don't count. Titles that begin with no Latin
+    letter stand under ``#``; missing and blank ones come last, without a letter.
+    """
+    named = titles.select("manga_id", "title", F.nullif(F.trim("title"), F.lit("")).alias("_name"))
+    order = [F.collate("_name", "UNICODE").asc_nulls_last(), F.col("manga_id").asc()]
+    letter = F.translate(F.left("_name", F.lit(1)), *_letter_map())
+    letter = F.when(letter.rlike("^[A-Z]"), letter).when(F.col("_name").isNotNull(), "#")
+    return with_position(named, order).select("position", letter.alias("letter"), "manga_id", "title")
+
+
 def matching_manga(staged: DataFrame, status: str | None, tag: str | None, content_rating: str | None) -> DataFrame:
     """Staged titles passing the optional status, tag and content-rating filters."""
     kept = where_optional(staged, {"status": status, "content_rating": content_rating})
@@ -152,3 +179,7 @@ def run_recent_chapters(spark: SparkSession, source_dir: str, limit=20, offset=0
 
 def run_recent_chapters_total(spark: SparkSession, source_dir: str) -> DataFrame:
     return recent_chapters_total(derived.chapter_fields(spark, source_dir, ["is_unavailable"]))
+
+
+def run_title_index(spark: SparkSession, source_dir: str) -> DataFrame:
+    return title_index(derived.title_fields(spark, source_dir, ["title"]))

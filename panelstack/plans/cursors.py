@@ -101,15 +101,23 @@ class CursorStore:
         row = lookup_cursor(self.warehouse.spark, self.seed if saved is None else saved, name).first()
         return None if row is None else row["last_pulled_at"]
 
-    def save(self, name: str, ts: dt.datetime, now: dt.datetime) -> DataFrame:
-        """Save one cursor and return all of them."""
+    def put(self, name: str, ts: dt.datetime, now: dt.datetime) -> None:
+        """Save one cursor."""
         row = self.warehouse.spark.createDataFrame([(name, ts, now)], schemas.CURSORS)
         self.warehouse.replace(self._table_name(name), row.coalesce(1))
+
+    def save(self, name: str, ts: dt.datetime, now: dt.datetime) -> DataFrame:
+        """Save one cursor and return all of them."""
+        self.put(name, ts, now)
         return self.table()
 
 
 class PendingCursors:
-    """Cursor saves of a job with several steps, held back until all steps have succeeded."""
+    """Cursor saves of a job with several steps, held back until all steps have succeeded.
+
+    All data is written by then, so if one save fails, the cursors saved before
+    it are right and the others repeat their work.
+    """
 
     def __init__(self, store: CursorStore):
         self.store = store

@@ -61,11 +61,17 @@ def statistics_trends(responses: DataFrame) -> DataFrame:
     )
 
 
-def title_history(pages: DataFrame) -> DataFrame:
-    """Every version of every title with the time it was valid; ``valid_to`` is NULL for the current one."""
+def title_states(pages: DataFrame, columns: list[str]) -> DataFrame:
+    """Some columns of every title at every time it was fetched: ``manga_id``, ``pulled_at`` and the columns."""
     occurrences = raw.title_occurrences(pages)
     staged = staging.stage_manga(occurrences, derived.DEFAULT_NOW, carry=raw.TITLE_ORDER)
-    states = keep_last(staged.select("manga_id", *VERSIONED, *raw.TITLE_ORDER), ["manga_id", "pulled_at"], raw.TITLE_ORDER[1:])
+    states = keep_last(staged.select("manga_id", *columns, *raw.TITLE_ORDER), ["manga_id", "pulled_at"], raw.TITLE_ORDER[1:])
+    return states.select("manga_id", "pulled_at", *columns)
+
+
+def title_history(pages: DataFrame) -> DataFrame:
+    """Every version of every title with the time it was valid; ``valid_to`` is NULL for the current one."""
+    states = title_states(pages, VERSIONED)
     in_time = Window.partitionBy("manga_id").orderBy("pulled_at")
     values = F.struct(*VERSIONED)
     begun = states.withColumn("_new", ~F.lag(values).over(in_time).eqNullSafe(values)).filter("_new")

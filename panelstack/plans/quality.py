@@ -13,10 +13,11 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from panelstack import schemas
-from panelstack.operators.merge import conform, schema_differences
-from panelstack.plans import derived, raw
+from panelstack.operators.merge import changed_columns, conform
+from panelstack.plans import derived, raw, staging
 from panelstack.plans.core import build_core_manga
 from panelstack.plans.follows import follows_from
 from panelstack.session import cut_lineage
@@ -51,7 +52,7 @@ def accepted(column: str, values: list[str], severity: str = "error") -> Rule:
 
 # Declared checks per table. Accepted values: the one catalogue source, the
 # publication statuses and the content ratings.
-SOURCES = ["mangadex"]
+SOURCES = [staging.DEFAULT_SOURCE]
 STATUSES = ["ongoing", "completed", "hiatus", "cancelled"]
 CONTENT_RATINGS = ["safe", "suggestive", "erotica", "pornographic"]
 
@@ -253,24 +254,28 @@ def run_require_columns(spark: SparkSession, source_dir: str) -> DataFrame:
     return require_columns({name: read_input_raw(spark, source_dir, name) for name, _, _ in REQUIRED_INPUTS})
 
 
-def schema_drift(batches: dict[str, DataFrame], expected: dict[str, object]) -> DataFrame:
-    """Per staged table: the new batch's row count, schema differences and whether a merge may go ahead."""
+def schema_drift(batches: dict[str, DataFrame], expected: dict[str, StructType]) -> DataFrame:
+    """Per batch: its rows, the columns that differ from the table it would be merged into, and whether a merge may go ahead."""
     out = None
     for name, batch in batches.items():
-        problems = schema_differences(expected[name], batch.schema)
+        changed = changed_columns(expected[name], batch.schema)
         part = batch.agg(F.count(F.lit(1)).cast("bigint").alias("batch_rows")).select(
             F.lit(name).alias("table_name"), "batch_rows",
-            F.array(*[F.lit(p) for p in problems]).cast("array<string>").alias("differences"),
-            F.lit(not problems).alias("ok"),
+            F.array(*[F.lit(column) for column in changed]).cast("array<string>").alias("differences"),
+            F.lit(not changed).alias("ok"),
         )
         out = part if out is None else out.unionByName(part)
     return out
 
 
 def run_schema_drift_check(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Compare freshly staged chapters with the chapter table as its files store it."""
+    """Compare fresh chapters with the table an older release left, and fresh titles with today's title table."""
+    batches = {
+        "stage_chapters": derived.chapter_fields(spark, source_dir, schemas.STAGED_CHAPTERS.fieldNames()[1:]),
+        "stage_manga": derived.staged_manga(spark, source_dir),
+    }
     stored = read_input_raw(spark, source_dir, "stored_chapters").schema
-    return schema_drift({"stored_chapters": derived.staged_chapters(spark, source_dir)}, {"stored_chapters": stored})
+    return schema_drift(batches, {"stage_chapters": stored, "stage_manga": schemas.STAGED_MANGA})
 
 
 # Descriptions attached to the follows table's columns when older rows are upgraded.

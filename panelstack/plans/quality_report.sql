@@ -177,7 +177,7 @@ q_titles AS (SELECT manga_id, pulled_at, CAST(rec AS VARCHAR) AS payload FROM la
   UNION ALL
   SELECT 'stg_manga' AS table_name, 'manga_id' AS column_name, 'unique' AS rule, 'error' AS severity, (SELECT count(*) FROM (SELECT manga_id FROM stg_manga WHERE manga_id IS NOT NULL GROUP BY manga_id HAVING count(*) > 1)) AS failures
   UNION ALL
-  SELECT 'stg_manga' AS table_name, 'source' AS column_name, 'accepted_values' AS rule, 'error' AS severity, (SELECT count(DISTINCT source) FROM stg_manga WHERE source IS NOT NULL AND source NOT IN ('mangadex')) AS failures
+  SELECT 'stg_manga' AS table_name, 'source' AS column_name, 'accepted_values' AS rule, 'error' AS severity, (SELECT count(DISTINCT source) FROM stg_manga WHERE source IS NOT NULL AND source NOT IN ('catalog')) AS failures
   UNION ALL
   SELECT 'stg_manga' AS table_name, 'status' AS column_name, 'accepted_values' AS rule, 'warn' AS severity, (SELECT count(DISTINCT status) FROM stg_manga WHERE status IS NOT NULL AND status NOT IN ('ongoing','completed','hiatus','cancelled')) AS failures
   UNION ALL

@@ -15,16 +15,18 @@ import json
 from collections.abc import Callable, Iterator, Mapping
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from panelstack.functions.payload import to_instant
 from panelstack.operators.dedup import keep_last
+from panelstack.session import cut_lineage
 from panelstack.sources.pages import with_page_data
 from panelstack.sources.tables import read_input
 
 # The source answers no request at this record offset or beyond.
 OFFSET_LIMIT = 10_000
+PAGE_SIZE = 100
 # fetch_page(window_start, window_end, offset, limit) -> list of records (dicts or JSON text)
 FetchPage = Callable[[dt.datetime, dt.datetime, int, int], list]
 
@@ -117,34 +119,55 @@ def read_windows(windows: DataFrame, fetch_page: FetchPage, page_size: int = 100
     return spread.mapInPandas(fetch, WINDOW_RECORDS)
 
 
-def read_recorded(answers: DataFrame) -> DataFrame:
-    """The records of every window of every crawl, from the source's recorded answers.
+WINDOW = ["crawl_no", "window_start", "window_end"]
 
-    Of the answers to one request, the last one with a ``data`` array counts. A
-    page is read up to its first record created at or after the window end;
-    records without a creation time are kept, records without an id are not. A
-    record that a crawl met more than once (on two pages, or in an overfull
-    window and again in one of its halves) is given once, from the shortest
-    window and there from the first place.
+
+def recorded_pages(answers: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
+    """The pages of every finished window of every crawl, each up to the window's end.
+
+    Of the answers to one request, the last one with a ``data`` array counts.
+    Pages are read in order until a short one, or until a record created at or
+    after the window end. A window that ends nowhere, because a page is missing
+    or the source's offset limit cuts it off, isn't finished and gives no rows.
+    Each finished window has at least one page, though maybe without records.
+    Columns: the window, ``page_offset``, ``answered_at`` and ``records``.
     """
-    request = ["crawl_no", "window_start", "window_end", "page_offset"]
     good = with_page_data(answers).filter(F.col("_data").isNotNull())
-    pages = keep_last(good.select(*request, "answered_at", "_data"), request, ["answered_at"])
-    records = pages.select(*request, F.transform("_data", lambda text: F.struct(
+    latest = keep_last(good.select(*WINDOW, "page_offset", "answered_at", "_data"), [*WINDOW, "page_offset"], ["answered_at"])
+    records = F.transform("_data", lambda text: F.struct(
         F.get_json_object(text, "$.id").alias("record_id"),
         to_instant(F.get_json_object(text, "$.attributes.createdAt")).alias("created_at"),
         text.alias("record"),
-    )).alias("_records"))
-    late = F.transform("_records", lambda r: F.coalesce(r["created_at"] >= F.col("window_end"), F.lit(False)))
-    first_late = F.array_position(late, True)
-    read = F.when(first_late > 0, first_late - 1).otherwise(F.size("_records")).cast("int")
-    rows = records.select(*request, F.posexplode(F.slice("_records", F.lit(1), read)).alias("position", "_r"))
-    found = rows.select(*request, "position", "_r.*").filter(F.col("record_id").isNotNull())
-    placed = found.withColumn("_length", F.unix_micros("window_start") - F.unix_micros("window_end")).withColumn(
-        "_place", F.struct(-F.col("page_offset"), -F.col("position"))
-    )
-    once = keep_last(placed, ["crawl_no", "record_id"], ["_length", "_place"])
-    return once.select(*request, "position", "record_id", "created_at", "record")
+    ))
+    pages = latest.select(*WINDOW, "page_offset", "answered_at", records.alias("records"))
+    late = F.transform("records", lambda r: F.coalesce(r["created_at"] >= F.col("window_end"), F.lit(False)))
+    read = F.when(F.array_contains(late, True), F.array_position(late, True) - 1).otherwise(F.size("records")).cast("int")
+    # Stored, since the windows' ends are found first and the pages read after that.
+    pages = cut_lineage(pages.withColumn("_read", read))
+    asked = Window.partitionBy(*WINDOW).orderBy("page_offset")
+    ends = F.col("_read") < page_size
+    reached = pages.select(*WINDOW, "page_offset", ends.alias("_ends"), (F.row_number().over(asked) - 1).alias("_place"))
+    reached = reached.filter(F.col("_ends") & (F.col("page_offset") == F.col("_place") * page_size))
+    last = reached.groupBy(*WINDOW).agg(F.min("page_offset").alias("_last"))
+    found = pages.join(last, WINDOW).filter(F.col("page_offset") <= F.col("_last"))
+    return found.select(*WINDOW, "page_offset", "answered_at", F.slice("records", F.lit(1), F.col("_read")).alias("records"))
+
+
+def page_records(pages: DataFrame) -> DataFrame:
+    """One row per record with an id on the given pages, with its place."""
+    place = [*WINDOW, "page_offset", "answered_at"]
+    rows = pages.select(*place, F.posexplode("records").alias("position", "_r"))
+    return rows.select(*place, "position", "_r.*").filter(F.col("record_id").isNotNull())
+
+
+def read_recorded(answers: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
+    """The records of every finished window of every crawl, from the source's recorded answers.
+
+    Records without a creation time are kept, records without an id are not. A
+    record that a crawl met more than once is given once, from its last place.
+    """
+    records = page_records(recorded_pages(answers, page_size)).drop("answered_at")
+    return keep_last(records, ["crawl_no", "record_id"], [*WINDOW[1:], "page_offset", "position"])
 
 
 def run_read_windows(spark: SparkSession, source_dir: str) -> DataFrame:

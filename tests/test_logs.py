@@ -5,6 +5,7 @@ The log lines below are made up for the tests.
 
 import math
 
+import pytest
 from pyspark.sql import functions as F
 
 from panelstack import schemas
@@ -81,12 +82,19 @@ def test_conform_adds_columns_defaults_and_comments(spark):
 
 
 def test_schema_drift_report(spark, data_root):
-    found = quality.run_schema_drift_check(spark, f"{data_root}/sf0.01").first()
-    assert not found.ok and found.batch_rows > 0
-    assert {"missing column chapter_number", "missing column pages"}.isdisjoint(found.differences)
-    assert any("chapter_number" in text for text in found.differences) and any("pages" in text for text in found.differences)
-    drifted = quality.schema_drift(
-        {"stg_chapters": spark.createDataFrame([], schemas.STAGED_CHAPTERS).drop("pages")},
-        {"stg_chapters": schemas.STAGED_CHAPTERS},
-    ).first()
-    assert not drifted.ok and drifted.differences == ["missing column pages"]
+    found = {r.table_name: r for r in quality.run_schema_drift_check(spark, f"{data_root}/sf0.01").collect()}
+    changed = ["chapter_number", "created_at_source", "pages", "updated_at_source", "uploader"]
+    assert found["stage_chapters"].differences == changed and not found["stage_chapters"].ok
+    assert found["stage_manga"].differences == [] and found["stage_manga"].ok and found["stage_manga"].batch_rows > 0
+
+
+def test_failed_error_checks_stop_a_run(spark):
+    def checked(*sources):
+        rows = spark.createDataFrame([(str(i), source) for i, source in enumerate(sources)], "manga_id string, source string")
+        rules = [quality.nn("manga_id"), quality.accepted("source", quality.SOURCES), quality.accepted("source", ["none"], "warn")]
+        return quality.run_checks({"stg_manga": rows}, {"stg_manga": rules})
+
+    passing = quality.enforce(checked("catalog", "catalog", None))
+    assert [(r.failures, r.status) for r in passing.collect()] == [(0, "pass"), (0, "pass"), (1, "warn")]
+    with pytest.raises(quality.QualityError, match="1 error checks failed: stg_manga.source accepted_values"):
+        quality.enforce(checked("catalog", "other"))

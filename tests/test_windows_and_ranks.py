@@ -16,7 +16,10 @@ from panelstack import schemas
 from panelstack.operators.percentiles import approx_percentiles, exact_percentiles
 from panelstack.operators.ranking import with_position
 from panelstack.plans.windows import WindowTooFull, date_windows, key_batches, split_windows
+from panelstack.plans import crawls
+from panelstack.plans.cursors import CursorStore
 from panelstack.sources.remote import read_recorded, read_windows
+from panelstack.warehouse import Warehouse
 
 UTC = dt.timezone.utc
 
@@ -185,19 +188,45 @@ def test_windows_over_the_offset_limit_are_read_in_full(spark):
         read_windows(windows, paged_source(same), page_size=5, offset_limit=20).collect()
 
 
-def test_recorded_answers(spark):
-    # Made-up answers: an error answered again, a copy, a record on two pages, one beyond the window, one window halved.
-    def body(*records):
-        return json.dumps({"data": [{"id": i, "attributes": {"createdAt": at}} for i, at in records]})
+def recorded(*records):
+    return json.dumps({"data": [{"id": i, "attributes": {"createdAt": at}} for i, at in records]})
+
 
+def test_recorded_answers(spark):
+    # Made-up answers, two records a page: an error answered again, a copy, a record on two pages, one beyond the window.
     a, b, late = ("a", "2024-01-01T05:00:00Z"), ("b", None), ("late", "2024-01-09T00:00:00+00:00")
-    week, half = (d(2024, 1, 1), d(2024, 1, 8)), (d(2024, 1, 1), d(2024, 1, 4))
+    week, half, cut = (d(2024, 1, 1), d(2024, 1, 8)), (d(2024, 1, 1), d(2024, 1, 4)), (d(2024, 2, 1), d(2024, 2, 8))
+    rows = [
+        (1, *week, 0, d(2025, 1, 1), '{"result": "error"}'), (1, *week, 0, d(2025, 1, 2), recorded(a, b)),
+        (1, *week, 0, d(2025, 1, 2), recorded(a, b)), (1, *week, 2, d(2025, 1, 3), recorded(b, late)),
+        (1, *week, 4, d(2025, 1, 3), recorded(("after the end", None))), (1, *half, 0, d(2025, 1, 4), recorded(a)),
+        (1, *cut, 0, d(2025, 1, 5), recorded(("cut off", None), b)), (1, *cut, 4, d(2025, 1, 5), recorded()),
+        (2, *week, 0, d(2025, 1, 5), recorded((None, None))),
+    ]
+    found = read_recorded(spark.createDataFrame(rows, schemas.SOURCE_PAGES), page_size=2).collect()
+    assert {(r.crawl_no, r.record_id, r.window_end.day, r.page_offset, r.position) for r in found} == {(1, "a", 8, 0, 0), (1, "b", 8, 2, 0)}
+    assert len(found) == 2
+
+
+def test_a_crawl_is_loaded_up_to_its_first_gap(spark, scratch_dir):
+    # Made-up crawl: a full window in two halves, an empty window, a failed one, and one behind it.
+    def window(first, last, *records, crawl=1):
+        return crawl, d(2024, 1, first), d(2024, 1, last), 0, d(2025, 1, 1), recorded(*records) if records != (None,) else "{}"
+
     rows = [
-        (1, *week, 0, d(2025, 1, 1), '{"result": "error"}'), (1, *week, 0, d(2025, 1, 2), body(a, b)),
-        (1, *week, 0, d(2025, 1, 2), body(a, b)), (1, *week, 100, d(2025, 1, 3), body(b, late, ("after", None))),
-        (1, *half, 0, d(2025, 1, 4), body(a)), (2, *week, 0, d(2025, 1, 5), body((None, None), a)),
+        window(1, 9, *[("full", None)] * 100), window(1, 5, ("a", None), ("a", None), ("b", None)), window(5, 9, ("c", None)), window(9, 12),
+        window(12, 15, None), window(15, 20, ("behind", None)), window(1, 5, None, crawl=2), window(5, 9, ("x", None), crawl=2),
     ]
-    found = read_recorded(spark.createDataFrame(rows, schemas.SOURCE_PAGES)).collect()
-    places = {(r.crawl_no, r.record_id, r.window_end.day, r.page_offset, r.position) for r in found}
-    assert places == {(1, "a", 4, 0, 0), (1, "b", 8, 0, 1), (2, "a", 8, 0, 1)}
-    assert len(found) == 3
+    warehouse = Warehouse(spark, scratch_dir)
+    cursors = CursorStore(warehouse)
+
+    def load(answers):
+        found = crawls.load_crawl(warehouse, cursors, spark.createDataFrame(answers, schemas.SOURCE_PAGES), d(2025, 2, 1), windows_per_write=2)
+        titles = {r.manga_id for r in warehouse.read("raw_titles", schemas.RAW_TITLES).collect()}
+        return {(r.crawl_no, r.window_start.day, r.window_end.day, r.records) for r in found.collect()}, titles, cursors.get("load_crawl_1").day
+
+    first = {(1, 1, 5, 2), (1, 5, 9, 1), (1, 9, 12, 0)}
+    assert load(rows + rows[:3]) == (first, {"a", "b", "c"}, 12)
+    assert cursors.get("load_crawl_2") is None
+    later = load([*rows, window(12, 15, ("d", None))])
+    assert later == (first | {(1, 12, 15, 1), (1, 15, 20, 1)}, {"a", "b", "c", "d", "behind"}, 20)
