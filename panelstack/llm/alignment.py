@@ -41,6 +41,8 @@ from panelstack.llm.packing import load_encoding, vocabulary_path
 from panelstack.llm.store import keep, read_table
 from panelstack.llm.words import text_slices
 
+#: Text aligned at once; its words and links take about a hundred times as much memory.
+SLICE_BYTES = 1 << 21
 #: Fewer pairs than this are sent to every task.
 COMMON_PAIRS = 100_000
 #: A space that ends the text begins no word.
@@ -180,7 +182,7 @@ def align_tokens(documents: DataFrame, byte_path: str, piece_path: str) -> DataF
     def align(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabularies = load_vocabularies(byte_path, piece_path)
         for batch in batches:
-            for part in text_slices(batch, "text"):
+            for part in text_slices(batch, "text", SLICE_BYTES):
                 columns = [part.column("doc_id").cast(pa.int64()), *align_texts(part.column("text"), vocabularies)]
                 yield pa.record_batch(columns, names=names)
 

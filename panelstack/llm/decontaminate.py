@@ -2,7 +2,9 @@
 
 Texts become templates: numbers, units and names turn into typed placeholders,
 other words lose case and punctuation. Windows of five template words are
-hashed and joined with the windows of the benchmark. A bitmap of fixed size
+hashed and joined with the windows of the benchmark. The capital of a word that
+opens a sentence says nothing, so windows with such words are read twice: with
+them as ordinary words, and as names. A bitmap of fixed size
 lets each task drop nearly all windows before the join.
 
 Matching windows that lie at one distance belong to one occurrence. Its slots
@@ -75,12 +77,12 @@ def space_out(texts: pa.Array) -> pa.Array:
     return texts
 
 
-def template_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Template code and real value of every word that has letters or digits, whether it opens a sentence or line, and the bounds of each text."""
+def template_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Of every word that has letters or digits its template code, the same with capitalised sentence openers as names, its real value and whether it opens a sentence or line; and the bounds of each text."""
     words = split_words(space_out(texts))
     data = words.data
     if not len(words.starts):
-        return np.zeros(0, np.uint64), np.zeros(0, np.uint64), np.zeros(0, bool), words.rows
+        return *np.zeros((3, 0), np.uint64), np.zeros(0, bool), words.rows
     seen = np.flatnonzero(VISIBLE[data])
     core = np.searchsorted(seen, words.starts)
     begins = np.append(seen, len(data))[core]
@@ -95,10 +97,11 @@ def template_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray,
     values = hash_words(words._replace(starts=begins, ends=ends), CORE_CODES)
     first, second = data[begins], data[np.minimum(begins + 1, ends - 1)]
     codes = values.copy()
-    codes[UPPER[first] & LOWER[second] & ~opens] = NAME
+    capital = UPPER[first] & LOWER[second]
+    codes[capital & ~opens] = NAME
     codes[np.isin(values, UNIT_VALUES)] = UNIT
     codes[DIGIT[first]] = NUMBER
-    return codes, values, opens, rows
+    return codes, np.where(capital & opens, NAME, codes), values, opens, rows
 
 
 UNIT_VALUES = np.sort(hash_words(split_words(pa.array([UNITS])), CORE_CODES))
@@ -128,28 +131,31 @@ def list_windows(texts: DataFrame, bitmap: np.ndarray | None = None, widths: Ite
     def windows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in text_slices(batch, "text"):
-                codes, values, opens, rows = template_words(part.column("text"))
-                hashes, starts = window_hashes(codes, rows, WINDOW_WORDS)
-                slot = codes <= NAME
-                slots = np.concatenate([[0], np.cumsum(slot)])
-                literal = WINDOW_WORDS - (slots[starts + WINDOW_WORDS] - slots[starts]) >= LITERAL_WORDS
-                kinds = [(WINDOW_WORDS, True, hashes[literal], starts[literal])]
+                codes, named, values, opens, rows = template_words(part.column("text"))
+                kinds = []
+                for own, wanted in ((codes, np.ones(len(codes), dtype=bool)), (named, named != codes)):
+                    hashes, starts = window_hashes(own, rows, WINDOW_WORDS)
+                    slots, new = (np.concatenate([[0], np.cumsum(marks)]) for marks in (own <= NAME, wanted))
+                    literal = WINDOW_WORDS - (slots[starts + WINDOW_WORDS] - slots[starts]) >= LITERAL_WORDS
+                    literal &= new[starts + WINDOW_WORDS] > new[starts]
+                    kinds.append((WINDOW_WORDS, own <= NAME, hashes[literal], starts[literal]))
                 lengths = np.diff(rows)
-                lengths[np.searchsorted(rows, starts[literal], side="right") - 1] = 0
+                lengths[np.searchsorted(rows, kinds[0][3], side="right") - 1] = 0
                 for width in real_widths:
                     hashes, starts = real_windows(values, opens, rows, width)
                     if shared.value is None:
                         own = lengths[np.searchsorted(rows, starts, side="right") - 1]
                         wanted = np.minimum(own, WINDOW_WORDS) == width
                         hashes, starts = hashes[wanted], starts[wanted]
-                    kinds.append((width, False, hashes, starts))
-                for width, template, hashes, starts in kinds:
+                    kinds.append((width, None, hashes, starts))
+                for width, slot, hashes, starts in kinds:
                     if shared.value is not None:
                         bit = hashes % np.uint64(BITMAP_BITS)
                         known = (shared.value[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8)) & 1 == 1
                         hashes, starts = hashes[known], starts[known]
                     row = np.searchsorted(rows, starts, side="right") - 1
-                    found = [values[at : at + width][slot[at : at + width] & template].view(np.int64) for at in starts]
+                    template = slot is not None
+                    found = [values[at : at + width][slot[at : at + width]].view(np.int64) if template else [] for at in starts]
                     columns = [
                         part.column("id").take(pa.array(row)), pa.array(starts - rows[row]), pa.array(np.full(len(row), width)),
                         pa.array(np.full(len(row), template)), pa.array(hashes.view(np.int64)), pa.array(found, pa.list_(pa.int64())),

@@ -11,7 +11,8 @@ shingles is at least 0.9. The join loses no link and never compares all pairs:
 3. In a neighbourhood, shingles are hashed into groups and the group counts of
    a set are a point. The points are packed into an R-tree. The sum of the
    smaller counts bounds the overlap of two sets, so boxes and points whose
-   bound is too low are skipped. Surviving pairs are verified on the sets.
+   bound is too low are skipped. Most sets have no partner within the bound and
+   go before any shingles are sent. Surviving pairs are verified on the sets.
 4. Links that only join classes already joined are not searched for. The links
    found have the same connected components as all links.
 
@@ -39,13 +40,14 @@ from panelstack.llm.words import FOLDED_CODES, hash_words, mix, split_words, tex
 
 SHINGLE_WORDS = 3
 SIMILARITY = (9, 10)
-GROUPS = 64
+GROUPS = 256
 LEAF = 16
 PART_ROWS = 1500
 #: A segment with fewer shingles says little and doesn't merge neighbourhoods.
 STRONG = 3
 
 SET_SCHEMA = "doc_id long, n_shingles long, set_id long"
+MEMBER_COLUMNS = ["set_id", "area", "part", "low", "high"]
 
 
 def shingle_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
@@ -105,22 +107,30 @@ def segment_keys(shingles: np.ndarray, similarity: tuple[int, int]) -> tuple[np.
     return np.concatenate(strong), np.concatenate(weak)
 
 
+def group_counts(shingles: np.ndarray) -> np.ndarray:
+    """The number of shingles in each of ``GROUPS`` groups; they add up to the size of the set."""
+    shift = np.uint64(64 - int(np.log2(GROUPS)))
+    return np.bincount((mix(shingles) >> shift).astype(np.int64), minlength=GROUPS).astype("<i4")
+
+
 def describe_sets(documents: DataFrame, similarity: tuple[int, int] = SIMILARITY, width: int = SHINGLE_WORDS) -> DataFrame:
-    """Per document the size and name of its set, and the names of the set's segments.
+    """Per document the size and name of its set, the set's group counts, and the names of its segments.
 
-    A text that a task has met before gets no segments again.
+    A text that a task has met before gets no counts and segments again.
     """
 
     def describe(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in text_slices(batch, "text"):
-                sizes, names, keys, weak, seen = [], [], [], [], set()
+                sizes, names, counts, keys, weak, seen = [], [], [], [], [], set()
                 for shingles in shingle_sets(part.column("text"), width):
                     name = set_id(shingles)
                     sizes.append(len(shingles))
                     names.append(name)
                     found = ([], [])
-                    if len(shingles) and name not in seen:
+                    new = len(shingles) and name not in seen
+                    counts.append(group_counts(shingles).tobytes() if new else None)
+                    if new:
                         found = [own.view(np.int64) for own in segment_keys(shingles, similarity)]
                     seen.add(name)
                     keys.append(found[0])
@@ -128,11 +138,11 @@ def describe_sets(documents: DataFrame, similarity: tuple[int, int] = SIMILARITY
                 lists = pa.list_(pa.int64())
                 columns = [
                     part.column("doc_id").cast(pa.int64()), pa.array(sizes, pa.int64()), pa.array(names, pa.int64()),
-                    pa.array(keys, lists), pa.array(weak, lists),
+                    pa.array(counts, pa.binary()), pa.array(keys, lists), pa.array(weak, lists),
                 ]
-                yield pa.record_batch(columns, names=["doc_id", "n_shingles", "set_id", "strong", "weak"])
+                yield pa.record_batch(columns, names=["doc_id", "n_shingles", "set_id", "counts", "strong", "weak"])
 
-    schema = f"{SET_SCHEMA}, strong array<long>, weak array<long>"
+    schema = f"{SET_SCHEMA}, counts binary, strong array<long>, weak array<long>"
     return documents.select("doc_id", "text").mapInArrow(describe, schema)
 
 
@@ -146,15 +156,11 @@ def shared_segments(described: DataFrame, column: str) -> DataFrame:
 class CountTree:
     """A packed R-tree over the group counts of sets."""
 
-    def __init__(self, sets: list[np.ndarray], groups: int, leaf: int):
-        self.sizes = np.array([len(own) for own in sets])
-        order = np.argsort(self.sizes, kind="stable")
-        self.order, self.sizes = order, self.sizes[order]
-        shift = np.uint64(64 - int(np.log2(groups)))
-        self.points = np.array(
-            [np.bincount((mix(sets[i]) >> shift).astype(np.int64), minlength=groups) for i in order], dtype=np.int32
-        )
-        self.leaves = np.arange(0, len(sets), leaf)
+    def __init__(self, points: np.ndarray, leaf: int = LEAF):
+        sizes = points.sum(axis=1)
+        self.order = np.argsort(sizes, kind="stable")
+        self.points, self.sizes = points[self.order], sizes[self.order]
+        self.leaves = np.arange(0, len(points), leaf)
         self.highest = np.maximum.reduceat(self.points, self.leaves)
         self.smallest = self.sizes[self.leaves]
         self.leaf = leaf
@@ -169,7 +175,20 @@ class CountTree:
         return rows[bound * (part + whole) >= part * (self.sizes[rows] + size)]
 
 
-def link_sets(left: list[int], right: list[int], sets: list[np.ndarray], similarity: tuple[int, int]) -> list[tuple[int, int]]:
+def have_partners(left: np.ndarray, right: np.ndarray, points: np.ndarray, similarity: tuple[int, int]) -> np.ndarray:
+    """Which members may be linked to one of the other side, as far as their group counts tell."""
+    found = np.zeros(len(points), dtype=bool)
+    tree = CountTree(points[right])
+    members = right[tree.order]
+    for i in left:
+        near = members[tree.near(points[i], points[i].sum(), similarity)]
+        near = near[near != i]
+        found[near] = True
+        found[i] |= len(near) > 0
+    return found
+
+
+def link_sets(left: np.ndarray, right: np.ndarray, sets: list[np.ndarray], similarity: tuple[int, int]) -> list[tuple[int, int]]:
     """Links between ``left`` and ``right`` members that join all that linked pairs would join."""
     part, whole = similarity
     root = np.arange(len(sets))
@@ -180,11 +199,11 @@ def link_sets(left: list[int], right: list[int], sets: list[np.ndarray], similar
             i = root[i]
         return i
 
-    tree = CountTree([sets[i] for i in right], GROUPS, LEAF)
-    queries = tree if left is right else CountTree([sets[i] for i in left], GROUPS, LEAF)
-    members = np.array(right)[tree.order]
+    tree = CountTree(np.array([group_counts(sets[i]) for i in right]))
+    queries = tree if left is right else CountTree(np.array([group_counts(sets[i]) for i in left]))
+    members = right[tree.order]
     links = []
-    for place, i in enumerate(np.array(left)[queries.order]):
+    for place, i in enumerate(left[queries.order]):
         for j in members[tree.near(queries.points[place], len(sets[i]), similarity)]:
             a, b = top(i), top(j)
             if a == b:
@@ -217,8 +236,22 @@ def find_links(documents: DataFrame, described: DataFrame, similarity: tuple[int
     members = members.withColumn("other", other).select(
         "set_id", "area", "part", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high")
     )
-    holders = described.groupBy("set_id").agg(F.min("doc_id").alias("doc_id"))
-    texts = documents.select("doc_id", "text").join(holders.join(members.select("set_id").distinct(), "set_id"), "doc_id")
+    holders = described.groupBy("set_id").agg(F.min("doc_id").alias("doc_id"), F.max("counts").alias("counts"))
+
+    def sides(rows: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
+        low = np.flatnonzero(rows["part"] == rows["low"])
+        return low, low if rows["low"].iat[0] == rows["high"].iat[0] else np.flatnonzero(rows["part"] == rows["high"])
+
+    def drop_lonely(rows: pd.DataFrame) -> pd.DataFrame:
+        low, high = sides(rows)
+        points = np.stack([np.frombuffer(own, dtype="<i4") for own in rows["counts"]])
+        own = have_partners(low, high, points, similarity) if len(low) and len(high) else np.zeros(len(rows), dtype=bool)
+        return rows.loc[own, MEMBER_COLUMNS]
+
+    counted = members.join(holders.select("set_id", "counts"), "set_id").select(*MEMBER_COLUMNS, "counts")
+    members = counted.groupBy("area", "low", "high").applyInPandas(drop_lonely, counted.drop("counts").schema)
+    members = keep(members, "members")
+    texts = documents.select("doc_id", "text").join(holders.drop("counts").join(members.select("set_id").distinct(), "set_id"), "doc_id")
 
     def to_sets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -235,9 +268,8 @@ def find_links(documents: DataFrame, described: DataFrame, similarity: tuple[int
 
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
         sets = [own.view(np.uint64) for own in rows["shingles"]]
-        low = np.flatnonzero(rows["part"] == rows["low"]).tolist()
-        high = low if rows["low"].iat[0] == rows["high"].iat[0] else np.flatnonzero(rows["part"] == rows["high"]).tolist()
-        links = link_sets(low, high, sets, similarity) if low and high else []
+        low, high = sides(rows)
+        links = link_sets(low, high, sets, similarity) if len(low) and len(high) else []
         names = rows["set_id"].to_numpy()
         return pd.DataFrame({"a": names[[i for i, _ in links]], "b": names[[j for _, j in links]]}, dtype="int64")
 

@@ -13,7 +13,9 @@ path. A page without such a container, or without a host, uses its own candidate
 Menus, headers, footers, sidebars, notices, adverts, forms, comments, scripts
 and styles are left out wherever they stand. Where only a class, id or role says
 so, a container around most of the page's main text stays, since such a name then
-describes the layout (``sidebar-left``). Character references are decoded,
+describes the layout (``sidebar-left``). Within an article a header holds its
+headline and lead and stays, and the id of a section names its topic
+(``related-work``), so only ids for comments count there. Character references are decoded,
 white space within a block becomes one space, and blocks are joined by one line
 feed in page order.
 
@@ -34,13 +36,16 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelstack.llm.store import read_table
+from panelstack.llm.store import keep, read_table
 
 #: A container with this share of a page's running text holds a part of the article.
 MOST = 0.7
+#: Keys over which the pages of one host are spread.
+SHARES = 32
 
 MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
+    r"|<svg\b[^>]*/>"
     r"|<(script|style|noscript|template|iframe|svg|select|textarea|title)\b[^>]*>.*?(?:</\1\s*>|\Z)"
     r"|<(/?)([a-zA-Z][\w:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>"
     r"|<[/!?a-zA-Z][^>]*>",
@@ -84,7 +89,7 @@ class Container(NamedTuple):
     rank: int
 
 
-def describe_container(tag: str, attributes: str) -> tuple[str, bool, set[str]]:
+def describe_container(tag: str, attributes: str, in_article: bool) -> tuple[str, bool, set[str]]:
     """The container's step in a path, whether its content is always left out, and its names that speak for that."""
     classes, names, hidden = [], set(), False
     for name, *values in ATTRIBUTE.findall(attributes) if attributes else ():
@@ -92,8 +97,12 @@ def describe_container(tag: str, attributes: str) -> tuple[str, bool, set[str]]:
         hidden |= name.lower() == "hidden"
         if name.lower() == "class":
             classes = sorted({re.sub(r"[\d/]+", "", part) for part in value.split()})
-        names.update(re.split(r"[\s_-]+", BESIDE.sub("", value.lower())))
-    return ".".join([tag, *classes]), tag in LEFT_OUT_TAGS or hidden, set() if tag in WHOLE_PAGE else names & LEFT_OUT_NAMES
+        own = set(re.split(r"[\s_-]+", BESIDE.sub("", value.lower())))
+        if in_article:
+            own &= COMMENT_NAMES if name.lower() == "id" else LEFT_OUT_NAMES - {"header"}
+        names |= own
+    left_out = hidden or tag in LEFT_OUT_TAGS and not (in_article and tag == "header")
+    return ".".join([tag, *classes]), left_out, set() if tag in WHOLE_PAGE else names & LEFT_OUT_NAMES
 
 
 def drop_named(found: list[tuple[Block, Container]]) -> list[Block]:
@@ -151,8 +160,8 @@ def read_blocks(page: str) -> list[Block]:
             if tag not in CONTAINERS:
                 continue
             if not mark[2]:
-                step, left_out, names = describe_container(tag, mark[4])
                 around = stack[-1]
+                step, left_out, names = describe_container(tag, mark[4], around.rank > 0)
                 opened += 1
                 rank = -1 if around.rank < 0 or names & COMMENT_NAMES else max(around.rank, {"main": 2, "article": 1}.get(tag, 0))
                 named = (*around.named, opened) if names else around.named
@@ -222,8 +231,12 @@ def extract_text(pages: DataFrame) -> DataFrame:
     """The pages with their main ``text`` instead of their html, and ``n_chars``, its code points."""
     kept = [name for name in pages.columns if name not in ("html", "text", "n_chars")]
     hosted = pages.select(*kept, F.coalesce("html", F.lit("")).alias("html"), page_host(F.col("url")).alias("_host"))
-    paths = vote_paths(hosted.select(F.col("_host").alias("host"), "html")).toDF("_host", "_path")
-    joined = hosted.join(paths, "_host", "left")
+    # Stored, so that Spark knows its size and sends it to the pages while it is small.
+    paths = keep(vote_paths(hosted.select(F.col("_host").alias("host"), "html")).toDF("_host", "_path"), "paths")
+    # Else pages and paths meet by host; a host with very many pages is spread over several keys.
+    paths = paths.withColumn("_share", F.explode(F.sequence(F.lit(0), F.lit(SHARES - 1))))
+    hosted = hosted.withColumn("_share", F.pmod(F.xxhash64("html"), F.lit(SHARES)).cast("int"))
+    joined = hosted.join(paths, ["_host", "_share"], "left")
 
     @F.pandas_udf("string")
     def read(page: pd.Series, path: pd.Series) -> pd.Series:
