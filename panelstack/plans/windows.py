@@ -15,7 +15,7 @@ from __future__ import annotations
 import datetime as dt
 import math
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from panelstack.operators.ranking import with_position
@@ -126,8 +126,8 @@ def split_windows(
 
 
 def chapter_created(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Latest pull per chapter with its creation time and language."""
-    staged = derived.staged_chapters(spark, source_dir)
+    """Latest pull per chapter with its creation time and language; nothing else is shuffled."""
+    staged = derived.chapter_fields(spark, source_dir, ["created_at_source", "language"])
     return staged.select("chapter_id", F.col("created_at_source").alias("created_at"), "language")
 
 
@@ -145,7 +145,37 @@ def window_records(created: DataFrame, window_start: dt.datetime, window_end: dt
     return ranked.select("position", "chapter_id", "created_at")
 
 
+def first_records(created: DataFrame, start: dt.datetime, end: dt.datetime, max_records: int,
+                  language: str = "en", days: int = 7) -> DataFrame:
+    """The first ``max_records`` records of ``[start, end)`` in creation order, ties by id, read window by window.
+
+    A load with a cap takes whole windows as long as they fit and cuts the next
+    one. Running sums over the windows' counts tell which one that is, so only
+    that window is sorted, however many records come before it.
+    """
+    s, e, step = _micros(start), _micros(end), days * DAY_US
+    ts = F.unix_micros("created_at")
+    kept = created.filter((ts >= F.lit(s)) & (ts < F.lit(e)) & (F.col("language") == F.lit(language)))
+    window = F.floor((ts - F.lit(s)) / F.lit(step)).cast("bigint")
+    kept = cut_lineage(kept.select("chapter_id", "created_at", window.alias("_window")))
+    # One row per window.
+    upto = F.sum("count").over(Window.orderBy("_window"))
+    sums = kept.groupBy("_window").count().select("_window", upto.alias("upto"), (upto - F.col("count")).alias("before"))
+    cut = sums.filter(F.col("upto") > F.lit(max_records)).orderBy("_window").first()
+    if cut is None:
+        return kept.drop("_window")
+    ranked = with_position(kept.filter(F.col("_window") == cut["_window"]), [F.col("created_at").asc(), F.col("chapter_id").asc()])
+    last = ranked.filter(F.col("position") <= max_records - cut["before"])
+    return kept.filter(F.col("_window") < cut["_window"]).drop("_window").unionByName(last.drop("_window", "position"))
+
+
 # -- runs over a folder of landed inputs -------------------------------------------
+def run_first_records(spark: SparkSession, source_dir: str, start: dt.datetime = DEFAULT_START, end: dt.datetime = DEFAULT_END,
+                      max_records: int = 1000, language: str = "en") -> DataFrame:
+    """The records that a load capped at ``max_records`` takes."""
+    return first_records(chapter_created(spark, source_dir), start, end, max_records, language)
+
+
 def run_split_windows(spark: SparkSession, source_dir: str, start: dt.datetime = DEFAULT_START,
                       end: dt.datetime = DEFAULT_END, days: int = 7, cap: int = 10000,
                       min_hours: float = 1) -> DataFrame:

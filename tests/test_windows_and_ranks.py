@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 from panelstack import schemas
 from panelstack.operators.percentiles import approx_percentiles, exact_percentiles
 from panelstack.operators.ranking import with_position
-from panelstack.plans.windows import WindowTooFull, date_windows, key_batches, split_windows
 from panelstack.plans import crawls
 from panelstack.plans.cursors import CursorStore
+from panelstack.plans.windows import WindowTooFull, date_windows, first_records, key_batches, split_windows
 from panelstack.sources.remote import read_recorded, read_windows
 from panelstack.warehouse import Warehouse
 
@@ -230,3 +230,14 @@ def test_a_crawl_is_loaded_up_to_its_first_gap(spark, scratch_dir):
     assert cursors.get("load_crawl_2") is None
     later = load([*rows, window(12, 15, ("d", None))])
     assert later == (first | {(1, 12, 15, 1), (1, 15, 20, 1)}, {"a", "b", "c", "d", "behind"}, 20)
+
+
+def test_a_cap_across_windows_equals_a_full_sort(spark):
+    rng = random.Random(5)
+    rows = [(f"c{i:03d}", d(2024, 1, 1) + dt.timedelta(hours=rng.choice([0, 5, 170, 171, 400, 700, rng.randint(0, 900)])), "en") for i in range(60)]
+    outside = [("early", d(2023, 12, 31), "en"), ("late", d(2024, 2, 10), "en"), ("other", d(2024, 1, 2), "de"), ("none", None, "en")]
+    created = spark.createDataFrame([*rows, *outside], "chapter_id string, created_at timestamp, language string")
+    ordered = [key for _, key in sorted((at, key) for key, at, _ in rows)]
+    for cap in (0, 1, 17, 40, 59, 60, 100):
+        found = first_records(created, d(2024, 1, 1), d(2024, 2, 10), cap).collect()
+        assert sorted(r.chapter_id for r in found) == sorted(ordered[:cap])
