@@ -7,12 +7,13 @@ classes, and a class is one symbol; within it a word has the share
 has count 0. Hidden states therefore see an alphabet of bounded size while
 every word keeps its own count.
 
-Training starts from a bounded sample of passages, which only breaks the
-symmetry between states. Each following iteration runs the scaled
-forward-backward recursion over all training texts, sums the expected counts
-of all partitions, and re-estimates the model from them. Texts longer than
-``SEGMENT`` tokens are trained in segments. Scoring runs the forward recursion
-over each whole text, so a score is the exact probability under the model.
+The training texts are stored once as symbols, in segments of at most
+``SEGMENT`` tokens. A few iterations on a small sample of segments break the
+symmetry between states. Every following pass runs the scaled forward-backward
+recursion over all segments, sums the expected counts of all partitions, and
+re-estimates the model from them, until the likelihood hardly rises. Scoring
+runs the forward recursion over each whole text, so a score is the exact
+probability under the model.
 
 A null or empty text is the end token alone. Repeated rows count and are scored
 each for itself. Without training texts every word is unseen. Other columns
@@ -22,6 +23,7 @@ are ignored.
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from itertools import islice
 from typing import NamedTuple
 
 import numpy as np
@@ -33,18 +35,21 @@ from panelstack.llm.store import keep, read_table
 from panelstack.llm.words import FOLDED_CODES, hash_words, mix, split_words, text_slices
 
 STATES = 8
-ITERATIONS = 2
+#: Training ends once a pass gains less than this per token (natural logarithm), and after ``MOST_PASSES`` in any case.
+LEAST_GAIN = 0.002
+MOST_PASSES = 20
 ADDED = 0.1
 CLASSES = 1024
 #: Words whose counts every task holds, and words that are symbols of their own.
 LEXICON_WORDS = 1 << 18
 SYMBOL_WORDS = 1 << 15
 SEGMENT = 512
-SAMPLE_TEXTS = 500
 SAMPLE_SEGMENTS = 1000
 SAMPLE_ITERATIONS = 15
 PRIOR = 200.0
-TRAIN_BYTES = 1 << 22
+#: Text or tokens that one task turns into numbers at a time.
+ENCODE_BYTES = 1 << 22
+TRAIN_TOKENS = 1 << 19
 
 END = np.int64(-(1 << 62))
 
@@ -164,8 +169,8 @@ def active_counts(sizes: np.ndarray) -> np.ndarray:
     return np.searchsorted(-sizes, -np.arange(sizes[0] if len(sizes) else 0), side="left")
 
 
-def expected_counts(model: Model, symbols: np.ndarray, bounds: np.ndarray) -> Model:
-    """Expected counts of starts, steps and emissions over all segments (the Baum-Welch E step)."""
+def expected_counts(model: Model, symbols: np.ndarray, bounds: np.ndarray) -> tuple[Model, float]:
+    """Expected counts of starts, steps and emissions (the Baum-Welch E step), and the log likelihood."""
     starts, sizes = cut_segments(bounds, SEGMENT)
     active = active_counts(sizes)
     n_states = len(model.start)
@@ -188,7 +193,8 @@ def expected_counts(model: Model, symbols: np.ndarray, bounds: np.ndarray) -> Mo
         back[: len(at)] = arriving @ back_step
     ahead[starts] *= back
     emitted = [np.bincount(symbols, ahead[:, state], len(model.emit)) for state in range(n_states)]
-    return Model(ahead[starts].sum(axis=0, dtype=np.float64), steps * model.step, np.stack(emitted, axis=1))
+    counts = Model(ahead[starts].sum(axis=0, dtype=np.float64), steps * model.step, np.stack(emitted, axis=1))
+    return counts, float(np.log(scale).sum(dtype=np.float64))
 
 
 def estimate(counts: Model, prior: np.ndarray) -> Model:
@@ -206,63 +212,95 @@ def symbol_shares(lexicon: Lexicon) -> np.ndarray:
     return mass / mass.sum()
 
 
-def sample_model(texts: DataFrame, lexicon: Lexicon, states: int) -> Model:
-    """A first model from at most ``SAMPLE_SEGMENTS`` passages of at most ``SAMPLE_TEXTS`` texts."""
+def encode(texts: DataFrame, lexicon: Lexicon) -> DataFrame:
+    """The ``symbols`` of all texts, one row per segment."""
+    shared = texts.sparkSession.sparkContext.broadcast(lexicon)
 
-    def passages(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def segments(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in text_slices(batch, "text", TRAIN_BYTES):
+            for part in text_slices(batch, "text", ENCODE_BYTES):
                 ids, bounds = token_ids(part.column("text"))
-                symbols = look_up(lexicon, ids)[0]
-                starts, sizes = cut_segments(bounds, SEGMENT)
-                kept = np.argsort(mix(symbols[starts].astype(np.uint64) + sizes.astype(np.uint64)), kind="stable")
-                rows = [symbols[starts[i] : starts[i] + sizes[i]] for i in kept[:SAMPLE_SEGMENTS]]
-                yield pa.record_batch([pa.array(rows, pa.list_(pa.int64()))], names=["symbols"])
-
-    chosen = texts.orderBy(F.xxhash64("text"), "text").limit(SAMPLE_TEXTS)
-    found = chosen.select("text").mapInArrow(passages, "symbols array<long>")
-    rows = found.orderBy(F.xxhash64("symbols"), "symbols").limit(SAMPLE_SEGMENTS).toArrow()["symbols"].to_pylist()
-    prior = symbol_shares(lexicon)
+                symbols = look_up(shared.value, ids)[0].astype(np.int32)
+                cuts = np.sort(np.append(cut_segments(bounds, SEGMENT)[0], len(symbols)))
+                yield pa.record_batch([pa.ListArray.from_arrays(cuts.astype(np.int32), pa.array(symbols))], names=["symbols"])
+
+    return texts.select("text").mapInArrow(segments, "symbols array<int>")
+
+
+def first_model(segments: DataFrame, prior: np.ndarray, states: int) -> Model:
+    """A model that tells the states apart, from about ``SAMPLE_SEGMENTS`` different segments.
+
+    They are those with the smallest hashes. The limit follows from the number
+    of segments, so each task picks its own and no others are moved.
+    """
     noise = mix(np.arange(1, len(prior) * states + 1, dtype=np.uint64)).reshape(-1, states) / 2.0**64
     step = np.full((states, states), 0.05 / states) + 0.95 * np.eye(states)
     model = Model(np.full(states, 1 / states), step, prior[:, None] * (0.5 + noise))
     model = model._replace(emit=model.emit / model.emit.sum(axis=0))
+    one_in = max(1, segments.count() // SAMPLE_SEGMENTS)
+    picked = segments.select(F.xxhash64("symbols").alias("hash"), "symbols").where(F.pmod("hash", F.lit(one_in)) == 0)
+    different = picked.groupBy("hash").agg(F.first("symbols").alias("symbols"))
+    rows = different.orderBy("hash").limit(2 * SAMPLE_SEGMENTS).toArrow()["symbols"].to_pylist()
     if rows:
-        symbols = np.concatenate([np.array(row, dtype=np.int64) for row in rows])
-        bounds = np.concatenate([[0], np.cumsum([len(row) for row in rows])])
+        symbols, bounds = np.concatenate(rows), np.cumsum([0, *map(len, rows)])
         for _ in range(SAMPLE_ITERATIONS):
-            model = estimate(expected_counts(model, symbols, bounds), prior)
+            model = estimate(expected_counts(model, symbols, bounds)[0], prior)
     return model
 
 
-def train(texts: DataFrame, lexicon: Lexicon, states: int = STATES, iterations: int = ITERATIONS) -> Model:
-    """Baum-Welch over all texts; each iteration brings one row per symbol to the driver."""
-    model = sample_model(texts, lexicon, states)
-    spark, prior = texts.sparkSession, symbol_shares(lexicon)
-    shared = spark.sparkContext.broadcast(lexicon)
+def token_slices(lists: pa.ListArray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The values and bounds of the lists, about ``TRAIN_TOKENS`` values at a time."""
+    bounds, values, at = lists.offsets.to_numpy(), lists.values.to_numpy(), 0
+    while at < len(lists):
+        end = max(at + 1, int(np.searchsorted(bounds, bounds[at] + TRAIN_TOKENS, side="right")) - 1)
+        yield values[bounds[at] : bounds[end]], bounds[at : end + 1] - bounds[at]
+        at = end
+
+
+def passes(segments: DataFrame, model: Model, prior: np.ndarray) -> Iterator[tuple[Model, float, float]]:
+    """Baum-Welch passes over all segments, without end.
+
+    Each gives the new model, the number of tokens, and the log likelihood of the
+    model before it, together with that of its smoothing. This sum rises with
+    every pass. A pass brings one row per symbol to the driver.
+    """
+    states = len(model.start)
     names = [f"state_{state}" for state in range(states)]
     schema = ", ".join(["symbol long", *[f"{name} double" for name in names]])
-    for _ in range(iterations):
-        current = spark.sparkContext.broadcast(model)
+    while True:
+        current = segments.sparkSession.sparkContext.broadcast(model)
 
         def expect(batches: Iterable[pa.RecordBatch], current=current) -> Iterator[pa.RecordBatch]:
             total = None
             for batch in batches:
-                for part in text_slices(batch, "text", TRAIN_BYTES):
-                    ids, bounds = token_ids(part.column("text"))
-                    counts = expected_counts(current.value, look_up(shared.value, ids)[0], bounds)
-                    total = counts if total is None else Model(*[a + b for a, b in zip(total, counts)])
+                for symbols, bounds in token_slices(batch.column("symbols")):
+                    counts, likelihood = expected_counts(current.value, symbols, bounds)
+                    # Starts, steps and the likelihood follow the emissions as rows of their own.
+                    rows = np.vstack([counts.emit, counts.start, counts.step, np.full(states, likelihood)])
+                    total = rows if total is None else total + rows
             if total is not None:
-                # Starts and steps follow the emissions as rows of their own.
-                rows = np.vstack([total.emit, total.start, total.step])
-                used = np.flatnonzero(rows.any(axis=1))
-                yield pa.record_batch([pa.array(used), *[pa.array(column) for column in rows[used].T]], names=["symbol", *names])
+                used = np.flatnonzero(total.any(axis=1))
+                yield pa.record_batch([pa.array(used), *[pa.array(column) for column in total[used].T]], names=["symbol", *names])
 
-        partial = texts.select("text").mapInArrow(expect, schema)
+        partial = segments.select("symbols").mapInArrow(expect, schema)
         sums = partial.groupBy("symbol").agg(*[F.sum(name).alias(name) for name in names]).toArrow()
-        rows = np.zeros((len(prior) + 1 + states, states))
+        rows = np.zeros((len(prior) + 2 + states, states))
         rows[sums["symbol"].to_numpy()] = np.stack([sums[name].to_numpy() for name in names], axis=1)
-        model = estimate(Model(rows[len(prior)], rows[len(prior) + 1 :], rows[: len(prior)]), prior)
+        emit, start, step, likelihood = rows[: len(prior)], rows[len(prior)], rows[len(prior) + 1 : -1], rows[-1, 0]
+        smoothing = np.log(model.start).sum() + np.log(model.step).sum() + PRIOR * (prior @ np.log(model.emit)).sum()
+        model = estimate(Model(start, step, emit), prior)
+        yield model, emit.sum(), likelihood + smoothing
+
+
+def train(texts: DataFrame, lexicon: Lexicon, states: int = STATES, least_gain: float = LEAST_GAIN) -> Model:
+    """Baum-Welch over all texts until a pass gains less than ``least_gain`` per token."""
+    prior = symbol_shares(lexicon)
+    segments = keep(encode(texts, lexicon), "segments")
+    model, before = first_model(segments, prior, states), -np.inf
+    for model, tokens, likelihood in islice(passes(segments, model, prior), MOST_PASSES):
+        if likelihood - before <= least_gain * tokens:
+            break
+        before = likelihood
     return model
 
 

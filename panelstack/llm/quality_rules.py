@@ -25,7 +25,6 @@ from panelstack.llm.expressions import bind
 from panelstack.llm.store import read_table
 
 BUCKETS = 1 << 18
-TRUSTED_DOCUMENTS = 50_000
 #: How much of the corpus shares is mixed into the trusted shares, so that no word decides alone.
 MIXED_IN = 0.5
 LOWEST_SCORE = -0.5
@@ -37,8 +36,11 @@ SYMBOL = "[#*$%&|<>]"
 
 
 class Rules(NamedTuple):
+    """``trusted_documents`` bounds how many trusted documents are counted; corpus shares always come from all documents."""
+
     buckets: int = BUCKETS
     lowest_score: float = LOWEST_SCORE
+    trusted_documents: int = 50_000
 
 
 def word_hashes(text: Column) -> Column:
@@ -87,14 +89,14 @@ def repeated_lines(text: Column) -> Column:
     return bind(F.transform(lines, lambda line: F.xxhash64(line)), lambda x: F.size(x) - F.size(F.array_distinct(x)))
 
 
-def bucket_ratios(documents: DataFrame, trusted: DataFrame, buckets: int) -> DataFrame:
+def bucket_ratios(documents: DataFrame, trusted: DataFrame, buckets: int, most_trusted: int) -> DataFrame:
     """One row with the array ``ratios``: the log ratio of trusted share to corpus share of every bucket.
 
     ``trusted`` has the ``doc_id`` of each trusted document. At most
-    ``TRUSTED_DOCUMENTS`` of them, chosen by the hash of their id, are used, so
+    ``most_trusted`` of them, chosen by the hash of their id, are used, so
     their ids fit into every task and no text is shuffled.
     """
-    chosen = trusted.select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRUSTED_DOCUMENTS)
+    chosen = trusted.select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(most_trusted)
     texts = documents.select("doc_id", "text").join(F.broadcast(chosen.withColumn("trusted", F.lit(1))), "doc_id", "left")
     words = texts.select("trusted", F.explode(F.split("text", SPACE)).alias("word")).where("word <> ''")
     counts = words.groupBy(F.pmod(F.xxhash64("word"), F.lit(buckets)).cast("int").alias("bucket")).agg(
@@ -115,7 +117,7 @@ def bucket_ratios(documents: DataFrame, trusted: DataFrame, buckets: int) -> Dat
 def judge(documents: DataFrame, trusted: DataFrame, rules: Rules = Rules()) -> DataFrame:
     """The documents with a ``verdict`` (in place of a column of that name): counts, ``base_failed``, ``score`` and ``kept``."""
     documents = documents.drop("verdict")
-    ratios = bucket_ratios(documents, trusted, rules.buckets).scalar()
+    ratios = bucket_ratios(documents, trusted, rules.buckets, rules.trusted_documents).scalar()
     text = F.coalesce("text", F.lit(""))
 
     def measure(words: Column) -> Column:
