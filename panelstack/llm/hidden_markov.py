@@ -169,31 +169,44 @@ def active_counts(sizes: np.ndarray) -> np.ndarray:
     return np.searchsorted(-sizes, -np.arange(sizes[0] if len(sizes) else 0), side="left")
 
 
+def by_time(starts: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Places of all tokens of the sequences, longest first, sorted by time, and the bounds of each time.
+
+    The tokens of one time then lie side by side, and a recursion takes them in one step.
+    """
+    active = active_counts(sizes)
+    bounds = np.concatenate([[0], np.cumsum(active)])
+    nth = np.arange(bounds[-1]) - np.repeat(bounds[:-1], active)
+    return starts[nth] + np.repeat(np.arange(len(active)), active), bounds
+
+
 def expected_counts(model: Model, symbols: np.ndarray, bounds: np.ndarray) -> tuple[Model, float]:
     """Expected counts of starts, steps and emissions (the Baum-Welch E step), and the log likelihood."""
-    starts, sizes = cut_segments(bounds, SEGMENT)
-    active = active_counts(sizes)
-    n_states = len(model.start)
-    emit = model.emit[symbols].astype(np.float32)
-    ahead = np.empty_like(emit)
-    scale = np.empty(len(symbols), dtype=np.float32)
-    step, back_step = model.step.astype(np.float32), model.step.T.astype(np.float32).copy()
-    for time, n in enumerate(active):
-        at = starts[:n] + time
-        now = emit[at] * (ahead[at - 1] @ step if time else model.start.astype(np.float32))
-        total = now.sum(axis=1)
-        ahead[at], scale[at] = now / total[:, None], total
-    steps = np.zeros((n_states, n_states))
-    back = np.ones((len(starts), n_states), dtype=np.float32)
-    for time in range(len(active) - 1, 0, -1):
-        at = starts[: active[time]] + time
-        arriving = emit[at] * back[: len(at)] / scale[at][:, None]
-        steps += ahead[at - 1].T @ arriving
-        ahead[at] *= back[: len(at)]
-        back[: len(at)] = arriving @ back_step
-    ahead[starts] *= back
-    emitted = [np.bincount(symbols, ahead[:, state], len(model.emit)) for state in range(n_states)]
-    counts = Model(ahead[starts].sum(axis=0, dtype=np.float64), steps * model.step, np.stack(emitted, axis=1))
+    places, times = by_time(*cut_segments(bounds, SEGMENT))
+    symbols = symbols[places]
+    step = model.step.astype(np.float32)
+    emit = np.take(model.emit.T.astype(np.float32), symbols, axis=1)
+    ahead, scale = np.empty_like(emit), np.empty(len(symbols), dtype=np.float32)
+    spans = [slice(*span) for span in zip(times[:-1], times[1:])]
+    for time, at in enumerate(spans):
+        now, n = ahead[:, at], at.stop - at.start
+        now[:] = step.T @ ahead[:, times[time - 1] : times[time - 1] + n] if time else model.start[:, None]
+        now *= emit[:, at]
+        scale[at] = now.sum(axis=0)
+        now /= scale[at]
+    steps = np.zeros_like(model.step)
+    back = np.ones_like(ahead[:, spans[0]]) if spans else ahead
+    for time in range(len(spans) - 1, 0, -1):
+        at, n = spans[time], spans[time].stop - spans[time].start
+        arriving = emit[:, at] * back[:, :n]
+        arriving /= scale[at]
+        steps += ahead[:, times[time - 1] : times[time - 1] + n] @ arriving.T
+        ahead[:, at] *= back[:, :n]
+        back[:, :n] = step @ arriving
+    first = ahead[:, : back.shape[1]]
+    first *= back
+    emitted = [np.bincount(symbols, shares, len(model.emit)) for shares in ahead]
+    counts = Model(first.sum(axis=1, dtype=np.float64), steps * model.step, np.stack(emitted, axis=1))
     return counts, float(np.log(scale).sum(dtype=np.float64))
 
 
@@ -307,15 +320,18 @@ def train(texts: DataFrame, lexicon: Lexicon, states: int = STATES, least_gain:
 def log10_likelihood(model: Model, symbols: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """The exact log10 probability of every symbol sequence, by the scaled forward recursion."""
     order = np.argsort(-np.diff(bounds), kind="stable")
-    starts, sizes = bounds[:-1][order], np.diff(bounds)[order]
-    total = np.zeros(len(starts))
+    places, times = by_time(bounds[:-1][order], np.diff(bounds)[order])
+    symbols, emit, back_step = symbols[places], np.ascontiguousarray(model.emit.T), model.step.T.copy()
+    total = np.zeros(len(order))
     state = None
-    for time, n in enumerate(active_counts(sizes)):
-        now = model.emit[symbols[starts[:n] + time]] * (model.start if state is None else state[:n] @ model.step)
-        scale = now.sum(axis=1)
-        state = now / scale[:, None]
+    for begin, end in zip(times[:-1], times[1:]):
+        n = end - begin
+        now = np.take(emit, symbols[begin:end], axis=1)
+        now *= model.start[:, None] if state is None else back_step @ state[:, :n]
+        scale = now.sum(axis=0)
+        state = now / scale
         total[:n] += np.log10(scale)
-    out = np.empty(len(starts))
+    out = np.empty(len(order))
     out[order] = total
     return out
 
