@@ -1,9 +1,11 @@
 """Versioned and bucketed tables: merges touch only their buckets, commits are atomic."""
 
 import datetime as dt
+from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from panelstack import schemas, warehouse
@@ -98,3 +100,34 @@ def test_writers_at_once_lose_and_repeat_nothing(spark, scratch_dir):
         assert sorted(found) == sorted({key for batch in batches for key, _ in batch})
     reports = wh.read_appended(raw.REPORTS, StructType.fromDDL(raw.REPORT_SCHEMA)).collect()
     assert sorted(r.value for r in reports) == sorted([*range(8)] * 2)
+
+
+@pytest.fixture()
+def small_tasks(spark):
+    """Two buckets a table, each far larger than what one task should read."""
+    size = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    before = spark.conf.get(size)
+    spark.conf.set("spark.panelstack.tableBuckets", "2")
+    spark.conf.set(size, "20k")
+    yield
+    spark.conf.set(size, before)
+
+
+def long_rows(spark, count, day=0):
+    return spark.range(0, count, 1, 8).select(
+        F.concat(F.lit("c"), "id").alias("chapter_id"), F.lit("m").alias("manga_id"),
+        F.lit(T[day]).cast("timestamp").alias("pulled_at"), F.sha2(F.col("id").cast("string"), 512).alias("payload"),
+    )
+
+
+def files_by_bucket(table):
+    return Counter(file.rsplit("/", 2)[1] for file in table.inputFiles())
+
+
+def test_several_tasks_replace_a_large_bucket(spark, scratch_dir, small_tasks):
+    wh = Warehouse(spark, scratch_dir)
+    out = wh.replace_keyed("t", long_rows(spark, 4000), ["chapter_id"], schemas.RAW_CHAPTERS)
+    assert sorted(out.collect()) == sorted(long_rows(spark, 4000).collect())
+    files = files_by_bucket(out)
+    assert sorted(files) == ["bucket=0", "bucket=1"]
+    assert min(files.values()) > 1
