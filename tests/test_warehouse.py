@@ -105,12 +105,14 @@ def test_writers_at_once_lose_and_repeat_nothing(spark, scratch_dir):
 @pytest.fixture()
 def small_tasks(spark):
     """Two buckets a table, each far larger than what one task should read."""
-    size = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
-    before = spark.conf.get(size)
+    sizes = ["spark.sql.adaptive.advisoryPartitionSizeInBytes", "spark.sql.adaptive.coalescePartitions.minPartitionSize"]
+    before = {size: spark.conf.get(size) for size in sizes}
     spark.conf.set("spark.panelstack.tableBuckets", "2")
-    spark.conf.set(size, "20k")
+    for size in sizes:
+        spark.conf.set(size, "20k")
     yield
-    spark.conf.set(size, before)
+    for size, value in before.items():
+        spark.conf.set(size, value)
 
 
 def long_rows(spark, count, day=0):
@@ -131,3 +133,13 @@ def test_several_tasks_replace_a_large_bucket(spark, scratch_dir, small_tasks):
     files = files_by_bucket(out)
     assert sorted(files) == ["bucket=0", "bucket=1"]
     assert min(files.values()) > 1
+
+
+def test_several_tasks_merge_a_large_load_into_a_small_table(spark, scratch_dir, small_tasks):
+    wh = Warehouse(spark, scratch_dir)
+    raw.merge_chapters(wh, long_rows(spark, 10))
+    out = raw.merge_chapters(wh, long_rows(spark, 4000, day=1))
+    assert sorted(out.collect()) == sorted(long_rows(spark, 4000, day=1).collect())
+    files = files_by_bucket(out)
+    assert sorted(files) == ["bucket=0", "bucket=1"]
+    assert min(files.values()) > 1
