@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 
 from panelstack import schemas, warehouse
 from panelstack.operators.merge import upsert, upsert_newest
-from panelstack.plans import raw
+from panelstack.plans import raw, refresh
 from panelstack.warehouse import Warehouse, key_bucket
 
 T = [dt.datetime(2026, 12, d, tzinfo=dt.timezone.utc) for d in range(1, 5)]
@@ -143,3 +143,15 @@ def test_several_tasks_merge_a_large_load_into_a_small_table(spark, scratch_dir,
     files = files_by_bucket(out)
     assert sorted(files) == ["bucket=0", "bucket=1"]
     assert min(files.values()) > 1
+
+
+def test_several_tasks_stage_a_large_load_of_chapters(spark, scratch_dir, small_tasks):
+    # Made-up chapters whose title is their long payload.
+    record = F.struct(F.col("chapter_id").alias("id"), F.struct(F.col("payload").alias("title")).alias("attributes"))
+    chapters = long_rows(spark, 4000).withColumn("payload", F.to_json(record))
+    out = refresh.stage_chapters_incremental(Warehouse(spark, scratch_dir), chapters, T[1])
+    found = out.select("chapter_id", "title").collect()
+    assert sorted(found) == sorted(long_rows(spark, 4000).select("chapter_id", "payload").collect())
+    files = files_by_bucket(out)
+    assert sorted(files) == ["bucket=0", "bucket=1"]
+    assert min(files.values()) > 1
